@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs: adaptive execution re-plans joins and shuffle
 # sizes at run time and splits skewed join partitions (one product holds
@@ -19,14 +19,17 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "basketlens", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "basketlens", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -34,6 +37,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -71,3 +75,40 @@ def results_dir(spark: SparkSession) -> str:
         return configured
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "basketlens", "results")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and start a fresh plan from it.
+
+    Used between stages so that long plans do not grow further and a lost
+    executor does not force recomputation from the raw feeds.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Tasks that run pandas code refer to functions of this package, so the
+    workers need it too.  The package is zipped and handed to ``addPyFile``,
+    which copies it to every executor.
+    """
+    app_id = spark.sparkContext.applicationId
+    if app_id in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = spark.sparkContext.getCheckpointDir() or ""
+    local_base = base[len("file:"):] if base.startswith("file:") else None
+    target_dir = os.path.join(local_base, f"pyfiles-{uuid.uuid4().hex[:12]}") if local_base else tempfile.mkdtemp(
+        prefix="basketlens-pyfiles-")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target_dir, "basketlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="basketlens")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app_id)

@@ -30,6 +30,11 @@ PLAN_COLUMNS = ["COMMODITY_DESC", "SEGMENT_NAME", "elasticity", "base_qty", "bas
                 "profit_change", "profit_change_pct", "promo_cost"]
 
 
+def eligible_pairs(el: DataFrame, threshold: float = -0.1) -> DataFrame:
+    """Pairs of product categories whose elasticity is below ``threshold`` (null drops)."""
+    return drop_non_products(el).where(F.col("elasticity") < F.lit(threshold))
+
+
 def allocation_inputs(eligible: DataFrame, weekly: DataFrame) -> DataFrame:
     """Eligible elasticities joined to median weekly quantity, revenue and price per pair."""
     med = drop_non_products(weekly).groupBy(*PAIR).agg(
@@ -62,12 +67,6 @@ def evaluate_plan(inputs: DataFrame, plan: DataFrame, gross_margin: float = 0.35
                       F.count(F.lit(1)).alias("pairs"))
 
 
-def _budget_frame(spark, budget) -> DataFrame:
-    if isinstance(budget, DataFrame):
-        return budget.select(F.col("budget").cast("double").alias("budget"))
-    return spark.range(1).select(F.lit(float(budget)).alias("budget"))
-
-
 def _pair_terms(inputs: DataFrame, cap: float, gross_margin: float, weeks: int) -> DataFrame:
     a = -F.col("elasticity")
     return inputs.select(
@@ -82,13 +81,14 @@ def _clip_discount(t: Column, cap: float) -> Column:
                   F.least(F.greatest(t - F.col("_h"), F.lit(0.0)), F.lit(float(cap)))).otherwise(F.lit(0.0))
 
 
-def _thresholds(terms: DataFrame, budgets: DataFrame, cap: float, gross_margin: float,
-                buckets: int = 64) -> DataFrame:
-    """Threshold t per budget (one row per budget row)."""
-    half = gross_margin / 2.0
-    d_full = _clip_discount(F.lit(half), cap)
-    full = terms.agg(F.coalesce(F.sum(F.col("_w") * d_full * (F.lit(1.0) + F.col("_a") * d_full)),
-                                F.lit(0.0)).alias("_full_cost"))
+def _breakpoint_costs(terms: DataFrame, cap: float, buckets: int = 64) -> DataFrame:
+    """Cost of the plan at every breakpoint u = t², with the running sums S and C there.
+
+    Each funded pair adds slope w·a at u = h² and removes it at u = (h + cap)².
+    Running sums over u are taken inside value buckets (bounded by approximate
+    quantiles of u) plus an offset per bucket, so no window partition ever
+    holds all pairs.
+    """
     fund = terms.where("_fund")
     wa = F.col("_w") * F.col("_a")
     points = fund.select(F.explode(F.array(
@@ -97,9 +97,11 @@ def _thresholds(terms: DataFrame, budgets: DataFrame, cap: float, gross_margin:
     )).alias("b")).select("b.u", "b.s")
     merged = points.groupBy("u").agg(F.sum("s").alias("s"), F.sum(F.col("s") * F.col("u")).alias("su"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = merged.agg(F.percentile_approx("u", probs, 10000).alias("_bounds"))
-    bucketed = merged.crossJoin(F.broadcast(bounds)).withColumn(
-        "bucket", F.size(F.filter("_bounds", lambda x: x < F.col("u")))).drop("_bounds")
+    bounds = merged.agg(F.percentile_approx("u", probs, 10000)).scalar()
+    # Bucket = number of bounds strictly below u: the first position of u
+    # among the sorted bounds with u added, minus one.
+    sorted_with_u = F.sort_array(F.concat(bounds, F.array(F.col("u"))))
+    bucketed = merged.withColumn("bucket", (F.array_position(sorted_with_u, F.col("u")) - 1).cast("int"))
     totals = bucketed.groupBy("bucket").agg(F.sum("s").alias("bs"), F.sum("su").alias("bsu"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("bucket", F.coalesce(F.sum("bs").over(before), F.lit(0.0)).alias("os"),
@@ -108,33 +110,62 @@ def _thresholds(terms: DataFrame, budgets: DataFrame, cap: float, gross_margin:
     prefix = (bucketed.join(F.broadcast(offsets), on="bucket")
               .select("u", (F.col("os") + F.sum("s").over(running)).alias("S"),
                       (F.col("osu") + F.sum("su").over(running)).alias("C")))
-    prefix = prefix.withColumn("cost", F.col("S") * F.col("u") - F.col("C"))
-    per_budget = (budgets.join(prefix, F.col("cost") <= F.col("budget"), "left")
-                  .groupBy("budget").agg(F.max_by(F.struct("S", "C", "u"), F.col("u")).alias("_bp")))
+    return prefix.withColumn("cost", F.col("S") * F.col("u") - F.col("C"))
+
+
+def _unlimited_cost(terms: DataFrame, cap: float, gross_margin: float) -> Column:
+    """Total cost when every pair takes its unconstrained best discount (t = g/2), as a scalar."""
+    d_full = _clip_discount(F.lit(gross_margin / 2.0), cap)
+    return terms.agg(F.coalesce(F.sum(F.col("_w") * d_full * (F.lit(1.0) + F.col("_a") * d_full)),
+                                F.lit(0.0))).scalar()
+
+
+def _threshold_from(bp: Column, budget: Column, full_cost: Column, gross_margin: float) -> Column:
+    """t for one budget from the last breakpoint within it (a struct S, C, u)."""
+    half = gross_margin / 2.0
     shrink = 1.0 - 1e-12
-    u_star = F.when(F.col("_bp.S") > 0, (F.col("budget") * shrink + F.col("_bp.C")) / F.col("_bp.S")).otherwise(F.col("_bp.u"))
+    u_star = F.when(bp["S"] > 0, (budget * shrink + bp["C"]) / bp["S"]).otherwise(bp["u"])
     t = F.least(F.sqrt(F.greatest(u_star, F.lit(0.0))), F.lit(half))
-    return (per_budget.crossJoin(F.broadcast(full))
-            .select("budget", F.when(F.col("_full_cost") <= F.col("budget"), F.lit(half)).otherwise(t).alias("_t")))
+    return F.when(full_cost <= budget, F.lit(half)).otherwise(t)
+
+
+def _threshold(terms: DataFrame, budget: Column, cap: float, gross_margin: float) -> Column:
+    """The threshold t of the optimal plan for one budget, as a scalar subquery."""
+    prefix = _breakpoint_costs(terms, cap)
+    last = prefix.where(F.col("cost") <= budget).agg(F.max_by(F.struct("S", "C", "u"), F.col("u")).alias("bp"))
+    full = _unlimited_cost(terms, cap, gross_margin)
+    return last.select(_threshold_from(F.col("bp"), budget, full, gross_margin)).scalar()
+
+
+def _thresholds(terms: DataFrame, budgets: list[float], cap: float, gross_margin: float) -> DataFrame:
+    """Threshold t for each budget of a list (one row per budget)."""
+    prefix = _breakpoint_costs(terms, cap)
+    per_budget = (prefix.select("*", F.explode(F.array(*[F.lit(float(b)) for b in budgets])).alias("budget"))
+                  .where(F.col("cost") <= F.col("budget"))
+                  .groupBy("budget").agg(F.max_by(F.struct("S", "C", "u"), F.col("u")).alias("bp")))
+    listed = terms.sparkSession.createDataFrame([(float(b),) for b in budgets], "budget double")
+    full = _unlimited_cost(terms, cap, gross_margin)
+    return (listed.join(per_budget, on="budget", how="left")
+            .select("budget", _threshold_from(F.col("bp"), F.col("budget"), full, gross_margin).alias("_t")))
 
 
 def _check(budget, max_discount, min_margin_pct, gross_margin):
     cap = min(max_discount, gross_margin - min_margin_pct)
-    if not isinstance(budget, DataFrame) and budget is not None and budget < 0:
+    if budget is not None and budget < 0:
         raise ValueError("budget must not be negative")
     if max_discount < 0 or cap < 0:
         raise ValueError("discount cap must not be negative")
     return cap
 
 
-def allocate_budget(inputs: DataFrame, budget=None, max_discount: float = 0.25, min_margin_pct: float = 0.10,
-                    gross_margin: float = 0.35, weeks: int = 4) -> DataFrame:
+def allocate_budget(inputs: DataFrame, budget: float | None = None, max_discount: float = 0.25,
+                    min_margin_pct: float = 0.10, gross_margin: float = 0.35, weeks: int = 4) -> DataFrame:
     """Profit-maximizing discount per pair within ``budget`` (default: ``default_budget``)."""
     cap = _check(budget, max_discount, min_margin_pct, gross_margin)
-    budgets = default_budget(inputs) if budget is None else _budget_frame(inputs.sparkSession, budget)
+    amount = default_budget(inputs).scalar() if budget is None else F.lit(float(budget))
     terms = _pair_terms(inputs, cap, gross_margin, weeks)
-    t = _thresholds(terms, budgets, cap, gross_margin)
-    planned = terms.crossJoin(F.broadcast(t)).withColumn("optimal_discount", _clip_discount(F.col("_t"), cap))
+    t = _threshold(terms, amount, cap, gross_margin)
+    planned = terms.withColumn("optimal_discount", _clip_discount(t, cap))
     return plan_outcomes(planned, gross_margin, weeks)
 
 
@@ -161,21 +192,24 @@ def plan_outcomes(planned: DataFrame, gross_margin: float = 0.35, weeks: int = 4
 
 def budget_sweep(inputs: DataFrame, budgets: list[float] | None = None, max_discount: float = 0.25,
                  min_margin_pct: float = 0.10, gross_margin: float = 0.35, weeks: int = 4) -> DataFrame:
-    """Optimal profit and spend for each budget of a list (default 1,000 to 50,000 by 1,000)."""
+    """Optimal profit and spend for each budget of a list (default 1,000 to 50,000 by 1,000).
+
+    Every pair is evaluated under every listed budget; the list is a small
+    parameter, so the work stays linear in the number of pairs.
+    """
     budgets = budgets or [float(b) for b in range(1000, 50001, 1000)]
     cap = _check(min(budgets), max_discount, min_margin_pct, gross_margin)
-    spark = inputs.sparkSession
-    frame = spark.createDataFrame([(float(b),) for b in budgets], "budget double")
     terms = _pair_terms(inputs, cap, gross_margin, weeks)
-    t = _thresholds(terms, frame, cap, gross_margin)
+    t = _thresholds(terms, budgets, cap, gross_margin)
     d = _clip_discount(F.col("_t"), cap)
     q2 = _qty(F.col("base_qty"), F.col("elasticity"), d)
     p, w, g = F.col("base_price"), F.lit(float(weeks)), F.lit(gross_margin)
-    per = terms.crossJoin(F.broadcast(t)).groupBy("budget").agg(
+    per_budget = terms.select("*", F.explode(F.array(*[F.lit(float(b)) for b in budgets])).alias("budget"))
+    per = (per_budget.join(F.broadcast(t), on="budget", how="inner").groupBy("budget").agg(
         F.sum(p * (g - d) * q2 * w).alias("optimized_profit"),
         F.sum(d * p * q2 * w).alias("spend"),
-        F.count(F.when(d > 0, 1)).alias("funded_pairs"))
-    return (frame.join(per, on="budget", how="left")
+        F.count(F.when(d > 0, 1)).alias("funded_pairs")))
+    return (t.select("budget").join(per, on="budget", how="left")
             .select("budget", F.coalesce("optimized_profit", F.lit(0.0)).alias("optimized_profit"),
                     F.coalesce("spend", F.lit(0.0)).alias("spend"),
                     F.coalesce("funded_pairs", F.lit(0)).cast("bigint").alias("funded_pairs"),
@@ -183,15 +217,16 @@ def budget_sweep(inputs: DataFrame, budgets: list[float] | None = None, max_disc
                      <= F.lit(1e-6) * F.greatest(F.abs(F.col("budget")), F.lit(1e-12))).alias("binding")))
 
 
-def allocation_summary(plan: DataFrame, budget) -> DataFrame:
+def allocation_summary(plan: DataFrame, budget: Column | float) -> DataFrame:
     """Totals of the rounded per-pair profits and spend, the gain and its percentage."""
-    budgets = _budget_frame(plan.sparkSession, budget)
+    amount = budget if isinstance(budget, Column) else F.lit(float(budget))
     sums = plan.agg(F.coalesce(F.sum("base_profit"), F.lit(0.0)).alias("total_base_profit"),
                     F.coalesce(F.sum("optimized_profit"), F.lit(0.0)).alias("total_optimized_profit"),
                     F.coalesce(F.sum("promo_cost"), F.lit(0.0)).alias("total_promo_cost"))
     gain = F.col("total_optimized_profit") - F.col("total_base_profit")
-    return budgets.crossJoin(sums).select(
-        "budget", "total_base_profit", "total_optimized_profit", "total_promo_cost", gain.alias("profit_gain"),
+    return sums.select(
+        amount.cast("double").alias("budget"), "total_base_profit", "total_optimized_profit", "total_promo_cost",
+        gain.alias("profit_gain"),
         F.when(F.col("total_base_profit") > 0, 100.0 * gain / F.col("total_base_profit"))
         .otherwise(F.lit(0.0)).alias("profit_gain_pct"))
 
@@ -201,20 +236,19 @@ def profit_waterfall(plan: DataFrame) -> DataFrame:
     sums = plan.agg(F.coalesce(F.sum("base_profit"), F.lit(0.0)).alias("B"),
                     F.coalesce(F.sum("optimized_profit"), F.lit(0.0)).alias("O"),
                     F.coalesce(F.sum("promo_cost"), F.lit(0.0)).alias("C"))
-    return sums.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("step"), F.lit("Baseline Profit").alias("label"), F.col("B").alias("amount")),
-        F.struct(F.lit(2), F.lit("Volume Lift"), F.col("O") - F.col("B") + F.col("C")),
-        F.struct(F.lit(3), F.lit("Promotion Cost"), -F.col("C")),
-        F.struct(F.lit(4), F.lit("Optimized Profit"), F.col("O")),
-    )))
+    steps = [(1, "Baseline Profit", F.col("B")), (2, "Volume Lift", F.col("O") - F.col("B") + F.col("C")),
+             (3, "Promotion Cost", -F.col("C")), (4, "Optimized Profit", F.col("O"))]
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(label).alias("label"), amount.alias("amount"))
+        for i, label, amount in steps])))
 
 
 def active_allocations(plan: DataFrame, min_pct: float = 0.1) -> DataFrame:
     """Funded pairs, deepest discount first, with a label and their share of spend."""
     kept = plan.where(F.col("optimal_discount_pct") > min_pct)
-    total = kept.agg(F.sum(F.when(F.col("promo_cost") > 0, F.col("promo_cost"))).alias("_total"))
+    total = kept.agg(F.sum(F.when(F.col("promo_cost") > 0, F.col("promo_cost")))).scalar()
     w = Window.orderBy(F.col("optimal_discount_pct").desc(), *PAIR)
-    return kept.crossJoin(F.broadcast(total)).select(
+    return kept.withColumn("_total", total).select(
         F.row_number().over(w).cast("int").alias("rank"), *PAIR,
         F.concat(title_case(F.col("COMMODITY_DESC")), F.lit(" — "), F.col("SEGMENT_NAME")).alias("label"),
         "optimal_discount_pct", "promo_cost",
@@ -224,9 +258,12 @@ def active_allocations(plan: DataFrame, min_pct: float = 0.1) -> DataFrame:
 def allocation_kpis(plan: DataFrame, min_pct: float = 0.1) -> DataFrame:
     """Spend, profit lift and the discount of the pair with the best profit change, over funded pairs."""
     kept = plan.where(F.col("optimal_discount_pct") > min_pct)
-    w = Window.orderBy(F.col("profit_change_pct").desc(), *PAIR)
-    top = kept.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        F.col("optimal_discount_pct").alias("top_discount_pct"))
-    sums = kept.agg(F.count(F.lit(1)).alias("active_pairs"), F.sum("promo_cost").alias("total_spend"),
-                    F.sum("profit_change").alias("profit_lift"))
-    return sums.join(top, how="left").select("active_pairs", "total_spend", "profit_lift", "top_discount_pct")
+    # Highest profit change first, ties to the lower category and segment.
+    best = F.min_by(F.col("optimal_discount_pct"),
+                    F.struct((-F.col("profit_change_pct")).alias("k"), *[F.col(c) for c in PAIR]))
+    return kept.agg(
+        F.count(F.lit(1)).alias("active_pairs"),
+        F.sum("promo_cost").alias("total_spend"),
+        F.sum("profit_change").alias("profit_lift"),
+        best.alias("top_discount_pct"),
+    )

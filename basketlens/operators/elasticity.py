@@ -64,9 +64,9 @@ def category_elasticity(weekly: DataFrame, top_n: int | None = 20, min_weeks: in
 
 def _with_fallback(df: DataFrame, cond, fallback: DataFrame) -> DataFrame:
     """Rows of ``df`` meeting ``cond``, or all of ``fallback`` when none does."""
-    hits = df.agg(F.count(F.when(cond, 1)).alias("_hits"))
-    chosen = df.crossJoin(F.broadcast(hits)).where(cond & (F.col("_hits") > 0)).drop("_hits")
-    other = fallback.crossJoin(F.broadcast(hits)).where(F.col("_hits") == 0).drop("_hits")
+    hits = df.agg(F.count(F.when(cond, 1))).scalar()
+    chosen = df.where(cond & (hits > 0))
+    other = fallback.where(hits == 0)
     return chosen.unionByName(other)
 
 

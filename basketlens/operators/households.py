@@ -15,7 +15,7 @@ RFM_COLUMNS = ["household_key", "recency", "frequency", "monetary", "avg_basket_
 def household_rfm(master: DataFrame) -> DataFrame:
     """One row per household with recency, frequency, spend and promotion-response measures.
 
-    The last week overall is a one-row aggregate joined to every household;
+    The last week overall is a scalar subquery that Spark evaluates once;
     the per-household measures aggregate partially on each executor.
     """
     per_household = master.groupBy("household_key").agg(
@@ -31,9 +31,9 @@ def household_rfm(master: DataFrame) -> DataFrame:
         F.coalesce(F.sum("TOTAL_DISCOUNT"), F.lit(0.0)).alias("total_discount_received"),
         F.count_distinct("WEEK_NO").alias("weeks_active"),
     )
-    last_week = master.agg(F.max("WEEK_NO").alias("_max_week"))
-    return (per_household.crossJoin(F.broadcast(last_week))
-            .withColumn("recency", (F.col("_max_week") - F.col("_last_week")).cast("int"))
+    last_week = master.agg(F.max("WEEK_NO")).scalar()
+    return (per_household
+            .withColumn("recency", (last_week - F.col("_last_week")).cast("int"))
             .withColumn("avg_spend_per_visit", F.col("monetary") / F.col("frequency"))
             .withColumn("discount_sensitivity", F.col("total_discount_received")
                         / F.when(F.col("monetary") == 0, F.lit(1.0)).otherwise(F.col("monetary")))

@@ -129,8 +129,8 @@ def best_promotions(grid: DataFrame, optimize_for: str = "promo_roi") -> DataFra
     """Best offer per pair: rows with ROI > 0 (every row if none has), then the largest target value."""
     if optimize_for not in ("promo_roi", "net_incremental_revenue", "margin_impact"):
         raise ValueError(f"cannot optimize for {optimize_for}")
-    hits = grid.agg(F.count(F.when(F.col("promo_roi") > 0, 1)).alias("_hits"))
-    kept = grid.crossJoin(F.broadcast(hits)).where((F.col("promo_roi") > 0) | (F.col("_hits") == 0)).drop("_hits")
+    hits = grid.agg(F.count(F.when(F.col("promo_roi") > 0, 1))).scalar()
+    kept = grid.where((F.col("promo_roi") > 0) | (hits == 0))
     w = Window.partitionBy("category", "segment").orderBy(F.col(optimize_for).desc(), offer_position())
     return kept.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*SCENARIO_COLUMNS)
 
@@ -174,9 +174,8 @@ def top_opportunities(best: DataFrame, positive_margin: bool = False, n: int = 5
     """The ``n`` best offers by ROI; optionally only margin-raising ones (all if none raises margin)."""
     rows = best
     if positive_margin:
-        hits = best.agg(F.count(F.when(F.col("margin_impact") > 0, 1)).alias("_hits"))
-        rows = (best.crossJoin(F.broadcast(hits))
-                .where((F.col("margin_impact") > 0) | (F.col("_hits") == 0)).drop("_hits"))
+        hits = best.agg(F.count(F.when(F.col("margin_impact") > 0, 1))).scalar()
+        rows = best.where((F.col("margin_impact") > 0) | (hits == 0))
     order = [F.col("promo_roi").desc(), F.col("category"), F.col("segment"), offer_position()]
     top = rows.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -192,9 +191,9 @@ def promotion_recommendations(best: DataFrame, grid: DataFrame, lift_min: float
     """Typed findings in a fixed order: high ROI, high sensitivity, margin risk, strategy shift, discount waste."""
     order_cols = [F.col("category"), F.col("segment"), offer_position()]
 
-    hits = best.agg(F.count(F.when(F.col("volume_lift_pct") > lift_min, 1)).alias("_hits"))
-    high_roi_rows = (best.crossJoin(F.broadcast(hits))
-                     .where(F.when(F.col("_hits") > 0, F.col("volume_lift_pct") > lift_min)
+    hits = best.agg(F.count(F.when(F.col("volume_lift_pct") > lift_min, 1))).scalar()
+    high_roi_rows = (best
+                     .where(F.when(hits > 0, F.col("volume_lift_pct") > lift_min)
                             .otherwise(F.col("volume_lift_pct") > 0))
                      .orderBy(F.col("promo_roi").desc(), *order_cols).limit(3))
     high_roi = high_roi_rows.select(

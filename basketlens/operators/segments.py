@@ -39,11 +39,11 @@ def scaled_features(rfm: DataFrame, features: list[str] | None = None) -> DataFr
     features = features or CLUSTER_FEATURES
     filled = rfm.select("household_key",
                         *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    stats = filled.agg(*[F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)],
-                       *[F.stddev_pop(f).alias(f"_s{i}") for i, f in enumerate(features)])
-    z = [F.when(F.col(f"_s{i}") > 0, (F.col(f) - F.col(f"_m{i}")) / F.col(f"_s{i}")).otherwise(F.lit(0.0))
+    stats = filled.agg(F.struct(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
+                                *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)])).scalar()
+    z = [F.when(stats[f"s{i}"] > 0, (F.col(f) - stats[f"m{i}"]) / stats[f"s{i}"]).otherwise(F.lit(0.0))
          for i, f in enumerate(features)]
-    return filled.crossJoin(F.broadcast(stats)).select("household_key", F.array(*z).alias("features"))
+    return filled.select("household_key", F.array(*z).alias("features"))
 
 
 class ClusterFit:
@@ -238,11 +238,11 @@ def cluster_profiles(households: DataFrame) -> DataFrame:
 
 def name_clusters(profiles: DataFrame) -> DataFrame:
     """Segment name per cluster from its medians relative to the other clusters (k rows)."""
-    cuts = profiles.agg(*[F.median(n).alias(f"_c_{n}") for _, n in PROFILE_MEDIANS])
-    p = profiles.crossJoin(F.broadcast(cuts))
+    cuts = profiles.agg(F.struct(*[F.median(n).alias(n) for _, n in PROFILE_MEDIANS])).scalar()
+    p = profiles
 
     def high(n):
-        return F.col(n) > F.col(f"_c_{n}")
+        return F.col(n) > cuts[n]
 
     base = (F.when(high("med_monetary") & ~high("med_promo_rate"), F.lit(PREMIUM))
             .when(high("med_monetary") & high("med_promo_rate"), F.lit(DEAL_BIG))
@@ -270,15 +270,17 @@ SEGMENTED_COLUMNS = ["household_key", "recency", "frequency", "monetary", "avg_s
 
 
 def segment_households(rfm_demo: DataFrame, k: int | None = None, starts: int = 10, seed: int = 42,
-                       min_pct: float = 0.03, sample_fraction: float | None = None) -> tuple[DataFrame, DataFrame | None]:
+                       min_pct: float = 0.03, sample_fraction: float | None = None,
+                       scaled: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Cluster, merge tiny clusters and name segments.
 
     ``k`` None chooses the cluster count by the first maximum silhouette over
     2..7.  Returns the segmented households and the k table (None when k is
-    given).
+    given).  ``scaled`` may pass features already standardized from the same
+    households.
     """
     rfm_demo = cut_lineage(rfm_demo)
-    scaled = cut_lineage(scaled_features(rfm_demo))
+    scaled = scaled if scaled is not None else cut_lineage(scaled_features(rfm_demo))
     k_table = None
     if k is None:
         k_table, fits = select_k(scaled, starts=starts, seed=seed, sample_fraction=sample_fraction)
@@ -307,8 +309,8 @@ def segment_shares(segmented: DataFrame) -> DataFrame:
     """Households and revenue per segment, each with its percentage of the total."""
     per = segmented.groupBy("SEGMENT_NAME").agg(F.count(F.lit(1)).alias("households"),
                                                 F.sum("monetary").alias("total_revenue"))
-    totals = per.agg(F.sum("households").alias("_h"), F.sum("total_revenue").alias("_r"))
-    return (per.crossJoin(F.broadcast(totals))
+    totals = per.agg(F.struct(F.sum("households").alias("h"), F.sum("total_revenue").alias("r"))).scalar()
+    return (per.withColumn("_h", totals["h"]).withColumn("_r", totals["r"])
             .select("SEGMENT_NAME", "households", "total_revenue",
                     (F.lit(100.0) * F.col("households") / F.col("_h")).alias("household_pct"),
                     F.when(F.col("_r") != 0, F.lit(100.0) * F.col("total_revenue") / F.col("_r")).alias("revenue_pct")))

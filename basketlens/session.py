@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -64,17 +65,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), "basketlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def results_dir(spark: SparkSession) -> str:
+def results_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder where published result tables live.
 
     ``basketlens.results.dir`` wins when set; otherwise a folder below the
-    shared checkpoint folder, so every executor can write and read it.
+    shared checkpoint folder, so every executor can write and read it, with
+    one subfolder per input data folder so that runs over different data do
+    not replace each other's tables.
     """
     configured = spark.conf.get("basketlens.results.dir", None)
     if configured:
         return configured
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return os.path.join(base.rstrip("/"), "basketlens", "results")
+    root = os.path.join(base.rstrip("/"), "basketlens", "results")
+    if data_dir is None:
+        return root
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(root, tag)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -113,9 +113,9 @@ def read_all_feeds(spark: SparkSession, root: str, fmt: str = "parquet") -> dict
 def feed_audit(name: str, df: DataFrame) -> DataFrame:
     """One row: rows as read, columns, and whole-row repeats (nulls equal)."""
     n_columns = len(df.columns)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d"))
-    total = df.agg(F.count(F.lit(1)).alias("n"))
-    return total.crossJoin(distinct_rows).select(
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    total = df.agg(F.count(F.lit(1)).alias("n"), distinct_rows.alias("d"))
+    return total.select(
         F.lit(name).alias("feed"),
         F.col("n").cast("bigint").alias("n_rows"),
         F.lit(n_columns).cast("int").alias("n_columns"),

@@ -52,17 +52,21 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return df.sparkSession.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    return path_exists(spark, table_path(root, name))
+
+
 def load_result(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load one published table; a known table that is absent comes back empty and typed."""
     path = table_path(root, name)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     if name in RESULT_SCHEMAS:
         schema = T._parse_datatype_string(RESULT_SCHEMAS[name])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.operators.prepare import MASTER_LINES_SQL
+
 PAIR = ["COMMODITY_DESC", "SEGMENT_NAME"]
 REGRESSION_FEATURES = ["log_price", "promo_share", "display_share", "mailer_share", "is_festive", "time_trend"]
 
@@ -107,3 +109,13 @@ def drop_non_products(df: DataFrame, column: str = "COMMODITY_DESC",
     """Remove rows whose category is exactly one of the non-product categories."""
     cats = categories or NON_PRODUCT_CATEGORIES
     return df.where(~F.col(column).isin(cats) | F.col(column).isNull())
+
+
+TOP_BASKET_CATEGORIES_SQL = f"""
+WITH m AS ({MASTER_LINES_SQL})
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY baskets DESC, COMMODITY_DESC) AS INT) AS rank, COMMODITY_DESC, baskets
+  FROM (SELECT COMMODITY_DESC, count(DISTINCT BASKET_ID) AS baskets FROM m WHERE COMMODITY_DESC IS NOT NULL
+        GROUP BY COMMODITY_DESC))
+WHERE rank <= 10
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.prepare import MASTER_LINES_SQL
+from basketlens.operators.prepare import CLEAN_DEMOGRAPHICS_SQL, MASTER_LINES_SQL
 
 RFM_COLUMNS = ["household_key", "recency", "frequency", "monetary", "avg_basket_value", "total_items",
                "unique_products", "unique_departments", "avg_discount_depth", "promo_purchase_rate",
@@ -59,3 +59,10 @@ SELECT household_key, CAST((SELECT w FROM mx) - max(WEEK_NO) AS INT) AS recency,
   coalesce(sum(TOTAL_DISCOUNT), 0) / CASE WHEN sum(SALES_VALUE) = 0 THEN 1 ELSE sum(SALES_VALUE) END AS discount_sensitivity
 FROM m GROUP BY household_key
 """
+
+RFM_DEMOGRAPHICS_SQL = f"""
+WITH r AS ({HOUSEHOLD_RFM_SQL}), d AS ({CLEAN_DEMOGRAPHICS_SQL})
+SELECT r.household_key, r.recency, r.frequency, r.monetary, d.INCOME_DESC, d.HOUSEHOLD_SIZE_DESC,
+  d.INCOME_NUMERIC, d.HH_SIZE_NUMERIC
+FROM r LEFT JOIN d ON r.household_key = d.household_key
+"""

@@ -216,7 +216,7 @@ SELECT BASKET_ID, PRODUCT_ID, WEEK_NO,
   CASE WHEN WEEK_NO <= 52 THEN 1 WHEN WEEK_NO IS NOT NULL THEN 2 END AS YEAR_HALF,
   CASE WHEN WEEK_NO BETWEEN 40 AND 52 OR WEEK_NO BETWEEN 92 AND 102 THEN 1
        WHEN WEEK_NO IS NOT NULL THEN 0 END AS IS_FESTIVE
-FROM (SELECT DISTINCT * FROM transaction_data WHERE SALES_VALUE > 0 AND QUANTITY > 0)
+FROM transaction_data
 """
 
 EXPOSURE_LOOKUP_SQL = """

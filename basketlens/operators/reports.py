@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.stats import exact_quantiles
+from basketlens.operators.households import HOUSEHOLD_RFM_SQL
+from basketlens.operators.prepare import MASTER_LINES_SQL
 
 # Channels of the exposure report: label and the 0/1 flag column it averages.
 EXPOSURE_CHANNELS = [("Retail Discount", "HAS_RETAIL_DISC"), ("Coupon", "HAS_COUPON_DISC"),
@@ -196,3 +198,112 @@ def overview_kpis(segmented: DataFrame, elasticities: DataFrame, scenarios: Data
         elasticities.agg(F.count_distinct("COMMODITY_DESC")).scalar().cast("bigint").alias("categories"),
         scenarios.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("scenarios"),
     )
+
+
+# Reference SQL (DuckDB) over the raw feeds, used to check the reports.
+def _over_master(body: str, ctes: str = "") -> str:
+    """``body`` with the master lines as ``m``, household measures as ``r`` and further CTEs."""
+    more = f",\n{ctes.strip()}" if ctes else ""
+    return f"WITH m AS ({MASTER_LINES_SQL}), r AS ({HOUSEHOLD_RFM_SQL}){more}\n{body}"
+
+
+DATASET_PROFILE_SQL = _over_master("""
+SELECT count(*) AS lines, (SELECT count(*) FROM r) AS rfm_households,
+  CAST(min(WEEK_NO) AS INT) AS min_week, CAST(max(WEEK_NO) AS INT) AS max_week,
+  count(DISTINCT household_key) AS households, count(DISTINCT PRODUCT_ID) AS products,
+  count(DISTINCT DEPARTMENT) AS departments
+FROM m
+""")
+
+WEEKLY_REVENUE_SQL = _over_master("""
+SELECT WEEK_NO, sum(SALES_VALUE) AS revenue, count(DISTINCT BASKET_ID) AS transactions,
+  avg(SALES_VALUE) AS avg_basket
+FROM m GROUP BY WEEK_NO
+""")
+
+TOP_DEPARTMENTS_SQL = _over_master("""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, DEPARTMENT) AS INT) AS rank, DEPARTMENT, revenue
+  FROM (SELECT DEPARTMENT, sum(SALES_VALUE) AS revenue FROM m WHERE DEPARTMENT IS NOT NULL GROUP BY DEPARTMENT))
+WHERE rank <= 10
+""")
+
+TOP_REVENUE_CATEGORIES_SQL = _over_master("""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, COMMODITY_DESC) AS INT) AS rank, COMMODITY_DESC, revenue
+  FROM (SELECT COMMODITY_DESC, sum(SALES_VALUE) AS revenue FROM m WHERE COMMODITY_DESC IS NOT NULL
+        GROUP BY COMMODITY_DESC))
+WHERE rank <= 15
+""")
+
+PROMO_SPLIT_SQL = _over_master("""
+SELECT CASE WHEN ON_PROMO = 1 THEN 'Discounted' ELSE 'Full Price' END AS price_type,
+  sum(SALES_VALUE) AS revenue, count(*) AS lines
+FROM m GROUP BY 1
+""")
+
+DISCOUNT_HISTOGRAM_SQL = _over_master("""
+SELECT b.bin, b.lo, b.hi, count(v.x) AS lines
+FROM b LEFT JOIN v ON CASE WHEN b.w = 0 THEN b.bin = 1
+                           ELSE v.x >= b.lo AND (v.x < b.hi OR b.bin = 50) END
+GROUP BY b.bin, b.lo, b.hi
+""", """
+v AS (SELECT DISCOUNT_DEPTH AS x FROM m WHERE ON_PROMO = 1 AND DISCOUNT_DEPTH IS NOT NULL),
+rg AS (SELECT min(x) AS lo, (max(x) - min(x)) / 50.0 AS w FROM v HAVING count(*) > 0),
+b AS (SELECT CAST(i AS INT) AS bin, rg.w, rg.lo + (i - 1) * rg.w AS lo, rg.lo + i * rg.w AS hi
+      FROM rg, range(1, 51) t(i))
+""")
+
+RFM_HISTOGRAMS_SQL = f"""
+WITH r AS ({HOUSEHOLD_RFM_SQL}),
+v AS (SELECT 'recency' AS measure, CAST(recency AS DOUBLE) AS x FROM r
+      UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM r
+      UNION ALL SELECT 'monetary', monetary FROM r),
+rg AS (SELECT measure, min(x) AS lo, (max(x) - min(x)) / 30.0 AS w FROM v WHERE x IS NOT NULL GROUP BY measure),
+b AS (SELECT measure, CAST(i AS INT) AS bin, w, lo + (i - 1) * w AS lo, lo + i * w AS hi
+      FROM rg, range(1, 31) t(i))
+SELECT b.measure, b.bin, b.lo, b.hi, count(v.x) AS households
+FROM b LEFT JOIN v ON v.measure = b.measure AND CASE WHEN b.w = 0 THEN b.bin = 1
+                           ELSE v.x >= b.lo AND (v.x < b.hi OR b.bin = 30) END
+GROUP BY b.measure, b.bin, b.lo, b.hi
+"""
+
+CHANNEL_EXPOSURE_SQL = _over_master("""
+SELECT 'Retail Discount' AS channel, 100.0 * avg(HAS_RETAIL_DISC) AS pct_lines FROM m
+UNION ALL SELECT 'Coupon', 100.0 * avg(HAS_COUPON_DISC) FROM m
+UNION ALL SELECT 'In-Store Display', 100.0 * avg(HAD_DISPLAY) FROM m
+UNION ALL SELECT 'Mailer', 100.0 * avg(HAD_MAILER) FROM m
+""")
+
+PRICE_DISTRIBUTION_SQL = _over_master("""
+SELECT f.COMMODITY_DESC, f.lines, f.q1, f.median, f.q3, wk.lw AS lower_whisker, wk.uw AS upper_whisker,
+  o.outliers
+FROM f JOIN wk ON f.COMMODITY_DESC = wk.COMMODITY_DESC JOIN o ON f.COMMODITY_DESC = o.COMMODITY_DESC
+""", """
+t AS (SELECT COMMODITY_DESC FROM (SELECT COMMODITY_DESC, sum(SALES_VALUE) AS rev FROM m
+      WHERE COMMODITY_DESC IS NOT NULL GROUP BY 1) ORDER BY rev DESC, COMMODITY_DESC LIMIT 10),
+l AS (SELECT COMMODITY_DESC, UNIT_PRICE AS x FROM m
+      WHERE COMMODITY_DESC IN (SELECT COMMODITY_DESC FROM t) AND UNIT_PRICE IS NOT NULL),
+q AS (SELECT COMMODITY_DESC, count(*) AS lines, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+        quantile_cont(x, 0.75) AS q3 FROM l GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q),
+wk AS (SELECT l.COMMODITY_DESC, min(x) FILTER (WHERE x >= lf AND x <= uf) AS lw,
+         max(x) FILTER (WHERE x >= lf AND x <= uf) AS uw FROM l JOIN f ON l.COMMODITY_DESC = f.COMMODITY_DESC
+       GROUP BY 1),
+o AS (SELECT l.COMMODITY_DESC, count(*) FILTER (WHERE x < lw OR x > uw) AS outliers
+      FROM l JOIN wk ON l.COMMODITY_DESC = wk.COMMODITY_DESC GROUP BY 1)
+""")
+
+SALES_SUMMARY_SQL = _over_master("""
+SELECT sum(SALES_VALUE) AS total_revenue,
+  (SELECT avg(b) FROM (SELECT sum(SALES_VALUE) AS b FROM m GROUP BY BASKET_ID)) AS avg_basket_value,
+  100.0 * avg(ON_PROMO) AS promo_line_pct,
+  avg(DISCOUNT_DEPTH) FILTER (WHERE ON_PROMO = 1) AS avg_promo_depth,
+  (SELECT CAST(median(monetary) AS DOUBLE) FROM r) AS median_spend,
+  (SELECT CAST(median(frequency) AS DOUBLE) FROM r) AS median_frequency,
+  (SELECT DEPARTMENT FROM m WHERE DEPARTMENT IS NOT NULL GROUP BY DEPARTMENT
+   ORDER BY sum(SALES_VALUE) DESC, DEPARTMENT LIMIT 1) AS top_department,
+  (SELECT COMMODITY_DESC FROM m WHERE COMMODITY_DESC IS NOT NULL GROUP BY COMMODITY_DESC
+   ORDER BY sum(SALES_VALUE) DESC, COMMODITY_DESC LIMIT 1) AS top_category
+FROM m
+""")

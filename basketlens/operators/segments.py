@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import round_half_even
 from basketlens.functions.stats import exact_quantiles
+from basketlens.operators.households import HOUSEHOLD_RFM_SQL
 from basketlens.operators.kmeans import assign_clusters, best_runs, fit_many
 from basketlens.session import cut_lineage
 
@@ -371,3 +372,17 @@ __all__ = [
     "segment_shares", "segment_rank_profile", "segment_minmax_profile", "segment_kpis",
     "segment_demographics",
 ]
+
+
+def _scaled_features_sql() -> str:
+    filled = ", ".join(f"coalesce(CAST({f} AS DOUBLE), 0) AS {f}" for f in CLUSTER_FEATURES)
+    stats = ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in CLUSTER_FEATURES)
+    z = ", ".join(f"CASE WHEN s_{f} > 0 THEN ({f} - m_{f}) / s_{f} ELSE 0.0 END" for f in CLUSTER_FEATURES)
+    return f"""
+WITH r AS ({HOUSEHOLD_RFM_SQL}), f AS (SELECT household_key, {filled} FROM r), s AS (SELECT {stats} FROM f)
+SELECT household_key, [{z}] AS features FROM f, s
+"""
+
+
+# Reference SQL (DuckDB) for the standardized features.
+SCALED_FEATURES_SQL = _scaled_features_sql()

@@ -140,3 +140,14 @@ def ingest_raw_feeds(spark: SparkSession, root: str, out_dir: str, fmt: str = "p
     for other in audits[1:]:
         result = result.unionByName(other)
     return result
+
+
+def _ingest_audit_sql() -> str:
+    parts = [f"SELECT '{name}' AS feed, count(*) AS n_rows, CAST({len(cols)} AS INT) AS n_columns, "
+             f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicate_rows FROM {name}"
+             for name, cols in FEED_SCHEMAS.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the ingest audit over the eight raw feeds.
+INGEST_AUDIT_SQL = _ingest_audit_sql()

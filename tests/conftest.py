@@ -16,17 +16,24 @@ DATA_ROOT = os.environ.get("TEST_DATA_DIR")
 
 
 def data_dir(name: str) -> str:
+    """A sample folder below the folder named by TEST_DATA_DIR (which must be set)."""
     if not DATA_ROOT:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01, sf0.1 and odd")
     path = os.path.join(DATA_ROOT, name)
     if not os.path.isdir(path):
         pytest.skip(f"{path} is missing")
     return path
 
 
+@pytest.fixture(scope="session")
+def data_root():
+    data_dir("sf0.01")
+    return DATA_ROOT
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 8, extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="ckpt-")})
+    session = build_session("local[8]", 8, extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="ckpt-")})
     yield session
     session.stop()
 
@@ -43,10 +50,7 @@ def sf01():
 
 @pytest.fixture(scope="session")
 def odd():
-    odd_dir = os.path.join(DATA_ROOT or "", "odd")
-    if not DATA_ROOT or not os.path.isdir(odd_dir):
-        pytest.skip("odd tables are missing")
-    return odd_dir
+    return data_dir("odd")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

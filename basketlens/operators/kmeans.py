@@ -138,12 +138,17 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
 
     ``points`` has ``household_key`` and ``features`` (array of doubles of one
     length).  Returns every run with its final centroids and cost (sum of
-    squared distances to the nearest centroid).
+    squared distances to the nearest centroid).  A run has converged when the
+    squared shifts of its centroids add up to at most ``tol`` times the mean
+    per-feature variance of the points.
     """
     first = points.select(F.size("features").alias("d")).first()
     if first is None:
         return []
     dims = int(first["d"])
+    spread = points.select(F.posexplode("features").alias("dim", "x")).groupBy("dim").agg(
+        F.var_pop("x").alias("v")).agg(F.avg("v")).first()[0]
+    threshold = tol * float(spread or 0.0)
     runs = [Run(i, k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(starts))]
     for step in range(max(ks)):
         _seed_round(points, runs, step, seed, dims)
@@ -167,10 +172,10 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
             for j, old in enumerate(r.centers):
                 n = s["n"].get(j, 0)
                 new = s["sum"][j] / n if n > 0 else old
-                shift = max(shift, float(np.sqrt(((new - old) ** 2).sum())))
+                shift += float(((new - old) ** 2).sum())
                 new_centers.append(new)
             r.centers = new_centers
-            if shift <= tol:
+            if shift <= threshold:
                 r.done = True
     final = _lloyd_pass(points, runs, dims)
     for r in runs:

@@ -3,7 +3,7 @@
 These are the entry points a scheduler or a notebook calls.  Every job reads
 the raw feeds below ``data_dir`` and shares materialized stages with the other
 jobs over the same folder (see ``stages.pipeline_for``).  Jobs that publish
-tables write them below the results folder (``basketlens.results.dir``, or a
+tables write them below the results folder (``spark.basketlens.results.dir``, or a
 folder inside the shared checkpoint folder), replacing earlier copies.
 """
 

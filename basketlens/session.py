@@ -68,12 +68,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def results_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder where published result tables live.
 
-    ``basketlens.results.dir`` wins when set; otherwise a folder below the
+    ``spark.basketlens.results.dir`` wins when set; otherwise a folder below the
     shared checkpoint folder, so every executor can write and read it, with
     one subfolder per input data folder so that runs over different data do
     not replace each other's tables.
     """
-    configured = spark.conf.get("basketlens.results.dir", None)
+    configured = spark.conf.get("spark.basketlens.results.dir", None)
     if configured:
         return configured
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)

@@ -22,8 +22,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
     """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group that has at least one non-null value, with one
-    column per probability (named by ``names``).  Nulls are skipped.
+    column per probability (named by ``names``).  Nulls are skipped.  With no
+    ``keys`` the whole input is one group.
     """
+    if not keys:
+        whole = df.select(F.lit(0).alias("_whole"), (F.col(value) if isinstance(value, str) else value).alias("_v"))
+        out = exact_quantiles(whole, ["_whole"], "_v", probs, names, accuracy)
+        return out.drop("_whole")
     names = names or [f"q{int(round(p * 1000))}" for p in probs]
     val = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(k) for k in keys], val.cast("double").alias("_x")).where(F.col("_x").isNotNull())

@@ -174,7 +174,9 @@ def sales_summary(master: DataFrame, rfm: DataFrame) -> DataFrame:
     """One row: revenue, mean basket total, promoted share and depth, median spend and visits, leaders."""
     basket_mean = (master.groupBy("BASKET_ID").agg(F.sum("SALES_VALUE").alias("_b"))
                    .agg(F.avg("_b")).scalar())
-    medians = rfm.agg(F.median("monetary").alias("m"), F.median("frequency").alias("f"))
+    medians = exact_quantiles(rfm.select(F.col("monetary").cast("double").alias("m")), [], "m", [0.5], ["m"]) \
+        .select(F.col("m"), exact_quantiles(rfm.select(F.col("frequency").cast("double").alias("f")), [], "f",
+                                            [0.5], ["f"]).select("f").scalar().alias("f"))
     return master.agg(
         F.sum("SALES_VALUE").alias("total_revenue"),
         (F.lit(100.0) * F.avg("ON_PROMO")).alias("promo_line_pct"),

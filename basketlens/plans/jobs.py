@@ -96,12 +96,10 @@ def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_master_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the master lines, household measures, demographics and redemptions."""
     p = _p(spark, data_dir)
-    root = results_dir(spark, data_dir)
-    master = result_io.publish(p.master(), root, "master_transactions", partition_by=["QUARTER"])
-    result_io.publish(p.rfm(), root, "rfm_table")
-    result_io.publish(p.clean_demo(), root, "demographics")
-    result_io.publish(p.feed("coupon_redempt"), root, "coupon_redemptions")
-    return master.select(*prepare.MASTER_COLUMNS)
+    p.rfm()
+    p.clean_demo()
+    p.redemptions()
+    return p.master().select(*prepare.MASTER_COLUMNS)
 
 
 def household_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +158,7 @@ def segment_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster, merge, name and publish the segmented household table."""
-    seg = _p(spark, data_dir).segmented()
-    return result_io.publish(seg, results_dir(spark, data_dir), "rfm_segmented").select(*segments.SEGMENTED_COLUMNS)
+    return _p(spark, data_dir).segmented().select(*segments.SEGMENTED_COLUMNS)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,9 +234,8 @@ def grouped_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and publish elasticities of the 15 busiest categories, with the weekly panel."""
     p = _p(spark, data_dir)
-    root = results_dir(spark, data_dir)
-    result_io.publish(p.weekly(), root, "weekly_demand")
-    return result_io.publish(p.elasticities(), root, "elasticity_results").select(*elasticity.ELASTICITY_COLUMNS)
+    p.weekly()
+    return p.elasticities().select(*elasticity.ELASTICITY_COLUMNS)
 
 
 def category_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,8 +284,7 @@ def demand_drivers(spark: SparkSession, data_dir: str, category: str | None = No
 
 def top_category_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish driver rows of the eight busiest categories."""
-    return result_io.publish(_p(spark, data_dir).drivers(), results_dir(spark, data_dir), "demand_drivers") \
-        .select("category", *drivers.DRIVER_COLUMNS, "r_squared")
+    return _p(spark, data_dir).drivers().select("category", *drivers.DRIVER_COLUMNS, "r_squared")
 
 
 def driver_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,14 +312,12 @@ def score_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_promotion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and publish all offers for the eligible pairs of the top ten categories."""
-    return result_io.publish(_p(spark, data_dir).grid(), results_dir(spark, data_dir), "simulation_results") \
-        .select(*promotions.SCENARIO_COLUMNS)
+    return _p(spark, data_dir).grid().select(*promotions.SCENARIO_COLUMNS)
 
 
 def best_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the best offer per pair by ROI."""
-    return result_io.publish(_p(spark, data_dir).best(), results_dir(spark, data_dir), "optimal_promos") \
-        .select(*promotions.SCENARIO_COLUMNS)
+    return _p(spark, data_dir).best().select(*promotions.SCENARIO_COLUMNS)
 
 
 def compare_pair_offers(spark: SparkSession, data_dir: str, category: str | None = None,

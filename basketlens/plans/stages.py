@@ -8,10 +8,11 @@
                               -> allocation inputs -> budget plan
                               -> demand drivers
 
-Each stage is built once per pipeline and materialized with a reliable
-checkpoint in the shared checkpoint folder, so later stages start from
-stored data rather than from a growing plan, and a lost executor never forces
-a rerun from the raw feeds.  ``pipeline_for`` keeps one pipeline per Spark
+Each stage is built once per pipeline and materialized: stages whose output
+is a published result table are written there once and read back; the other
+stages take a reliable checkpoint in the shared checkpoint folder.  Later
+stages start from stored data rather than from a growing plan, and a lost
+executor never forces a rerun from the raw feeds.  ``pipeline_for`` keeps one pipeline per Spark
 application and data folder, so separate report queries over the same data
 share the expensive stages (clustering, regression fits).
 """
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import budget, demand, drivers, elasticity, households, prepare, promotions, segments
-from basketlens.session import cut_lineage, ensure_checkpoint_dir, ship_package
+from basketlens.session import cut_lineage, ensure_checkpoint_dir, results_dir, ship_package
+from basketlens.sources import results as result_io
 from basketlens.sources.feeds import ROW_ORDER, read_feed
 
 
@@ -44,6 +46,12 @@ class Pipeline:
         self._lock = threading.RLock()
         ensure_checkpoint_dir(spark)
         ship_package(spark)
+        self.results_root = results_dir(spark, data_dir)
+
+    def _published(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as result table ``name`` (replacing any earlier copy) and read it back."""
+        stored = result_io.publish(df, self.results_root, name, partition_by)
+        return stored.select(*df.columns)
 
     def _once(self, name: str, build):
         with self._lock:
@@ -73,15 +81,19 @@ class Pipeline:
 
     def master(self) -> DataFrame:
         """Cleaned, priced, enriched lines with exposure and week features."""
-        return self._once("master", lambda: cut_lineage(prepare.prepare_master_lines(
+        return self._once("master", lambda: self._published("master_transactions", prepare.prepare_master_lines(
             self.transactions(), self.feed("product", with_order=True),
-            self.feed("hh_demographic", with_order=True), self.causal(), ROW_ORDER)))
+            self.feed("hh_demographic", with_order=True), self.causal(), ROW_ORDER), ["QUARTER"]))
 
     def rfm(self) -> DataFrame:
-        return self._once("rfm", lambda: cut_lineage(households.household_rfm(self.master())))
+        return self._once("rfm", lambda: self._published("rfm_table", households.household_rfm(self.master())))
 
     def clean_demo(self) -> DataFrame:
-        return self._once("demo", lambda: cut_lineage(self.demographics()))
+        return self._once("demo", lambda: self._published("demographics", self.demographics()))
+
+    def redemptions(self) -> DataFrame:
+        """The coupon redemption feed, copied unchanged to the results."""
+        return self._once("redemptions", lambda: self._published("coupon_redemptions", self.feed("coupon_redempt")))
 
     def rfm_demo(self) -> DataFrame:
         return self._once("rfm_demo", lambda: households.rfm_demographics(self.rfm(), self.clean_demo()))
@@ -94,7 +106,8 @@ class Pipeline:
         def build():
             seg, k_table = segments.segment_households(self.rfm_demo(), k=self.k, starts=self.starts,
                                                        seed=self.seed, scaled=self.scaled())
-            return cut_lineage(seg), (cut_lineage(k_table) if k_table is not None else None)
+            return (self._published("rfm_segmented", seg),
+                    cut_lineage(k_table) if k_table is not None else None)
         return self._once("segmentation", build)
 
     def clusters(self, k: int):
@@ -116,12 +129,13 @@ class Pipeline:
         return demand.attach_segments(self.master(), self.segmented())
 
     def weekly(self) -> DataFrame:
-        return self._once("weekly", lambda: cut_lineage(
-            demand.weekly_demand(self.segmented_lines(), self.min_baskets)))
+        return self._once("weekly", lambda: self._published(
+            "weekly_demand", demand.weekly_demand(self.segmented_lines(), self.min_baskets)))
 
-    def elasticities(self, top_n: int | None = 15, min_weeks: int = 20) -> DataFrame:
-        return self._once(f"el-{top_n}-{min_weeks}", lambda: cut_lineage(
-            elasticity.estimate_elasticities(self.weekly(), top_n, min_weeks)))
+    def elasticities(self) -> DataFrame:
+        """Elasticities of the 15 busiest categories (pairs with at least 20 weeks)."""
+        return self._once("elasticities", lambda: self._published(
+            "elasticity_results", elasticity.estimate_elasticities(self.weekly(), 15, 20)))
 
     def baselines(self) -> DataFrame:
         return self._once("baselines", lambda: cut_lineage(demand.demand_baselines(self.weekly())))
@@ -130,13 +144,15 @@ class Pipeline:
         return budget.eligible_pairs(self.elasticities())
 
     # Score ----------------------------------------------------------------
-    def grid(self, n_categories: int = 10) -> DataFrame:
-        return self._once(f"grid-{n_categories}", lambda: cut_lineage(
-            promotions.promotion_grid(self.eligible(), self.baselines(), n_categories)))
+    def grid(self) -> DataFrame:
+        """All offers for the eligible pairs of the ten categories with most baseline volume."""
+        return self._once("grid", lambda: self._published(
+            "simulation_results", promotions.promotion_grid(self.eligible(), self.baselines(), 10)))
 
-    def best(self, optimize_for: str = "promo_roi") -> DataFrame:
-        return self._once(f"best-{optimize_for}", lambda: cut_lineage(
-            promotions.best_promotions(self.grid(), optimize_for)))
+    def best(self) -> DataFrame:
+        """Best offer per pair by ROI."""
+        return self._once("best", lambda: self._published(
+            "optimal_promos", promotions.best_promotions(self.grid(), "promo_roi")))
 
     # Allocate -------------------------------------------------------------
     def allocation_inputs(self) -> DataFrame:
@@ -153,9 +169,10 @@ class Pipeline:
         return self.spark.range(1).select(F.lit(float(total_budget)).alias("budget"))
 
     # Explain --------------------------------------------------------------
-    def drivers(self, n_categories: int = 8) -> DataFrame:
-        return self._once(f"drivers-{n_categories}", lambda: cut_lineage(
-            drivers.top_category_drivers(self.weekly(), n_categories)))
+    def drivers(self) -> DataFrame:
+        """Driver rows of the eight busiest categories."""
+        return self._once("drivers", lambda: self._published(
+            "demand_drivers", drivers.top_category_drivers(self.weekly(), 8)))
 
 
 _PIPELINES: dict[tuple, Pipeline] = {}

@@ -1,12 +1,14 @@
 """Exact order statistics without gathering a whole group, and t-test p-values.
 
 ``exact_quantiles`` returns the same values as NumPy's linear interpolation
-(``median`` for p = 0.5) but never places every value of a group in one task:
-an approximate sketch brackets each wanted rank, one pass counts the values
-below the bracket and keeps only the distinct values inside it, and a running
-count over those picks the exact order statistics.  Groups whose bracket
-missed (the sketch's error bound makes this rare) fall back to Spark's exact
-``percentile`` for those groups alone.
+(``median`` for p = 0.5) but never places every value of a group in one task.
+An approximate sketch (relative rank error 1/accuracy) brackets each wanted
+rank with a margin of three times that error, so for a group of at least
+``accuracy`` values the bracket always holds the two order statistics the
+interpolation needs; smaller groups use their whole range as the bracket.
+One pass then counts, per group and wanted rank, the values below the
+bracket and each distinct value inside it, and a running count over those
+few rows picks the exact order statistics.
 """
 
 from __future__ import annotations
@@ -40,41 +42,36 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_x", bounds, accuracy).alias("_b"),
     )
+    small = F.col("_n") < F.lit(accuracy)
     targets = F.array(*[
-        F.struct(F.lit(j).alias("j"), F.lit(float(p)).alias("p"),
-                 F.element_at("_b", 2 * j + 1).alias("lo"), F.element_at("_b", 2 * j + 2).alias("hi"))
+        F.struct(F.lit(j).alias("j"),
+                 F.when(small, F.lit(float("-inf"))).otherwise(F.element_at("_b", 2 * j + 1)).alias("lo"),
+                 F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_b", 2 * j + 2)).alias("hi"),
+                 ((F.col("_n") - 1) * F.lit(float(p))).alias("h"))
         for j, p in enumerate(probs)
     ])
-    brackets = (sketch.select(*keys, "_n", F.inline(targets))
-                .withColumn("_h", (F.col("_n") - 1) * F.col("p"))
-                .withColumn("_klo", F.floor("_h"))
-                .withColumn("_khi", F.ceil("_h")))
-    joined = base.join(brackets, on=keys, how="inner")
-    gkeys = keys + ["j"]
-    below = joined.groupBy(*gkeys).agg(F.sum(F.when(F.col("_x") < F.col("lo"), 1).otherwise(0)).alias("_below"))
-    inside = (joined.where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-              .groupBy(*gkeys, "_x").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*gkeys).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.withColumn("_cum", F.sum("_c").over(w))
-              .join(below, on=gkeys, how="inner")
-              .join(brackets.select(*gkeys, "_h", "_klo", "_khi"), on=gkeys, how="inner")
-              .withColumn("_first", F.col("_below") + F.col("_cum") - F.col("_c"))
-              .withColumn("_last", F.col("_below") + F.col("_cum") - 1))
+    brackets = sketch.select(*keys, F.inline(targets))
+    joined = base.join(brackets, on=keys, how="inner").where(F.col("_x") <= F.col("hi"))
+    # Values below the bracket collapse into one row per group and rank (null value).
+    inside = F.when(F.col("_x") >= F.col("lo"), F.col("_x"))
+    gkeys = keys + ["j", "h"]
+    counts = joined.groupBy(*gkeys, inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*gkeys).orderBy(F.col("_v").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
+              .withColumn("_first", F.col("_cum") - F.col("_c"))
+              .withColumn("_last", F.col("_cum") - 1))
+    def at_rank(k: Column) -> Column:
+        return F.col("_v").isNotNull() & (F.col("_first") <= k) & (k <= F.col("_last"))
+
     picked = ranked.groupBy(*gkeys).agg(
-        F.max(F.when((F.col("_first") <= F.col("_klo")) & (F.col("_klo") <= F.col("_last")), F.col("_x"))).alias("_vlo"),
-        F.max(F.when((F.col("_first") <= F.col("_khi")) & (F.col("_khi") <= F.col("_last")), F.col("_x"))).alias("_vhi"),
-        F.first("_h").alias("_h"),
+        F.max(F.when(at_rank(F.floor("h")), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(at_rank(F.ceil("h")), F.col("_v"))).alias("_vhi"),
     )
-    solved = (brackets.select(*gkeys).join(picked, on=gkeys, how="left")
-              .withColumn("_q", F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo"))))
-    ok_groups = solved.groupBy(*keys).agg(F.min(F.col("_q").isNotNull().cast("int")).alias("_ok"))
-    good = (solved.join(ok_groups.where("_ok = 1").select(*keys), on=keys, how="left_semi")
-            .groupBy(*keys).pivot("j", list(range(len(probs)))).agg(F.first("_q")))
-    good = good.select(*keys, *[F.col(str(j)).alias(n) for j, n in enumerate(names)])
-    missed = ok_groups.where("_ok = 0").select(*keys)
-    fallback = (base.join(missed, on=keys, how="left_semi").groupBy(*keys)
-                .agg(*[F.percentile("_x", F.lit(p)).alias(n) for p, n in zip(probs, names)]))
-    return good.unionByName(fallback)
+    solved = picked.withColumn("_q", F.col("_vlo") + (F.col("h") - F.floor("h")) * (F.col("_vhi") - F.col("_vlo")))
+    wide = solved.groupBy(*keys).agg(*[F.max(F.when(F.col("j") == j, F.col("_q"))).alias(n)
+                                       for j, n in enumerate(names)])
+    return wide
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column, name: str) -> DataFrame:

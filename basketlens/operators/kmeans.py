@@ -18,7 +18,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -150,6 +151,8 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
         F.var_pop("x").alias("v")).agg(F.avg("v")).first()[0]
     threshold = tol * float(spread or 0.0)
     runs = [Run(i, k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(starts))]
+    # Every pass rescans the points; keep them in executor memory (spilling to disk) meanwhile.
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     for step in range(max(ks)):
         _seed_round(points, runs, step, seed, dims)
     for run in runs:
@@ -180,6 +183,7 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
     final = _lloyd_pass(points, runs, dims)
     for r in runs:
         r.cost = final.get(r.run_id, {"cost": math.inf})["cost"]
+    points.unpersist()
     return runs
 
 
@@ -194,6 +198,11 @@ def best_runs(runs: list[Run]) -> dict[int, Run]:
 
 def assign_clusters(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Label every household with its nearest centroid (ties to the lower label), JVM-side."""
+    return points.select("household_key", _nearest(centers).alias("CLUSTER"))
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    """0-based index of the nearest center to ``features`` (ties to the lower index)."""
     dists = []
     for c in centers:
         terms = [(F.element_at("features", i + 1) - F.lit(float(v))) ** 2 for i, v in enumerate(c)]
@@ -202,5 +211,9 @@ def assign_clusters(points: DataFrame, centers: list[list[float]]) -> DataFrame:
             total = total + t
         dists.append(total)
     arr = F.array(*dists)
-    return points.select("household_key",
-                         (F.array_position(arr, F.array_min(arr)) - 1).cast("int").alias("CLUSTER"))
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+
+
+def assign_many(points: DataFrame, centers_by_name: dict[str, list[list[float]]]) -> DataFrame:
+    """One label column per named set of centers, all in one projection."""
+    return points.select("household_key", *[_nearest(c).alias(name) for name, c in centers_by_name.items()])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import round_half_even
 from basketlens.functions.stats import exact_quantiles
 from basketlens.operators.households import HOUSEHOLD_RFM_SQL
-from basketlens.operators.kmeans import assign_clusters, best_runs, fit_many
+from basketlens.operators.kmeans import assign_clusters, assign_many, best_runs, fit_many
 from basketlens.session import cut_lineage
 
 CLUSTER_FEATURES = ["recency", "frequency", "monetary", "avg_spend_per_visit", "avg_discount_depth",
@@ -82,63 +82,74 @@ def clustering_cost(scaled: DataFrame, labels: DataFrame) -> DataFrame:
 _SIL_TILE = 512
 
 
-def cluster_silhouette(scaled: DataFrame, labels: DataFrame, tile_size: int = _SIL_TILE,
-                       sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
-    """Mean silhouette with Euclidean distance (one row: ``silhouette``).
+def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], tile_size: int = _SIL_TILE,
+                sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
+    """Mean Euclidean silhouette of several labelings of the same households at once.
+
+    ``labels`` has ``household_key`` and one integer column per labeling.
+    Returns one row per labeling: ``labeling`` (the column name) and
+    ``silhouette``.
 
     The silhouette needs the mean distance from every household to every
-    cluster, so its work is quadratic by definition.  Households are grouped
-    into tiles of at most ``tile_size``; each pair of tiles is one task that
-    computes its distance block in NumPy and emits only per-household,
-    per-cluster distance sums, never the pairs themselves.  For very large
-    inputs pass ``sample_fraction`` to estimate the mean on a seeded sample,
-    as is usual for this statistic.
+    cluster, so its work is quadratic by definition.  Households are hashed
+    into tiles of at most ``tile_size``; each task takes two tiles, computes
+    their distance block once in NumPy and, for every labeling, emits only
+    per-household, per-cluster distance sums, never the pairs themselves.
+    ``sample_fraction`` estimates the mean on a seeded sample of households
+    instead, for inputs too large for the exact statistic.
     """
-    points = scaled.join(labels, on="household_key")
+    points = scaled.join(labels.select("household_key", *label_cols), on="household_key")
     if sample_fraction is not None:
         points = points.sample(fraction=sample_fraction, seed=seed)
-    points = points.persist()
     n = points.count()
     if n == 0:
-        return points.sparkSession.createDataFrame([], "silhouette double")
+        return points.sparkSession.createDataFrame([], "labeling string, silhouette double")
     n_tiles = max(1, math.ceil(n / tile_size))
-    tiled = points.withColumn("tile", F.pmod(F.xxhash64("household_key"), F.lit(n_tiles)).cast("int"))
-    tiles = tiled.groupBy("tile").agg(
+    tiled = points.select("household_key", "features", F.array(*[F.col(c) for c in label_cols]).alias("labs"),
+                          F.pmod(F.xxhash64("household_key"), F.lit(n_tiles)).cast("int").alias("tile"))
+    tiles = cut_lineage(tiled.groupBy("tile").agg(
         F.collect_list("household_key").alias("keys"),
-        F.collect_list("CLUSTER").alias("labels"),
+        F.collect_list("labs").alias("labs"),
         F.collect_list("features").alias("feats"),
-    )
-    left = tiles.select(F.col("tile").alias("a_tile"), F.col("keys").alias("a_keys"),
-                        F.col("labels").alias("a_labels"), F.col("feats").alias("a_feats"))
-    right = tiles.select(F.col("labels").alias("b_labels"), F.col("feats").alias("b_feats"))
+    ))
+    left = tiles.select(F.col("keys").alias("a_keys"), F.col("labs").alias("a_labs"), F.col("feats").alias("a_feats"))
+    right = tiles.select(F.col("labs").alias("b_labs"), F.col("feats").alias("b_feats"))
+    # Every ordered pair of tiles is one task's block of the all-pairs distance matrix.
     blocks = left.crossJoin(right)
+    n_lab = len(label_cols)
 
     def block_sums(batches):
         for pdf in batches:
-            out_keys, out_lab, out_cluster, out_sum, out_cnt = [], [], [], [], []
+            out = {"household_key": [], "labeling": [], "own": [], "CLUSTER": [], "dsum": [], "cnt": []}
             for row in pdf.itertuples(index=False):
                 a = np.array([np.asarray(f, dtype=float) for f in row.a_feats])
                 b = np.array([np.asarray(f, dtype=float) for f in row.b_feats])
-                bl = np.asarray(row.b_labels, dtype=int)
-                dist = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-                for c in np.unique(bl):
-                    mask = bl == c
-                    sums = dist[:, mask].sum(axis=1)
-                    out_keys.extend(row.a_keys)
-                    out_lab.extend(row.a_labels)
-                    out_cluster.extend([int(c)] * len(row.a_keys))
-                    out_sum.extend(sums.tolist())
-                    out_cnt.extend([int(mask.sum())] * len(row.a_keys))
-            yield pd.DataFrame({"household_key": pd.Series(out_keys, dtype="int64"),
-                                "own": pd.Series(out_lab, dtype="int32"),
-                                "CLUSTER": pd.Series(out_cluster, dtype="int32"),
-                                "dsum": pd.Series(out_sum, dtype="float64"),
-                                "cnt": pd.Series(out_cnt, dtype="int64")})
-
-    partial = blocks.mapInPandas(block_sums, "household_key long, own int, CLUSTER int, dsum double, cnt long")
-    per_cluster = partial.groupBy("household_key", "own", "CLUSTER").agg(
+                a_labs = np.array([np.asarray(v, dtype=int) for v in row.a_labs])
+                b_labs = np.array([np.asarray(v, dtype=int) for v in row.b_labs])
+                sq = (a * a).sum(axis=1)[:, None] - 2.0 * a @ b.T + (b * b).sum(axis=1)[None, :]
+                dist = np.sqrt(np.maximum(sq, 0.0))
+                for lab in range(n_lab):
+                    bl = b_labs[:, lab]
+                    for c in np.unique(bl):
+                        mask = bl == c
+                        out["household_key"].extend(row.a_keys)
+                        out["labeling"].extend([lab] * len(row.a_keys))
+                        out["own"].extend(a_labs[:, lab].tolist())
+                        out["CLUSTER"].extend([int(c)] * len(row.a_keys))
+                        out["dsum"].extend(dist[:, mask].sum(axis=1).tolist())
+                        out["cnt"].extend([int(mask.sum())] * len(row.a_keys))
+            yield pd.DataFrame({"household_key": pd.Series(out["household_key"], dtype="int64"),
+                                "labeling": pd.Series(out["labeling"], dtype="int32"),
+                                "own": pd.Series(out["own"], dtype="int32"),
+                                "CLUSTER": pd.Series(out["CLUSTER"], dtype="int32"),
+                                "dsum": pd.Series(out["dsum"], dtype="float64"),
+                                "cnt": pd.Series(out["cnt"], dtype="int64")})
+
+    partial = blocks.mapInPandas(
+        block_sums, "household_key long, labeling int, own int, CLUSTER int, dsum double, cnt long")
+    per_cluster = partial.groupBy("household_key", "labeling", "own", "CLUSTER").agg(
         F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    per_point = per_cluster.groupBy("household_key").agg(
+    per_point = per_cluster.groupBy("household_key", "labeling").agg(
         F.max(F.when(F.col("CLUSTER") == F.col("own"), F.col("cnt"))).alias("own_n"),
         F.max(F.when(F.col("CLUSTER") == F.col("own"), F.col("dsum"))).alias("own_sum"),
         F.min(F.when(F.col("CLUSTER") != F.col("own"), F.col("dsum") / F.col("cnt"))).alias("b"),
@@ -146,8 +157,15 @@ def cluster_silhouette(scaled: DataFrame, labels: DataFrame, tile_size: int = _S
     a = F.col("own_sum") / (F.col("own_n") - 1)
     s = (F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0))
          .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    result = per_point.select(F.coalesce(s, F.lit(0.0)).alias("s")).agg(F.avg("s").alias("silhouette"))
-    return result
+    means = per_point.groupBy("labeling").agg(F.avg(F.coalesce(s, F.lit(0.0))).alias("silhouette"))
+    names = F.element_at(F.array(*[F.lit(c) for c in label_cols]), F.col("labeling") + 1)
+    return means.select(names.alias("labeling"), "silhouette")
+
+
+def cluster_silhouette(scaled: DataFrame, labels: DataFrame, tile_size: int = _SIL_TILE,
+                       sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
+    """Mean Euclidean silhouette of one labeling (``CLUSTER``); one row: ``silhouette``."""
+    return silhouettes(scaled, labels, ["CLUSTER"], tile_size, sample_fraction, seed).select("silhouette")
 
 
 def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int = 10, seed: int = 42,
@@ -155,25 +173,27 @@ def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int =
     """Silhouette and inertia for each k; ``chosen`` marks the first maximum silhouette.
 
     All k values and starts are fitted together (one scan per pass); the
-    lowest-cost start per k is scored by its silhouette.
+    lowest-cost start per k is labelled, and the silhouettes of all those
+    labelings come from one shared pass over the distance blocks.
     """
     spark = scaled.sparkSession
     k_values = k_values or list(range(2, 8))
     best = best_runs(fit_many(scaled, k_values, starts, seed=seed))
-    fits, rows = {}, []
+    fits = {}
     for k in k_values:
         run = best[k]
         centers = [list(map(float, c)) for c in run.centers]
-        fit = ClusterFit(assign_clusters(scaled, centers), centers, float(run.cost), k)
-        fits[k] = fit
-        sil = cluster_silhouette(scaled, fit.labels, sample_fraction=sample_fraction).first()
-        rows.append((k, float(sil["silhouette"]) if sil and sil["silhouette"] is not None else None, fit.cost))
+        fits[k] = ClusterFit(assign_clusters(scaled, centers), centers, float(run.cost), k)
+    all_labels = assign_many(scaled, {f"k{k}": fits[k].centroids for k in k_values})
+    sil = {r["labeling"]: r["silhouette"] for r in
+           silhouettes(scaled, all_labels, [f"k{k}" for k in k_values], sample_fraction=sample_fraction).collect()}
+    rows = [(k, sil.get(f"k{k}"), fits[k].cost) for k in k_values]
     top = None
-    for k, sil, _ in rows:
-        if sil is not None and (top is None or sil > top[1]):
-            top = (k, sil)
+    for k, value, _ in rows:
+        if value is not None and (top is None or value > top[1]):
+            top = (k, value)
     table = spark.createDataFrame(
-        [(k, sil, inertia, top is not None and k == top[0]) for k, sil, inertia in rows],
+        [(k, value, inertia, top is not None and k == top[0]) for k, value, inertia in rows],
         "k int, silhouette double, inertia double, chosen boolean")
     return table, fits
 

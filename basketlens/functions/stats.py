@@ -2,13 +2,20 @@
 
 ``exact_quantiles`` returns the same values as NumPy's linear interpolation
 (``median`` for p = 0.5) but never places every value of a group in one task.
-An approximate sketch (relative rank error 1/accuracy) brackets each wanted
-rank with a margin of three times that error, so for a group of at least
-``accuracy`` values the bracket always holds the two order statistics the
-interpolation needs; smaller groups use their whole range as the bracket.
-One pass then counts, per group and wanted rank, the values below the
-bracket and each distinct value inside it, and a running count over those
-few rows picks the exact order statistics.
+
+1. An approximate sketch per group (relative rank error 1/accuracy) brackets
+   each wanted rank with a margin of three times that error, so for a group
+   of at least ``accuracy`` values the bracket surely holds the two order
+   statistics the interpolation needs; smaller groups use their whole range.
+2. A counting pass finds, per group and wanted rank, how many values lie
+   below the bracket and roughly how many distinct values lie inside.
+3. While some bracket still holds more than ``max_bracket`` distinct values
+   (only very large groups), a sketch of the values inside it at a fine grid
+   of probabilities narrows it by a factor of a few hundred, and the counts
+   are taken again.  The loop runs on a handful of scalars per group.
+4. The distinct values inside each bracket, with their counts, are ranked by
+   a running sum that starts at the count below; the rows at the two wanted
+   ranks give the exact interpolated quantile.
 """
 
 from __future__ import annotations
@@ -18,18 +25,55 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Probability grid of the narrowing sketch.
+_GRID = 1000
+# Most narrowing rounds; each divides a bracket by a few hundred.
+_MAX_ROUNDS = 8
+
+
+def _count_brackets(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and wanted rank: values below ``lo``, values and distinct values in [lo, hi]."""
+    joined = base.join(brackets, on=keys, how="inner")
+    inside = (F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))
+    return joined.groupBy(*keys, "j", "h", "lo", "hi").agg(
+        F.count(F.when(F.col("_x") < F.col("lo"), 1)).alias("below"),
+        F.count(F.when(inside, 1)).alias("inside"),
+        F.approx_count_distinct(F.when(inside, F.col("_x"))).alias("distinct_inside"),
+    )
+
+
+def _narrow(base: DataFrame, wide: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
+    """Tighter brackets for the given ones from a fine sketch of the values inside them."""
+    grid = [i / _GRID for i in range(_GRID + 1)]
+    inside = base.join(wide.select(*keys, "j", "lo", "hi"), on=keys, how="inner") \
+        .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+    sketch = inside.groupBy(*keys, "j").agg(F.percentile_approx("_x", grid, accuracy).alias("_q"))
+    margin = 2.0 / accuracy
+    t_lo = (F.floor("h") - F.col("below")) / F.col("inside")
+    t_hi = (F.ceil("h") - F.col("below") + 1) / F.col("inside")
+    i_lo = F.floor((t_lo - margin) * _GRID).cast("int")
+    i_hi = F.ceil((t_hi + margin) * _GRID).cast("int")
+    tighter = wide.join(sketch, on=keys + ["j"], how="inner").select(
+        *keys, "j", "h",
+        F.when(i_lo <= 0, F.col("lo")).otherwise(F.element_at("_q", i_lo + 1)).alias("lo"),
+        F.when(i_hi >= _GRID, F.col("hi")).otherwise(F.element_at("_q", i_hi + 1)).alias("hi"))
+    return _count_brackets(base, tighter, keys)
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs: list[float],
-                    names: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
+                    names: list[str] | None = None, accuracy: int = 10000,
+                    max_bracket: int = 1_000_000) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group that has at least one non-null value, with one
     column per probability (named by ``names``).  Nulls are skipped.  With no
     ``keys`` the whole input is one group.
     """
+    from basketlens.session import cut_lineage
+
     if not keys:
         whole = df.select(F.lit(0).alias("_whole"), (F.col(value) if isinstance(value, str) else value).alias("_v"))
-        out = exact_quantiles(whole, ["_whole"], "_v", probs, names, accuracy)
+        out = exact_quantiles(whole, ["_whole"], "_v", probs, names, accuracy, max_bracket)
         return out.drop("_whole")
     names = names or [f"q{int(round(p * 1000))}" for p in probs]
     val = F.col(value) if isinstance(value, str) else value
@@ -45,33 +89,40 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
     small = F.col("_n") < F.lit(accuracy)
     targets = F.array(*[
         F.struct(F.lit(j).alias("j"),
+                 ((F.col("_n") - 1) * F.lit(float(p))).alias("h"),
                  F.when(small, F.lit(float("-inf"))).otherwise(F.element_at("_b", 2 * j + 1)).alias("lo"),
-                 F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_b", 2 * j + 2)).alias("hi"),
-                 ((F.col("_n") - 1) * F.lit(float(p))).alias("h"))
+                 F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_b", 2 * j + 2)).alias("hi"))
         for j, p in enumerate(probs)
     ])
-    brackets = sketch.select(*keys, F.inline(targets))
-    joined = base.join(brackets, on=keys, how="inner").where(F.col("_x") <= F.col("hi"))
-    # Values below the bracket collapse into one row per group and rank (null value).
-    inside = F.when(F.col("_x") >= F.col("lo"), F.col("_x"))
-    gkeys = keys + ["j", "h"]
-    counts = joined.groupBy(*gkeys, inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*gkeys).orderBy(F.col("_v").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
+    state = _count_brackets(base, sketch.select(*keys, F.inline(targets)), keys)
+    for _ in range(_MAX_ROUNDS):
+        state = cut_lineage(state)
+        worst = state.agg(F.max("distinct_inside")).first()[0]
+        if worst is None or worst <= max_bracket:
+            break
+        wide = state.where(F.col("distinct_inside") > max_bracket)
+        state = state.where(F.col("distinct_inside") <= max_bracket).unionByName(
+            _narrow(base, wide, keys, accuracy))
+    brackets = state.select(*keys, "j", "h", "lo", "hi", "below")
+    joined = base.join(brackets, on=keys, how="inner") \
+        .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+    gkeys = keys + ["j", "h", "below"]
+    counts = joined.groupBy(*gkeys, F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*gkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.withColumn("_cum", F.col("below") + F.sum("_c").over(running))
               .withColumn("_first", F.col("_cum") - F.col("_c"))
               .withColumn("_last", F.col("_cum") - 1))
+
     def at_rank(k: Column) -> Column:
-        return F.col("_v").isNotNull() & (F.col("_first") <= k) & (k <= F.col("_last"))
+        return (F.col("_first") <= k) & (k <= F.col("_last"))
 
     picked = ranked.groupBy(*gkeys).agg(
         F.max(F.when(at_rank(F.floor("h")), F.col("_v"))).alias("_vlo"),
         F.max(F.when(at_rank(F.ceil("h")), F.col("_v"))).alias("_vhi"),
     )
     solved = picked.withColumn("_q", F.col("_vlo") + (F.col("h") - F.floor("h")) * (F.col("_vhi") - F.col("_vlo")))
-    wide = solved.groupBy(*keys).agg(*[F.max(F.when(F.col("j") == j, F.col("_q"))).alias(n)
+    return solved.groupBy(*keys).agg(*[F.max(F.when(F.col("j") == j, F.col("_q"))).alias(n)
                                        for j, n in enumerate(names)])
-    return wide
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column, name: str) -> DataFrame:

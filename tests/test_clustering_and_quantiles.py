@@ -77,3 +77,16 @@ def test_exact_quantiles_without_keys(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     row = exact_quantiles(df, [], "x", [0.5], ["m"]).first()
     assert row["m"] == pytest.approx(float(np.median(vals)), rel=1e-12)
+
+
+def test_exact_quantiles_narrow_large_brackets(spark):
+    rng = np.random.default_rng(12)
+    vals = np.concatenate([rng.normal(size=30000), np.full(5000, 0.25)])
+    rows = [("hot", float(v)) for v in vals] + [("cold", float(v)) for v in rng.normal(size=50)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.1, 0.5, 0.9]
+    got = {r["g"]: (r["a"], r["b"], r["c"])
+           for r in exact_quantiles(df, ["g"], "x", probs, ["a", "b", "c"], accuracy=100, max_bracket=40).collect()}
+    for g in ("hot", "cold"):
+        want = np.quantile(np.array([v for gg, v in rows if gg == g]), probs)
+        assert got[g] == pytest.approx(tuple(want), rel=1e-12, abs=1e-12), g

@@ -101,8 +101,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
     Tasks that run pandas code refer to functions of this package, so the
-    workers need it too.  The package is zipped and handed to ``addPyFile``,
-    which copies it to every executor.
+    workers need it too.  The package is zipped and placed in the shared
+    checkpoint folder (copied there through the cluster file system when that
+    folder is not local), then handed to ``addPyFile``, which lets every
+    executor fetch it.
     """
     app_id = spark.sparkContext.applicationId
     if app_id in _SHIPPED:
@@ -110,12 +112,25 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    base = spark.sparkContext.getCheckpointDir() or ""
-    local_base = base[len("file:"):] if base.startswith("file:") else None
-    target_dir = os.path.join(local_base, f"pyfiles-{uuid.uuid4().hex[:12]}") if local_base else tempfile.mkdtemp(
-        prefix="basketlens-pyfiles-")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target_dir, "basketlens"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="basketlens")
-    spark.sparkContext.addPyFile(archive)
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    name = f"pyfiles-{uuid.uuid4().hex[:12]}"
+    if base.startswith("file:") or "://" not in base:
+        local_base = base[len("file:"):] if base.startswith("file:") else base
+        target_dir = os.path.join(local_base, name)
+        os.makedirs(target_dir, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(target_dir, "basketlens"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="basketlens")
+        spark.sparkContext.addPyFile(archive)
+    else:
+        staging = tempfile.mkdtemp(prefix="basketlens-zip-")
+        try:
+            archive = shutil.make_archive(os.path.join(staging, "basketlens"), "zip",
+                                          root_dir=os.path.dirname(package_dir), base_dir="basketlens")
+            jvm = spark.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/basketlens.zip")
+            fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(archive), target)
+            spark.sparkContext.addPyFile(target.toString())
+        finally:
+            shutil.rmtree(staging, ignore_errors=True)
     _SHIPPED.add(app_id)

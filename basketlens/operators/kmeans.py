@@ -89,9 +89,12 @@ def _seed_round(points: DataFrame, runs: list[Run], step: int, seed: int, dims:
                 out.append((run_id, float(score[i]), x[i].tolist()))
             yield pd.DataFrame(out, columns=["run", "score", "point"])
 
-    got = (points.mapInPandas(pick, "run int, score double, point array<double>")
-           .groupBy("run").agg(F.max_by("point", "score").alias("point")).collect())
-    by_run = {row["run"]: np.asarray(row["point"], dtype=float) for row in got}
+    # One candidate per task and run; the best score per run wins.
+    got = points.mapInPandas(pick, "run int, score double, point array<double>").toPandas()
+    by_run = {}
+    if len(got):
+        best = got.loc[got.groupby("run")["score"].idxmax()]
+        by_run = {int(r.run): np.asarray(r.point, dtype=float) for r in best.itertuples(index=False)}
     for r in need:
         if r.run_id in by_run:
             r.centers.append(by_run[r.run_id])
@@ -121,15 +124,18 @@ def _lloyd_pass(points: DataFrame, runs: list[Run], dims: int) -> dict[int, dict
             yield pd.DataFrame(rows, columns=cols)
 
     schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dims))
-    agg = (points.mapInPandas(partial, schema).groupBy("run", "cluster")
-           .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-                *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)]).collect())
+    # Each task returns one row per run and cluster; adding those few rows up
+    # needs no shuffle (one-level tree aggregation, as in MLlib's k-means).
+    parts = points.mapInPandas(partial, schema).toPandas()
+    totals = parts.groupby(["run", "cluster"], as_index=False).sum()
     result: dict[int, dict] = {}
-    for row in agg:
-        entry = result.setdefault(row["run"], {"cost": 0.0, "n": {}, "sum": {}})
-        entry["cost"] += row["cost"]
-        entry["n"][row["cluster"]] = row["n"]
-        entry["sum"][row["cluster"]] = np.array([row[f"s{i}"] for i in range(dims)])
+    sums_cols = [f"s{i}" for i in range(dims)]
+    for row in totals.itertuples(index=False):
+        rec = row._asdict()
+        entry = result.setdefault(int(rec["run"]), {"cost": 0.0, "n": {}, "sum": {}})
+        entry["cost"] += float(rec["cost"])
+        entry["n"][int(rec["cluster"])] = int(rec["n"])
+        entry["sum"][int(rec["cluster"])] = np.array([rec[c] for c in sums_cols], dtype=float)
     return result
 
 
@@ -202,16 +208,16 @@ def assign_clusters(points: DataFrame, centers: list[list[float]]) -> DataFrame:
 
 
 def _nearest(centers: list[list[float]]) -> Column:
-    """0-based index of the nearest center to ``features`` (ties to the lower index)."""
+    """0-based index of the nearest center to ``features`` (ties to the lower index).
+
+    Written as one SQL expression so that many centers cost one call to build.
+    """
     dists = []
     for c in centers:
-        terms = [(F.element_at("features", i + 1) - F.lit(float(v))) ** 2 for i, v in enumerate(c)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        dists.append(total)
-    arr = F.array(*dists)
-    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+        terms = [f"POW(element_at(features, {i + 1}) - CAST('{float(v)!r}' AS DOUBLE), 2)" for i, v in enumerate(c)]
+        dists.append(" + ".join(terms))
+    arr = f"array({', '.join(dists)})"
+    return F.expr(f"CAST(array_position({arr}, array_min({arr})) - 1 AS INT)")
 
 
 def assign_many(points: DataFrame, centers_by_name: dict[str, list[list[float]]]) -> DataFrame:

@@ -95,14 +95,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
         for j, p in enumerate(probs)
     ])
     state = _count_brackets(base, sketch.select(*keys, F.inline(targets)), keys)
+    # The bracket table holds a few rows per group; it is kept in memory while
+    # it is tested and cut from its lineage only when a narrowing round runs.
+    state = state.persist()
     for _ in range(_MAX_ROUNDS):
-        state = cut_lineage(state)
         worst = state.agg(F.max("distinct_inside")).first()[0]
         if worst is None or worst <= max_bracket:
             break
         wide = state.where(F.col("distinct_inside") > max_bracket)
-        state = state.where(F.col("distinct_inside") <= max_bracket).unionByName(
-            _narrow(base, wide, keys, accuracy))
+        state = cut_lineage(state.where(F.col("distinct_inside") <= max_bracket).unionByName(
+            _narrow(base, wide, keys, accuracy)))
     brackets = state.select(*keys, "j", "h", "lo", "hi", "below")
     joined = base.join(brackets, on=keys, how="inner") \
         .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))

@@ -136,8 +136,8 @@ def price_distribution(master: DataFrame, n: int = 10) -> DataFrame:
     """Box statistics of unit price for the ``n`` categories with the most revenue.
 
     Quartiles are exact with linear interpolation.  Whiskers are the most
-    extreme values inside 1.5 × IQR of the box, found by joining each line
-    back to its category's fences.
+    extreme values inside 1.5 × IQR of the box and outliers the values beyond
+    them, all found in one pass that joins each line to its category's fences.
     """
     top = top_revenue_categories(master, n).select("COMMODITY_DESC")
     lines = (master.join(F.broadcast(top), on="COMMODITY_DESC", how="left_semi")
@@ -149,17 +149,15 @@ def price_distribution(master: DataFrame, n: int = 10) -> DataFrame:
                            (F.col("q3") + 1.5 * F.col("_iqr")).alias("_uf"))
     joined = lines.join(F.broadcast(fences), on="COMMODITY_DESC", how="inner")
     inside = (F.col("x") >= F.col("_lf")) & (F.col("x") <= F.col("_uf"))
+    # A value lies outside the whiskers exactly when it lies outside the fences,
+    # since the whiskers are the most extreme values inside them.
     stats = joined.groupBy("COMMODITY_DESC").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(F.when(inside, F.col("x"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("x"))).alias("upper_whisker"),
+        F.count(F.when(~inside, 1)).alias("outliers"),
     )
-    out = stats.join(fences, on="COMMODITY_DESC", how="inner")
-    outside = (F.col("x") < F.col("lower_whisker")) | (F.col("x") > F.col("upper_whisker"))
-    outliers = (joined.join(stats.select("COMMODITY_DESC", "lower_whisker", "upper_whisker"),
-                            on="COMMODITY_DESC", how="inner")
-                .groupBy("COMMODITY_DESC").agg(F.count(F.when(outside, 1)).alias("outliers")))
-    return out.join(outliers, on="COMMODITY_DESC", how="inner").select(
+    return stats.join(fences, on="COMMODITY_DESC", how="inner").select(
         "COMMODITY_DESC", "lines", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("outliers").cast("bigint"))
 

@@ -267,3 +267,22 @@ def allocation_kpis(plan: DataFrame, min_pct: float = 0.1) -> DataFrame:
         F.sum("profit_change").alias("profit_lift"),
         best.alias("top_discount_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the allocation inputs.  It reads the views
+# ``elasticity_results`` and ``weekly_demand``.
+ALLOCATION_INPUTS_SQL = """
+WITH el AS (SELECT * FROM elasticity_results
+            WHERE COMMODITY_DESC NOT IN ('COUPON/MISC ITEMS', 'MISC ITEMS', 'MISCELLANEOUS', 'COUPON',
+                                         'NO COMMODITY DESCRIPTION')
+              AND elasticity < -0.1),
+med AS (SELECT COMMODITY_DESC, SEGMENT_NAME, median(total_quantity) AS base_qty,
+          median(total_revenue) AS base_revenue, median(avg_unit_price) AS base_price
+        FROM weekly_demand
+        WHERE COMMODITY_DESC NOT IN ('COUPON/MISC ITEMS', 'MISC ITEMS', 'MISCELLANEOUS', 'COUPON',
+                                     'NO COMMODITY DESCRIPTION')
+        GROUP BY COMMODITY_DESC, SEGMENT_NAME)
+SELECT el.COMMODITY_DESC, el.SEGMENT_NAME, el.elasticity, med.base_qty, med.base_revenue, med.base_price
+FROM el JOIN med ON el.COMMODITY_DESC = med.COMMODITY_DESC AND el.SEGMENT_NAME = med.SEGMENT_NAME
+WHERE med.base_qty IS NOT NULL AND med.base_price IS NOT NULL AND med.base_qty > 0
+"""

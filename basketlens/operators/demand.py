@@ -119,3 +119,52 @@ SELECT * FROM (
         GROUP BY COMMODITY_DESC))
 WHERE rank <= 10
 """
+
+
+# Reference SQL (DuckDB) for the demand panel.  Besides the raw feeds it reads
+# a view ``segments`` (household_key, SEGMENT_NAME, CLUSTER), the segment
+# assignment the panel is built for.
+WEEKLY_DEMAND_SQL = f"""
+WITH m AS ({MASTER_LINES_SQL}),
+s AS (SELECT DISTINCT household_key, SEGMENT_NAME, CLUSTER FROM segments),
+l AS (SELECT m.*, s.SEGMENT_NAME FROM m LEFT JOIN s ON m.household_key = s.household_key),
+w AS (
+  SELECT COMMODITY_DESC, SEGMENT_NAME, WEEK_NO, CAST(sum(QUANTITY) AS BIGINT) AS total_quantity,
+    sum(SALES_VALUE) AS total_revenue, sum(SHELF_PRICE) AS total_shelf_revenue,
+    avg(UNIT_PRICE) AS avg_unit_price, avg(SHELF_UNIT_PRICE) AS avg_shelf_unit_price,
+    avg(DISCOUNT_DEPTH) AS avg_discount_depth, avg(ON_PROMO) AS promo_share, avg(HAD_DISPLAY) AS display_share,
+    avg(HAD_MAILER) AS mailer_share, CAST(max(IS_FESTIVE) AS INT) AS is_festive,
+    count(DISTINCT BASKET_ID) AS n_transactions
+  FROM l WHERE COMMODITY_DESC IS NOT NULL AND SEGMENT_NAME IS NOT NULL
+  GROUP BY COMMODITY_DESC, SEGMENT_NAME, WEEK_NO)
+SELECT *, ln(1 + total_quantity) AS log_quantity, ln(1 + avg_unit_price) AS log_price,
+  ln(1 + avg_shelf_unit_price) AS log_shelf_price
+FROM w WHERE n_transactions >= 5
+"""
+
+DEMAND_BASELINES_SQL = f"""
+WITH w AS ({WEEKLY_DEMAND_SQL})
+SELECT COMMODITY_DESC, SEGMENT_NAME, median(total_quantity) AS base_weekly_quantity,
+  median(total_revenue) AS base_weekly_revenue, median(avg_unit_price) AS base_avg_price,
+  median(avg_shelf_unit_price) AS base_shelf_price, median(n_transactions) AS n_households
+FROM w GROUP BY COMMODITY_DESC, SEGMENT_NAME
+"""
+
+TOP_WEEKLY_CATEGORIES_SQL = f"""
+WITH w AS ({WEEKLY_DEMAND_SQL})
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_transactions DESC, COMMODITY_DESC) AS INT) AS rank,
+    COMMODITY_DESC, total_transactions
+  FROM (SELECT COMMODITY_DESC, CAST(sum(n_transactions) AS BIGINT) AS total_transactions FROM w
+        GROUP BY COMMODITY_DESC))
+WHERE rank <= 15
+"""
+
+REGRESSION_PANEL_SQL = f"""
+WITH w AS ({WEEKLY_DEMAND_SQL}),
+c AS (SELECT *, count(*) OVER (PARTITION BY COMMODITY_DESC, SEGMENT_NAME) AS n_rows FROM w)
+SELECT COMMODITY_DESC, SEGMENT_NAME, WEEK_NO, log_quantity, log_price, promo_share, display_share, mailer_share,
+  is_festive,
+  CAST(row_number() OVER (PARTITION BY COMMODITY_DESC, SEGMENT_NAME ORDER BY WEEK_NO) - 1 AS INT) AS time_trend
+FROM c WHERE n_rows >= 20
+"""

@@ -262,3 +262,53 @@ def promotion_recommendations(best: DataFrame, grid: DataFrame, lift_min: float
                           .when(F.col("_t") == 3, "MARGIN RISK").when(F.col("_t") == 4, "STRATEGY SHIFT")
                           .otherwise("DISCOUNT WASTE").alias("type"),
                           "category", "segment", "promo_key", "value", "finding", "action")
+
+
+# Reference SQL (DuckDB) for the scenario grid and the best offers.  It reads
+# the views ``elasticity_results`` and ``demand_baselines`` (the two inputs of
+# the grid) and rounds half to even as the scoring does.
+_OFFERS_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS pos, '{k}' AS promo_key, '{label}' AS promo_type, CAST({d} AS DOUBLE) AS d, "
+    f"CAST({m} AS DOUBLE) AS m"
+    for i, (k, label, d, m) in enumerate(OFFERS))
+
+SCENARIO_GRID_SQL = f"""
+WITH el AS (SELECT * FROM elasticity_results
+            WHERE COMMODITY_DESC NOT IN ('COUPON/MISC ITEMS', 'MISC ITEMS', 'MISCELLANEOUS', 'COUPON',
+                                         'NO COMMODITY DESCRIPTION')
+              AND elasticity < -0.1),
+cats AS (SELECT COMMODITY_DESC FROM demand_baselines
+         WHERE COMMODITY_DESC IN (SELECT COMMODITY_DESC FROM el)
+         GROUP BY COMMODITY_DESC ORDER BY sum(base_weekly_quantity) DESC, COMMODITY_DESC LIMIT 10),
+p AS (SELECT el.COMMODITY_DESC AS category, el.SEGMENT_NAME AS segment, el.elasticity AS e,
+        b.base_weekly_quantity AS q, b.base_avg_price AS p, b.base_weekly_revenue AS r
+      FROM el JOIN demand_baselines b ON el.COMMODITY_DESC = b.COMMODITY_DESC AND el.SEGMENT_NAME = b.SEGMENT_NAME
+      WHERE el.COMMODITY_DESC IN (SELECT COMMODITY_DESC FROM cats)
+        AND q IS NOT NULL AND p IS NOT NULL AND r IS NOT NULL),
+o AS ({_OFFERS_SQL}),
+x AS (SELECT p.*, o.*, q * (1 - e * d) AS q2 FROM p, o),
+v AS (SELECT *, r * 4 AS base_rev, q2 * p * (1 - d) * 4 AS promo_rev, p * 0.35 * q * 4 AS base_margin,
+        p * (0.35 - d) * q2 * 4 AS promo_margin, d * p * q2 * 4 * m AS cost FROM x)
+SELECT category, segment, promo_type, promo_key, d AS discount_depth, 4 AS duration_weeks, e AS elasticity,
+  round_even(q, 0) AS base_weekly_qty, round_even(q2, 0) AS promo_weekly_qty,
+  round_even(-100 * e * d, 1) AS volume_lift_pct, round_even((q2 - q) * 4, 0) AS incremental_units,
+  round_even(base_rev, 2) AS baseline_revenue, round_even(promo_rev, 2) AS promo_revenue,
+  round_even(promo_rev - base_rev, 2) AS incremental_revenue, round_even(base_margin, 2) AS baseline_margin,
+  round_even(promo_margin, 2) AS promo_margin, round_even(promo_margin - base_margin, 2) AS margin_impact,
+  round_even(CASE WHEN base_margin > 0 THEN 100 * (promo_margin - base_margin) / base_margin ELSE 0 END, 1)
+    AS margin_impact_pct,
+  round_even(cost, 2) AS total_promo_cost,
+  round_even(CASE WHEN cost > 0 THEN (promo_rev - base_rev) / cost ELSE 0 END, 2) AS promo_roi,
+  round_even(0.2 * (promo_rev - base_rev), 2) AS cannibalization_loss,
+  round_even(0.8 * (promo_rev - base_rev), 2) AS net_incremental_revenue
+FROM v
+"""
+
+BEST_PROMOTIONS_SQL = f"""
+WITH g AS ({SCENARIO_GRID_SQL}),
+o AS ({_OFFERS_SQL}),
+k AS (SELECT g.*, o.pos FROM g JOIN o ON g.promo_key = o.promo_key
+      WHERE g.promo_roi > 0 OR NOT EXISTS (SELECT 1 FROM g WHERE promo_roi > 0)),
+r AS (SELECT *, row_number() OVER (PARTITION BY category, segment ORDER BY promo_roi DESC, pos) AS rn FROM k)
+SELECT * EXCLUDE (pos, rn) FROM r WHERE rn = 1
+"""

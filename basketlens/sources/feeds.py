@@ -67,13 +67,13 @@ def feed_path(root: str, name: str) -> str:
 
 
 def bind_schema(df: DataFrame, name: str) -> DataFrame:
-    """Cast the declared columns by name; keep extra columns after them."""
+    """Cast the declared columns by name (unreadable values become null); keep extra columns after them."""
     present = {c.lower(): c for c in df.columns}
     declared = FEED_SCHEMAS[name]
     missing = [col for col, _ in declared if col.lower() not in present]
     if missing:
         raise ValueError(f"feed {name} lacks declared columns {missing}")
-    bound = [F.col(f"`{present[col.lower()]}`").cast(typ).alias(col) for col, typ in declared]
+    bound = [F.col(f"`{present[col.lower()]}`").try_cast(typ).alias(col) for col, typ in declared]
     declared_lower = {col.lower() for col, _ in declared}
     extra = [F.col(f"`{c}`") for c in df.columns if c.lower() not in declared_lower]
     return df.select(*bound, *extra)

@@ -14,8 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import (budget, demand, drivers, elasticity, households, prepare, promotions, reports,
-                                  segments)
+from basketlens.operators import budget, demand, drivers, elasticity, prepare, promotions, reports, segments
 from basketlens.plans.stages import pipeline_for
 from basketlens.session import ensure_checkpoint_dir, results_dir
 from basketlens.sources import feeds as feed_io

@@ -20,14 +20,19 @@ from conftest import assert_same_rows, duck, rows_of_spark
 FEATURES = ["log_price", "promo_share", "display_share", "mailer_share", "is_festive", "time_trend"]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def setting(spark, sf01):
-    con = duck(sf01)
-    seg = jobs.segment_households(spark, sf01).select("household_key", "CLUSTER", "SEGMENT_NAME").toPandas()
+def setting(spark, folder):
+    con = duck(folder)
+    seg = jobs.segment_households(spark, folder).select("household_key", "CLUSTER", "SEGMENT_NAME").toPandas()
     con.register("segments", seg)
-    con.register("elasticity_results", jobs.estimate_elasticities(spark, sf01).toPandas())
-    con.register("demand_baselines", jobs.demand_baselines(spark, sf01).toPandas())
-    con.register("weekly_demand", jobs.weekly_demand(spark, sf01).toPandas())
+    con.register("elasticity_results", jobs.estimate_elasticities(spark, folder).toPandas())
+    con.register("demand_baselines", jobs.demand_baselines(spark, folder).toPandas())
+    con.register("weekly_demand", jobs.weekly_demand(spark, folder).toPandas())
     return con
 
 
@@ -47,8 +52,8 @@ def _compare(df, con, sql, places=6):
     ("best_promotions", jobs.best_promotions, promotions.BEST_PROMOTIONS_SQL),
     ("allocation_inputs", jobs.allocation_inputs, budget.ALLOCATION_INPUTS_SQL),
 ], ids=lambda v: v if isinstance(v, str) else "")
-def test_stage_matches_sql(spark, sf01, setting, name, job, sql):
-    _compare(job(spark, sf01), setting, sql)
+def test_stage_matches_sql(spark, folder, setting, name, job, sql):
+    _compare(job(spark, folder), setting, sql)
 
 
 def _numpy_fit(x, y):
@@ -77,9 +82,9 @@ def _numpy_fit(x, y):
     return coef, pvals, 1 - sse / sst, n
 
 
-def test_grouped_fits_match_numpy(spark, sf01, setting):
+def test_grouped_fits_match_numpy(spark, folder, setting):
     panel = setting.execute(demand.REGRESSION_PANEL_SQL).df()
-    fits = {(r["COMMODITY_DESC"], r["SEGMENT_NAME"]): r for r in jobs.grouped_ols(spark, sf01).collect()}
+    fits = {(r["COMMODITY_DESC"], r["SEGMENT_NAME"]): r for r in jobs.grouped_ols(spark, folder).collect()}
     groups = panel.groupby(["COMMODITY_DESC", "SEGMENT_NAME"])
     assert set(fits) == set(groups.groups)
     names = ["elasticity_raw", "promo_effect", "display_effect", "mailer_effect", "festive_effect",
@@ -96,10 +101,10 @@ def test_grouped_fits_match_numpy(spark, sf01, setting):
             assert row["elasticity_pvalue"] == pytest.approx(pvals[0], rel=1e-5, abs=1e-9), key
 
 
-def test_pooled_category_fits_match_numpy(spark, sf01, setting):
+def test_pooled_category_fits_match_numpy(spark, folder, setting):
     weekly = setting.execute(demand.WEEKLY_DEMAND_SQL).df()
     top = setting.execute(demand.TOP_WEEKLY_CATEGORIES_SQL.replace("rank <= 15", "rank <= 20")).df()
-    fits = {r["COMMODITY_DESC"]: r for r in jobs.category_elasticity(spark, sf01).collect()}
+    fits = {r["COMMODITY_DESC"]: r for r in jobs.category_elasticity(spark, folder).collect()}
     kept = weekly[weekly["COMMODITY_DESC"].isin(top["COMMODITY_DESC"])]
     expected = {}
     for cat, g in kept.groupby("COMMODITY_DESC"):

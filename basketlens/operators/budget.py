@@ -269,7 +269,7 @@ def allocation_kpis(plan: DataFrame, min_pct: float = 0.1) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the allocation inputs.  It reads the views
+# Equivalent DuckDB SQL for the allocation inputs.  It reads the views
 # ``elasticity_results`` and ``weekly_demand``.
 ALLOCATION_INPUTS_SQL = """
 WITH el AS (SELECT * FROM elasticity_results

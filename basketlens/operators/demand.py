@@ -121,7 +121,7 @@ WHERE rank <= 10
 """
 
 
-# Reference SQL (DuckDB) for the demand panel.  Besides the raw feeds it reads
+# Equivalent DuckDB SQL for the demand panel.  Besides the raw feeds it reads
 # a view ``segments`` (household_key, SEGMENT_NAME, CLUSTER), the segment
 # assignment the panel is built for.
 WEEKLY_DEMAND_SQL = f"""

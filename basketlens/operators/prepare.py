@@ -162,7 +162,7 @@ def prepare_master_lines(transactions: DataFrame, products: DataFrame, demograph
     return time_features(line_pricing(exposed)).select(*MASTER_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the raw feeds for the preparation steps.  Stored
+# Equivalent DuckDB SQL over the raw feeds for the preparation steps.  Stored
 # order is the scan order, which ``row_number() OVER ()`` follows for a
 # single Parquet file.
 CLEAN_TRANSACTIONS_SQL = """

@@ -264,7 +264,7 @@ def promotion_recommendations(best: DataFrame, grid: DataFrame, lift_min: float
                           "category", "segment", "promo_key", "value", "finding", "action")
 
 
-# Reference SQL (DuckDB) for the scenario grid and the best offers.  It reads
+# Equivalent DuckDB SQL for the scenario grid and the best offers.  It reads
 # the views ``elasticity_results`` and ``demand_baselines`` (the two inputs of
 # the grid) and rounds half to even as the scoring does.
 _OFFERS_SQL = " UNION ALL ".join(

@@ -200,7 +200,7 @@ def overview_kpis(segmented: DataFrame, elasticities: DataFrame, scenarios: Data
     )
 
 
-# Reference SQL (DuckDB) over the raw feeds, used to check the reports.
+# Equivalent DuckDB SQL over the raw feeds, used to check the reports.
 def _over_master(body: str, ctes: str = "") -> str:
     """``body`` with the master lines as ``m``, household measures as ``r`` and further CTEs."""
     more = f",\n{ctes.strip()}" if ctes else ""

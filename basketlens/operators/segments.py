@@ -404,5 +404,5 @@ SELECT household_key, [{z}] AS features FROM f, s
 """
 
 
-# Reference SQL (DuckDB) for the standardized features.
+# Equivalent DuckDB SQL for the standardized features.
 SCALED_FEATURES_SQL = _scaled_features_sql()

@@ -149,5 +149,5 @@ def _ingest_audit_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB) for the ingest audit over the eight raw feeds.
+# Equivalent DuckDB SQL for the ingest audit over the eight raw feeds.
 INGEST_AUDIT_SQL = _ingest_audit_sql()

@@ -1,7 +1,7 @@
 """Jobs that SQL can state, checked against DuckDB over the same raw feeds.
 
 Each job runs on Spark over the sample folder and over the folder of odd rows
-(nulls, repeated rows, repeated keys); DuckDB runs the reference SQL kept
+(nulls, repeated rows, repeated keys); DuckDB runs the equivalent SQL kept
 beside the job's code on the same Parquet files.
 """
 

@@ -31,9 +31,22 @@ _GRID = 1000
 _MAX_ROUNDS = 8
 
 
+def _attach(base: DataFrame, table: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Each value row with the bracket rows of its group (one per wanted quantile).
+
+    Grouped input joins on the keys.  For the whole input as one group the few
+    bracket rows enter as one scalar-subquery array, so no join is needed.
+    """
+    if keys:
+        return base.join(table.select(*keys, *fields), on=keys, how="inner")
+    rows = table.agg(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
+    spread = base.select("*", F.explode(F.sequence(F.lit(1), F.size(rows))).alias("_i"))
+    return spread.select(*base.columns, *[F.element_at(rows, F.col("_i"))[f].alias(f) for f in fields])
+
+
 def _count_brackets(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Per group and wanted rank: values below ``lo``, values and distinct values in [lo, hi]."""
-    joined = base.join(brackets, on=keys, how="inner")
+    joined = _attach(base, brackets, keys, ["j", "h", "lo", "hi"])
     inside = (F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))
     return joined.groupBy(*keys, "j", "h", "lo", "hi").agg(
         F.count(F.when(F.col("_x") < F.col("lo"), 1)).alias("below"),
@@ -45,7 +58,7 @@ def _count_brackets(base: DataFrame, brackets: DataFrame, keys: list[str]) -> Da
 def _narrow(base: DataFrame, wide: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
     """Tighter brackets for the given ones from a fine sketch of the values inside them."""
     grid = [i / _GRID for i in range(_GRID + 1)]
-    inside = base.join(wide.select(*keys, "j", "lo", "hi"), on=keys, how="inner") \
+    inside = _attach(base, wide, keys, ["j", "lo", "hi"]) \
         .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
     sketch = inside.groupBy(*keys, "j").agg(F.percentile_approx("_x", grid, accuracy).alias("_q"))
     margin = 2.0 / accuracy
@@ -71,10 +84,6 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
     """
     from basketlens.session import cut_lineage
 
-    if not keys:
-        whole = df.select(F.lit(0).alias("_whole"), (F.col(value) if isinstance(value, str) else value).alias("_v"))
-        out = exact_quantiles(whole, ["_whole"], "_v", probs, names, accuracy, max_bracket)
-        return out.drop("_whole")
     names = names or [f"q{int(round(p * 1000))}" for p in probs]
     val = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(k) for k in keys], val.cast("double").alias("_x")).where(F.col("_x").isNotNull())
@@ -105,8 +114,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
         wide = state.where(F.col("distinct_inside") > max_bracket)
         state = cut_lineage(state.where(F.col("distinct_inside") <= max_bracket).unionByName(
             _narrow(base, wide, keys, accuracy)))
-    brackets = state.select(*keys, "j", "h", "lo", "hi", "below")
-    joined = base.join(brackets, on=keys, how="inner") \
+    joined = _attach(base, state, keys, ["j", "h", "lo", "hi", "below"]) \
         .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
     gkeys = keys + ["j", "h", "below"]
     counts = joined.groupBy(*gkeys, F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))

@@ -223,3 +223,38 @@ def _nearest(centers: list[list[float]]) -> Column:
 def assign_many(points: DataFrame, centers_by_name: dict[str, list[list[float]]]) -> DataFrame:
     """One label column per named set of centers, all in one projection."""
     return points.select("household_key", *[_nearest(c).alias(name) for name, c in centers_by_name.items()])
+
+
+def settle(points: DataFrame, runs: list[Run], max_iter: int = 300) -> list[Run]:
+    """Continue Lloyd passes on ``runs`` until no centroid moves at all.
+
+    The convergence tolerance of ``fit_many`` stops a run once its centroids
+    barely move; the chosen runs are then carried to a fixed point, where
+    every centroid is exactly the mean of its members and every point sits
+    at its nearest centroid.  Costs are recomputed at the end.
+    """
+    if not runs:
+        return runs
+    dims = len(runs[0].centers[0])
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    active = list(runs)
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = _lloyd_pass(points, active, dims)
+        moving = []
+        for r in active:
+            s = stats.get(r.run_id)
+            if s is None:
+                continue
+            new_centers = [s["sum"][j] / s["n"][j] if s["n"].get(j, 0) > 0 else old
+                           for j, old in enumerate(r.centers)]
+            if any(not np.array_equal(a, b) for a, b in zip(new_centers, r.centers)):
+                moving.append(r)
+            r.centers = new_centers
+        active = moving
+    final = _lloyd_pass(points, runs, dims)
+    for r in runs:
+        r.cost = final.get(r.run_id, {"cost": math.inf})["cost"]
+    points.unpersist()
+    return runs

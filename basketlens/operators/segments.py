@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import round_half_even
 from basketlens.functions.stats import exact_quantiles
 from basketlens.operators.households import HOUSEHOLD_RFM_SQL
-from basketlens.operators.kmeans import assign_clusters, assign_many, best_runs, fit_many
+from basketlens.operators.kmeans import assign_clusters, assign_many, best_runs, fit_many, settle
 from basketlens.session import cut_lineage
 
 CLUSTER_FEATURES = ["recency", "frequency", "monetary", "avg_spend_per_visit", "avg_discount_depth",
@@ -65,7 +65,7 @@ def household_clusters(scaled: DataFrame, k: int = 4, starts: int = 10, seed: in
                        max_iter: int = 300, tol: float = 1e-4) -> ClusterFit:
     """K-means on the standardized features; the seeded k-means++ start with the lowest cost wins."""
     runs = fit_many(scaled, [k], starts, seed=seed, max_iter=max_iter, tol=tol)
-    best = best_runs(runs)[k]
+    best = settle(scaled, [best_runs(runs)[k]], max_iter)[0]
     centers = [list(map(float, c)) for c in best.centers]
     return ClusterFit(assign_clusters(scaled, centers), centers, float(best.cost), k)
 
@@ -179,6 +179,7 @@ def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int =
     spark = scaled.sparkSession
     k_values = k_values or list(range(2, 8))
     best = best_runs(fit_many(scaled, k_values, starts, seed=seed))
+    settle(scaled, [best[k] for k in k_values])
     fits = {}
     for k in k_values:
         run = best[k]

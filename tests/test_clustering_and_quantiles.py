@@ -90,3 +90,14 @@ def test_exact_quantiles_narrow_large_brackets(spark):
     for g in ("hot", "cold"):
         want = np.quantile(np.array([v for gg, v in rows if gg == g]), probs)
         assert got[g] == pytest.approx(tuple(want), rel=1e-12, abs=1e-12), g
+
+
+def test_clusters_sit_at_nearest_member_mean(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(c, 1.0, size=(40, 2)) for c in ([0, 0], [3, 0], [0, 3], [3, 3])])
+    fit = segments.household_clusters(_points(spark, x), k=4, starts=5)
+    labels = np.array([r["CLUSTER"] for r in fit.labels.orderBy("household_key").collect()])
+    means = np.array([x[labels == j].mean(axis=0) for j in sorted(set(labels))])
+    nearest = ((x[:, None, :] - means[None]) ** 2).sum(axis=2).argmin(axis=1)
+    remap = {j: i for i, j in enumerate(sorted(set(labels)))}
+    assert (nearest == np.array([remap[v] for v in labels])).all()

@@ -172,17 +172,23 @@ def sales_summary(master: DataFrame, rfm: DataFrame) -> DataFrame:
     """One row: revenue, mean basket total, promoted share and depth, median spend and visits, leaders."""
     basket_mean = (master.groupBy("BASKET_ID").agg(F.sum("SALES_VALUE").alias("_b"))
                    .agg(F.avg("_b")).scalar())
-    medians = exact_quantiles(rfm.select(F.col("monetary").cast("double").alias("m")), [], "m", [0.5], ["m"]) \
-        .select(F.col("m"), exact_quantiles(rfm.select(F.col("frequency").cast("double").alias("f")), [], "f",
-                                            [0.5], ["f"]).select("f").scalar().alias("f"))
+    stacked = rfm.select(F.explode(F.array(
+        F.struct(F.lit("monetary").alias("measure"), F.col("monetary").cast("double").alias("x")),
+        F.struct(F.lit("frequency").alias("measure"), F.col("frequency").cast("double").alias("x")),
+    )).alias("_m")).select("_m.measure", "_m.x")
+    medians = exact_quantiles(stacked, ["measure"], "x", [0.5], ["median"])
+
+    def median_of(measure: str) -> Column:
+        return medians.where(F.col("measure") == measure).select("median").scalar()
+
     return master.agg(
         F.sum("SALES_VALUE").alias("total_revenue"),
         (F.lit(100.0) * F.avg("ON_PROMO")).alias("promo_line_pct"),
         F.avg(F.when(F.col("ON_PROMO") == 1, F.col("DISCOUNT_DEPTH"))).alias("avg_promo_depth"),
     ).select(
         "total_revenue", basket_mean.alias("avg_basket_value"), "promo_line_pct", "avg_promo_depth",
-        medians.select(F.col("m").cast("double")).scalar().alias("median_spend"),
-        medians.select(F.col("f").cast("double")).scalar().alias("median_frequency"),
+        median_of("monetary").alias("median_spend"),
+        median_of("frequency").alias("median_frequency"),
         _top_name(master, "DEPARTMENT").alias("top_department"),
         _top_name(master, "COMMODITY_DESC").alias("top_category"),
     )

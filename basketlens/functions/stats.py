@@ -7,15 +7,15 @@
    each wanted rank with a margin of three times that error, so for a group
    of at least ``accuracy`` values the bracket surely holds the two order
    statistics the interpolation needs; smaller groups use their whole range.
-2. A counting pass finds, per group and wanted rank, how many values lie
-   below the bracket and roughly how many distinct values lie inside.
-3. While some bracket still holds more than ``max_bracket`` distinct values
-   (only very large groups), a sketch of the values inside it at a fine grid
-   of probabilities narrows it by a factor of a few hundred, and the counts
-   are taken again.  The loop runs on a handful of scalars per group.
-4. The distinct values inside each bracket, with their counts, are ranked by
-   a running sum that starts at the count below; the rows at the two wanted
-   ranks give the exact interpolated quantile.
+2. Only when some group is so large that its bracket could hold more than
+   ``max_bracket`` values, a counting pass finds how many distinct values lie
+   inside each bracket, and while some bracket still holds too many, a sketch
+   of the values inside it at a fine grid of probabilities narrows it by a
+   factor of a few hundred.  The loop decides on a handful of scalars.
+3. One pass counts, per group and wanted rank, the values below the bracket
+   (as one row) and each distinct value inside it; a running sum over those
+   rows ranks them, and the rows at the two wanted ranks give the exact
+   interpolated quantile.
 """
 
 from __future__ import annotations
@@ -91,10 +91,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
     bounds = []
     for p in probs:
         bounds += [max(0.0, p - delta), min(1.0, p + delta)]
+    # The sketch table holds one row per group; it is kept in memory while it is read.
     sketch = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_x", bounds, accuracy).alias("_b"),
-    )
+    ).persist()
     small = F.col("_n") < F.lit(accuracy)
     targets = F.array(*[
         F.struct(F.lit(j).alias("j"),
@@ -103,28 +104,34 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs:
                  F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_b", 2 * j + 2)).alias("hi"))
         for j, p in enumerate(probs)
     ])
-    state = _count_brackets(base, sketch.select(*keys, F.inline(targets)), keys)
-    # The bracket table holds a few rows per group; it is kept in memory while
-    # it is tested and cut from its lineage only when a narrowing round runs.
-    state = state.persist()
-    for _ in range(_MAX_ROUNDS):
-        worst = state.agg(F.max("distinct_inside")).first()[0]
-        if worst is None or worst <= max_bracket:
-            break
-        wide = state.where(F.col("distinct_inside") > max_bracket)
-        state = cut_lineage(state.where(F.col("distinct_inside") <= max_bracket).unionByName(
-            _narrow(base, wide, keys, accuracy)))
-    joined = _attach(base, state, keys, ["j", "h", "lo", "hi", "below"]) \
-        .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-    gkeys = keys + ["j", "h", "below"]
-    counts = joined.groupBy(*gkeys, F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*gkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_cum", F.col("below") + F.sum("_c").over(running))
+    brackets = sketch.select(*keys, F.inline(targets))
+    # A sketch bracket spans at most about 8n/accuracy ranks and a small group's
+    # bracket all n < accuracy values; only groups larger than that bound can
+    # hold more than max_bracket values and need narrowing.
+    largest = sketch.agg(F.max("_n")).first()[0] or 0
+    if largest > max(accuracy, max_bracket * accuracy // 8):
+        state = cut_lineage(_count_brackets(base, brackets, keys))
+        for _ in range(_MAX_ROUNDS):
+            worst = state.agg(F.max("distinct_inside")).first()[0]
+            if worst is None or worst <= max_bracket:
+                break
+            wide = state.where(F.col("distinct_inside") > max_bracket)
+            state = cut_lineage(state.where(F.col("distinct_inside") <= max_bracket).unionByName(
+                _narrow(base, wide, keys, accuracy)))
+        brackets = state.select(*keys, "j", "h", "lo", "hi")
+    # Values below a bracket collapse into one row per group and rank (null value).
+    joined = _attach(base, brackets, keys, ["j", "h", "lo", "hi"]).where(F.col("_x") <= F.col("hi"))
+    gkeys = keys + ["j", "h"]
+    inside = F.when(F.col("_x") >= F.col("lo"), F.col("_x"))
+    counts = joined.groupBy(*gkeys, inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*gkeys).orderBy(F.col("_v").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
               .withColumn("_first", F.col("_cum") - F.col("_c"))
               .withColumn("_last", F.col("_cum") - 1))
 
     def at_rank(k: Column) -> Column:
-        return (F.col("_first") <= k) & (k <= F.col("_last"))
+        return F.col("_v").isNotNull() & (F.col("_first") <= k) & (k <= F.col("_last"))
 
     picked = ranked.groupBy(*gkeys).agg(
         F.max(F.when(at_rank(F.floor("h")), F.col("_v"))).alias("_vlo"),

@@ -1,4 +1,8 @@
-"""Budget allocation against brute force, plus the laws a plan must keep."""
+"""Budget allocation against brute force, plus the laws a plan must keep.
+
+The category and segment inputs are made up for the tests (random elasticities,
+quantities and prices).
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-made cases for the operators: small tables built here, with odd rows."""
+"""Hand-made cases for the operators: small tables built here, with odd rows.
+
+Every row in this file (lines, products, households, exposure codes, elasticities)
+is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Feed readers: CSV with a header binds by name; the audit counts repeats; result tables load typed."""
+"""Feed readers: CSV with a header binds by name; the audit counts repeats; result tables load typed.
+
+The small coupon rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

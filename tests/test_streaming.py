@@ -40,6 +40,7 @@ def test_stream_restarts_without_loss_or_repeats(spark, sf001):
 
 def test_stream_treats_null_fields_as_equal(spark):
     schema = feed_struct("transaction_data")
+    # A made-up purchase line with null store and discounts, written twice in two files.
     row = (1, 2, 3, 4, 5, 1.5, None, None, 1200, 1, None, None)
     scratch = tempfile.mkdtemp(prefix="stream-null-")
     source = os.path.join(scratch, "in")

@@ -35,13 +35,16 @@ class Pipeline:
     """Stages over one data folder; every stage is computed at most once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_baskets: int = 5, k: int | None = None,
-                 starts: int = 10, seed: int = 42):
+                 starts: int = 10, seed: int = 42, silhouette_sample: float | None = None):
+        """``k`` None picks the cluster count by silhouette; ``silhouette_sample`` (a fraction)
+        estimates the silhouettes on a seeded sample of households instead of exactly."""
         self.spark = spark
         self.data_dir = data_dir
         self.min_baskets = min_baskets
         self.k = k
         self.starts = starts
         self.seed = seed
+        self.silhouette_sample = silhouette_sample
         self._done: dict[str, object] = {}
         self._lock = threading.RLock()
         ensure_checkpoint_dir(spark)
@@ -105,7 +108,8 @@ class Pipeline:
     def _segmentation(self):
         def build():
             seg, k_table = segments.segment_households(self.rfm_demo(), k=self.k, starts=self.starts,
-                                                       seed=self.seed, scaled=self.scaled())
+                                                       seed=self.seed, scaled=self.scaled(),
+                                                       sample_fraction=self.silhouette_sample)
             return (self._published("rfm_segmented", seg),
                     cut_lineage(k_table) if k_table is not None else None)
         return self._once("segmentation", build)

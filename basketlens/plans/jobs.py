@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler or a notebook calls.  Every job reads
 the raw feeds below ``data_dir`` and shares materialized stages with the other
-jobs over the same folder (see ``stages.pipeline_for``).  Jobs that publish
+jobs over the same folder (see ``stages.stages_for``).  Jobs that publish
 tables write them below the results folder (``spark.basketlens.results.dir``, or a
 folder inside the shared checkpoint folder), replacing earlier copies.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import budget, demand, drivers, elasticity, prepare, promotions, reports, segments
-from basketlens.plans.stages import pipeline_for
+from basketlens.plans.stages import stages_for
 from basketlens.session import ensure_checkpoint_dir, results_dir
 from basketlens.sources import feeds as feed_io
 from basketlens.sources import results as result_io
@@ -50,7 +50,7 @@ REPLAN_MIN, REPLAN_MAX, REPLAN_DEFAULT = 1000.0, 50000.0, 5000.0
 
 
 def _p(spark: SparkSession, data_dir: str):
-    return pipeline_for(spark, data_dir)
+    return stages_for(spark, data_dir)
 
 
 # Prepare ----------------------------------------------------------------------

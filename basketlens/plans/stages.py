@@ -1,6 +1,6 @@
 """The job's stages, wired from the raw feeds to every result table.
 
-``Pipeline`` follows the data flow of the application:
+``StagePlan`` follows the data flow of the application:
 
     raw feeds -> master lines -> household measures -> segments
                       `-> weekly demand per category and segment
@@ -8,11 +8,11 @@
                               -> allocation inputs -> budget plan
                               -> demand drivers
 
-Each stage is built once per pipeline and materialized: stages whose output
+Each stage is built once per plan and materialized: stages whose output
 is a published result table are written there once and read back; the other
 stages take a reliable checkpoint in the shared checkpoint folder.  Later
 stages start from stored data rather than from a growing plan, and a lost
-executor never forces a rerun from the raw feeds.  ``pipeline_for`` keeps one pipeline per Spark
+executor never forces a rerun from the raw feeds.  ``stages_for`` keeps one plan per Spark
 application and data folder, so separate report queries over the same data
 share the expensive stages (clustering, regression fits).
 """
@@ -31,7 +31,7 @@ from basketlens.sources import results as result_io
 from basketlens.sources.feeds import ROW_ORDER, read_feed
 
 
-class Pipeline:
+class StagePlan:
     """Stages over one data folder; every stage is computed at most once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_baskets: int = 5, k: int | None = None,
@@ -179,15 +179,15 @@ class Pipeline:
             "demand_drivers", drivers.top_category_drivers(self.weekly(), 8)))
 
 
-_PIPELINES: dict[tuple, Pipeline] = {}
+_PLANS: dict[tuple, StagePlan] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def pipeline_for(spark: SparkSession, data_dir: str, **options) -> Pipeline:
-    """The shared pipeline of this Spark application over ``data_dir`` (created on first use)."""
+def stages_for(spark: SparkSession, data_dir: str, **options) -> StagePlan:
+    """The shared stage plan of this Spark application over ``data_dir`` (created on first use)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
            tuple(sorted(options.items())))
     with _REGISTRY_LOCK:
-        if key not in _PIPELINES:
-            _PIPELINES[key] = Pipeline(spark, data_dir, **options)
-        return _PIPELINES[key]
+        if key not in _PLANS:
+            _PLANS[key] = StagePlan(spark, data_dir, **options)
+        return _PLANS[key]

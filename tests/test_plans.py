@@ -36,9 +36,9 @@ def test_cleaning_pushes_filters_to_the_scan(spark, sf01):
 
 def test_household_measures_read_only_needed_columns(spark, sf01):
     from basketlens.operators.households import household_rfm
-    from basketlens.plans.stages import pipeline_for
+    from basketlens.plans.stages import stages_for
 
-    plan = _plan(household_rfm(pipeline_for(spark, sf01).master()))
+    plan = _plan(household_rfm(stages_for(spark, sf01).master()))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     read = {field.split(":")[0] for field in schema.split(",")}
     assert read <= {"household_key", "BASKET_ID", "PRODUCT_ID", "QUANTITY", "SALES_VALUE", "WEEK_NO",
@@ -47,8 +47,8 @@ def test_household_measures_read_only_needed_columns(spark, sf01):
 
 def test_weekly_panel_reads_pruned_master(spark, sf01):
     from basketlens.operators import demand
-    from basketlens.plans.stages import pipeline_for
+    from basketlens.plans.stages import stages_for
 
-    p = pipeline_for(spark, sf01)
+    p = stages_for(spark, sf01)
     plan = _plan(demand.weekly_demand(p.segmented_lines()))
     assert "SUB_COMMODITY_DESC" not in re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)

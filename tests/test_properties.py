@@ -6,7 +6,7 @@ import pytest
 
 from basketlens.operators import demand, households, prepare, reports
 from basketlens.plans import jobs
-from basketlens.plans.stages import pipeline_for
+from basketlens.plans.stages import stages_for
 from conftest import assert_same_rows
 
 
@@ -27,7 +27,7 @@ def test_left_joins_keep_every_line(spark, data_root, folder):
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf01):
-    p = pipeline_for(spark, sf01)
+    p = stages_for(spark, sf01)
     master = p.master()
     shuffled = master.repartition(13, "BASKET_ID")
     single = master.coalesce(1)

@@ -450,19 +450,14 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole runs and result tables ---------------------------------------------------
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare, segment, fit, score, allocate and explain; one row per published table."""
-    root = results_dir(spark, data_dir)
-    outputs = [
-        ("prepare", prepare_master_lines(spark, data_dir)),
-        ("segment", segment_households(spark, data_dir)),
-        ("fit", estimate_elasticities(spark, data_dir)),
-        ("score", score_promotion_grid(spark, data_dir)),
-        ("score", best_promotions(spark, data_dir)),
-        ("allocate", allocate_budget(spark, data_dir)),
-        ("explain", top_category_drivers(spark, data_dir)),
-    ]
-    del outputs
-    return published_tables(spark, root)
+    """Prepare, segment, fit, score, allocate and explain; one row per published table.
+
+    Each job below publishes its tables as it runs; the result lists them.
+    """
+    for publishing_job in (prepare_master_lines, segment_households, estimate_elasticities, score_promotion_grid,
+                           best_promotions, allocate_budget, top_category_drivers):
+        publishing_job(spark, data_dir)
+    return published_tables(spark, results_dir(spark, data_dir))
 
 
 def published_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -297,3 +297,21 @@ def test_title_case_runs_of_letters(spark):
     df = spark.createDataFrame([("COUPON/MISC ITEMS",), ("BAG SNACKS",), ("frozen pizza-2go",)], "c string")
     out = [r[0] for r in df.select(title_case(F.col("c"))).collect()]
     assert out == ["Coupon/Misc Items", "Bag Snacks", "Frozen Pizza-2Go"]
+
+
+def test_top_opportunities_margin_filter_and_pivot(spark):
+    grid = _grid(spark, [("A", "S", -2.0, 100.0, 2.0, 200.0), ("B", "S", -6.0, 100.0, 2.0, 200.0),
+                         ("C", "T", -3.0, 50.0, 1.0, 40.0)])
+    best = promotions.best_promotions(grid)
+    plain = promotions.top_opportunities(best).collect()
+    assert [r["rank"] for r in plain] == list(range(1, len(plain) + 1))
+    rois = [r["promo_roi"] for r in plain]
+    assert rois == sorted(rois, reverse=True)
+    kept = promotions.top_opportunities(best, positive_margin=True).collect()
+    if any(r["margin_impact"] > 0 for r in best.collect()):
+        assert all(r["margin_impact"] > 0 for r in kept)
+    else:
+        assert len(kept) == len(plain)
+    pivot = promotions.promotion_pivot(grid, n=2).collect()
+    assert {r["category"] for r in pivot} == {"A", "B"}
+    assert all(r["mean_roi"] is not None for r in pivot)

@@ -92,9 +92,10 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], til
 
     The silhouette needs the mean distance from every household to every
     cluster, so its work is quadratic by definition.  Households are hashed
-    into tiles of at most ``tile_size``; each task takes two tiles, computes
-    their distance block once in NumPy and, for every labeling, emits only
-    per-household, per-cluster distance sums, never the pairs themselves.
+    into tiles of at most ``tile_size``; each pair of tiles is one distance
+    block computed once in NumPy, and a task adds up the blocks of each of its
+    tiles so that it emits one distance sum per household, labeling and
+    cluster, never the pairs themselves.
     ``sample_fraction`` estimates the mean on a seeded sample of households
     instead, for inputs too large for the exact statistic.
     """
@@ -112,38 +113,46 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], til
         F.collect_list("labs").alias("labs"),
         F.collect_list("features").alias("feats"),
     ))
-    left = tiles.select(F.col("keys").alias("a_keys"), F.col("labs").alias("a_labs"), F.col("feats").alias("a_feats"))
+    n_clusters = int(max((v or 0) for v in labels.agg(*[F.max(c) for c in label_cols]).first())) + 1
+    left = tiles.select(F.col("tile").alias("a_tile"), F.col("keys").alias("a_keys"), F.col("labs").alias("a_labs"),
+                        F.col("feats").alias("a_feats"))
     right = tiles.select(F.col("labs").alias("b_labs"), F.col("feats").alias("b_feats"))
-    # Every ordered pair of tiles is one task's block of the all-pairs distance matrix.
+    # Every ordered pair of tiles is one block of the all-pairs distance matrix.
     blocks = left.crossJoin(right)
     n_lab = len(label_cols)
 
     def block_sums(batches):
+        # Per household tile seen by this task: distance sums and member counts per
+        # labeling and cluster, added up over all the tile's blocks before emitting.
+        acc: dict[int, dict] = {}
         for pdf in batches:
-            out = {"household_key": [], "labeling": [], "own": [], "CLUSTER": [], "dsum": [], "cnt": []}
             for row in pdf.itertuples(index=False):
                 a = np.array([np.asarray(f, dtype=float) for f in row.a_feats])
                 b = np.array([np.asarray(f, dtype=float) for f in row.b_feats])
-                a_labs = np.array([np.asarray(v, dtype=int) for v in row.a_labs])
                 b_labs = np.array([np.asarray(v, dtype=int) for v in row.b_labs])
                 sq = (a * a).sum(axis=1)[:, None] - 2.0 * a @ b.T + (b * b).sum(axis=1)[None, :]
                 dist = np.sqrt(np.maximum(sq, 0.0))
+                entry = acc.get(row.a_tile)
+                if entry is None:
+                    entry = {"keys": np.asarray(row.a_keys, dtype=np.int64),
+                             "own": np.array([np.asarray(v, dtype=int) for v in row.a_labs]),
+                             "sum": np.zeros((n_lab, len(a), n_clusters)),
+                             "cnt": np.zeros((n_lab, n_clusters), dtype=np.int64)}
+                    acc[row.a_tile] = entry
                 for lab in range(n_lab):
-                    bl = b_labs[:, lab]
-                    for c in np.unique(bl):
-                        mask = bl == c
-                        out["household_key"].extend(row.a_keys)
-                        out["labeling"].extend([lab] * len(row.a_keys))
-                        out["own"].extend(a_labs[:, lab].tolist())
-                        out["CLUSTER"].extend([int(c)] * len(row.a_keys))
-                        out["dsum"].extend(dist[:, mask].sum(axis=1).tolist())
-                        out["cnt"].extend([int(mask.sum())] * len(row.a_keys))
-            yield pd.DataFrame({"household_key": pd.Series(out["household_key"], dtype="int64"),
-                                "labeling": pd.Series(out["labeling"], dtype="int32"),
-                                "own": pd.Series(out["own"], dtype="int32"),
-                                "CLUSTER": pd.Series(out["CLUSTER"], dtype="int32"),
-                                "dsum": pd.Series(out["dsum"], dtype="float64"),
-                                "cnt": pd.Series(out["cnt"], dtype="int64")})
+                    member = b_labs[:, lab][:, None] == np.arange(n_clusters)[None, :]
+                    entry["sum"][lab] += dist @ member
+                    entry["cnt"][lab] += member.sum(axis=0)
+        for entry in acc.values():
+            n_a = len(entry["keys"])
+            for lab in range(n_lab):
+                for c in np.nonzero(entry["cnt"][lab])[0]:
+                    yield pd.DataFrame({"household_key": entry["keys"],
+                                        "labeling": np.full(n_a, lab, dtype=np.int32),
+                                        "own": entry["own"][:, lab].astype(np.int32),
+                                        "CLUSTER": np.full(n_a, c, dtype=np.int32),
+                                        "dsum": entry["sum"][lab][:, c],
+                                        "cnt": np.full(n_a, entry["cnt"][lab][c], dtype=np.int64)})
 
     partial = blocks.mapInPandas(
         block_sums, "household_key long, labeling int, own int, CLUSTER int, dsum double, cnt long")

@@ -101,3 +101,30 @@ def test_clusters_sit_at_nearest_member_mean(spark):
     nearest = ((x[:, None, :] - means[None]) ** 2).sum(axis=2).argmin(axis=1)
     remap = {j: i for i, j in enumerate(sorted(set(labels)))}
     assert (nearest == np.array([remap[v] for v in labels])).all()
+
+
+def _numpy_silhouette(x, labels):
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    out = []
+    for i in range(len(x)):
+        own = labels == labels[i]
+        if own.sum() <= 1:
+            out.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, labels == c].mean() for c in set(labels) if c != labels[i])
+        out.append((b - a) / max(a, b))
+    return float(np.mean(out))
+
+
+def test_silhouettes_over_many_tiles_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    x = np.concatenate([rng.normal(c, 0.7, size=(23, 3)) for c in ([0, 0, 0], [3, 0, 1], [0, 3, 2])])
+    first = np.repeat([0, 1, 2], 23)
+    second = (np.arange(len(x)) % 2).astype(int)
+    labels = spark.createDataFrame([(i, int(a), int(b)) for i, (a, b) in enumerate(zip(first, second))],
+                                   "household_key bigint, g1 int, g2 int")
+    got = {r["labeling"]: r["silhouette"]
+           for r in segments.silhouettes(_points(spark, x), labels, ["g1", "g2"], tile_size=7).collect()}
+    assert got["g1"] == pytest.approx(_numpy_silhouette(x, first), abs=1e-9)
+    assert got["g2"] == pytest.approx(_numpy_silhouette(x, second), abs=1e-9)

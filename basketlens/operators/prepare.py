@@ -10,7 +10,7 @@ gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import flag, plain_number
@@ -115,12 +115,23 @@ def time_features(lines: DataFrame, week: str = "WEEK_NO") -> DataFrame:
 
 
 def exposure_lookup(causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:
-    """First exposure row per (product, store, week) with numeric display and mailer codes."""
-    first = first_per_key(causal.select("PRODUCT_ID", "STORE_ID", "WEEK_NO", "display", "mailer", order_col),
-                          ["PRODUCT_ID", "STORE_ID", "WEEK_NO"], order_col)
-    return first.select("PRODUCT_ID", "STORE_ID", "WEEK_NO",
-                        plain_number(F.col("display")).alias("_display"),
-                        plain_number(F.col("mailer")).alias("_mailer"))
+    """First exposure row per (product, store, week) with numeric display and mailer codes.
+
+    The stored position (file, row) becomes one long: the file's rank among
+    the feed's files, shifted past the row index.  With numeric values and a
+    long ordering, ``min_by`` runs as a hash aggregate with partial results on
+    every executor, so the exposure feed is never sorted to pick its rows.
+    """
+    keys = ["PRODUCT_ID", "STORE_ID", "WEEK_NO"]
+    files = causal.select(F.col(f"{order_col}.file").alias("_file")).distinct()
+    ranks = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_rank"))
+    positioned = causal.select(*keys, "display", "mailer", F.col(f"{order_col}.file").alias("_file"),
+                               F.col(f"{order_col}.row").cast("long").alias("_row")).join(ranks, on="_file")
+    order = F.col("_rank") * F.lit(1 << 40) + F.col("_row")
+    return positioned.groupBy(*keys).agg(
+        F.min_by(plain_number(F.col("display")), order).alias("_display"),
+        F.min_by(plain_number(F.col("mailer")), order).alias("_mailer"),
+    )
 
 
 def promo_exposure(lines: DataFrame, causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:

@@ -161,18 +161,22 @@ def segment_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per segment and their mean measures, rounded to two places."""
     return segments.segment_summary(_p(spark, data_dir).segmented())
 
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households and spend per segment, each with its percentage of the total."""
     return segments.segment_shares(_p(spark, data_dir).segmented())
 
 
 def segment_rank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment medians of five purchase measures as average percentage ranks across segments."""
     return segments.segment_rank_profile(_p(spark, data_dir).segmented())
 
 
 def segment_minmax_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment medians of five purchase measures scaled to 0..1 across segments."""
     return segments.segment_minmax_profile(_p(spark, data_dir).segmented())
 
 
@@ -208,14 +212,17 @@ def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median weekly quantity, revenue, prices and baskets per category and segment."""
     return _p(spark, data_dir).baselines()
 
 
 def top_weekly_categories(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n categories with the most weekly baskets in the demand panel."""
     return demand.top_weekly_categories(_p(spark, data_dir).weekly(), n)
 
 
 def top_basket_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n categories found in the most distinct baskets."""
     return demand.top_basket_categories(_p(spark, data_dir).master(), n)
 
 
@@ -238,34 +245,42 @@ def estimate_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pooled elasticity per category for the 20 busiest categories."""
     return elasticity.category_elasticity(_p(spark, data_dir).weekly())
 
 
 def elasticity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category by segment elasticities for a heat map, preferring significant negative ones."""
     return elasticity.elasticity_pivot(_p(spark, data_dir).elasticities())
 
 
 def filtered_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elasticities with at least 20 weeks that are significant; no fallback."""
     return elasticity.filtered_elasticity(_p(spark, data_dir).elasticities())
 
 
 def channel_median_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median discount, display and mailer effect per segment."""
     return elasticity.channel_median_effect(_p(spark, data_dir).elasticities())
 
 
 def channel_mean_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean discount, display and mailer effect per segment over the filtered elasticities."""
     return elasticity.channel_mean_effect(_p(spark, data_dir).elasticities())
 
 
 def sensitivity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most and three least price-sensitive pairs."""
     return elasticity.sensitivity_extremes(_p(spark, data_dir).elasticities())
 
 
 def best_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion channel with the largest mean effect per segment."""
     return elasticity.best_channel(_p(spark, data_dir).elasticities())
 
 
 def eligible_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories and segments price-sensitive enough to promote."""
     return _p(spark, data_dir).eligible().select(*ELIGIBLE_COLUMNS)
 
 
@@ -287,14 +302,17 @@ def top_category_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significant driver effects as driver by category, with short headers."""
     return drivers.driver_pivot(_p(spark, data_dir).drivers())
 
 
 def strongest_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest significant positive driver per category."""
     return drivers.strongest_driver(_p(spark, data_dir).drivers())
 
 
 def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers ranked by mean absolute significant effect."""
     return drivers.driver_ranking(_p(spark, data_dir).drivers())
 
 
@@ -330,18 +348,22 @@ def compare_pair_offers(spark: SparkSession, data_dir: str, category: str | None
 
 
 def promotion_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer by segment means of incremental revenue and ROI for the categories with most scenarios."""
     return promotions.promotion_pivot(_p(spark, data_dir).grid())
 
 
 def roi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-offer ROI per category and segment, categories ordered by mean ROI."""
     return promotions.roi_matrix(_p(spark, data_dir).best())
 
 
 def top_opportunities(spark: SparkSession, data_dir: str, positive_margin: bool = False) -> DataFrame:
+    """The five best offers by ROI, optionally only margin-raising ones."""
     return promotions.top_opportunities(_p(spark, data_dir).best(), positive_margin)
 
 
 def promotion_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed findings from the best offers and the scenario grid."""
     p = _p(spark, data_dir)
     return promotions.promotion_recommendations(p.best(), p.grid())
 
@@ -349,10 +371,12 @@ def promotion_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 # Allocate ---------------------------------------------------------------------
 
 def allocation_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible elasticities with median weekly quantity, revenue and price per pair."""
     return _p(spark, data_dir).allocation_inputs()
 
 
 def default_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten percent of four weeks of baseline revenue over the allocation pairs."""
     return budget.default_budget(_p(spark, data_dir).allocation_inputs())
 
 
@@ -378,71 +402,87 @@ def evaluate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of baseline profit, optimized profit and spend of the default plan."""
     p = _p(spark, data_dir)
     return budget.allocation_summary(p.plan(), p.budget_value().scalar())
 
 
 def profit_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline profit, volume lift, promotion cost and optimized profit of the default plan."""
     return budget.profit_waterfall(_p(spark, data_dir).plan())
 
 
 def active_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funded pairs of the default plan, deepest discount first, with their share of spend."""
     return budget.active_allocations(_p(spark, data_dir).plan())
 
 
 def allocation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, profit lift and the discount of the best pair in the default plan."""
     return budget.allocation_kpis(_p(spark, data_dir).plan())
 
 
 def budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optimal profit and spend for budgets of 1,000 to 50,000."""
     return budget.budget_sweep(_p(spark, data_dir).allocation_inputs())
 
 
 # Reports ----------------------------------------------------------------------
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, households, products, departments and week range of the master lines."""
     p = _p(spark, data_dir)
     return reports.dataset_profile(p.master(), p.rfm())
 
 
 def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, baskets and mean line value per week."""
     return reports.weekly_revenue(_p(spark, data_dir).master())
 
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten departments with the most revenue."""
     return reports.top_departments(_p(spark, data_dir).master())
 
 
 def top_revenue_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen categories with the most revenue."""
     return reports.top_revenue_categories(_p(spark, data_dir).master())
 
 
 def promo_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines at full price and discounted."""
     return reports.promo_split(_p(spark, data_dir).master())
 
 
 def discount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount depth of promoted lines in fifty equal-width bins."""
     return reports.discount_histogram(_p(spark, data_dir).master())
 
 
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histograms of household recency, frequency and spend."""
     return reports.rfm_histograms(_p(spark, data_dir).rfm())
 
 
 def channel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines with a retail discount, coupon, display or mailer."""
     return reports.channel_exposure(_p(spark, data_dir).master())
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of unit price for the ten categories with the most revenue."""
     return reports.price_distribution(_p(spark, data_dir).master())
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of revenue, baskets, promotions and leading department and category."""
     p = _p(spark, data_dir)
     return reports.sales_summary(p.master(), p.rfm())
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households, segments, modelled categories and scored scenarios."""
     p = _p(spark, data_dir)
     return reports.overview_kpis(p.segmented(), p.elasticities(), p.grid())
 

@@ -315,3 +315,21 @@ def test_top_opportunities_margin_filter_and_pivot(spark):
     pivot = promotions.promotion_pivot(grid, n=2).collect()
     assert {r["category"] for r in pivot} == {"A", "B"}
     assert all(r["mean_roi"] is not None for r in pivot)
+
+
+def test_driver_rows_for_one_segment(spark):
+    import numpy as np
+    rng = np.random.default_rng(6)
+    rows = []
+    for seg, slope in (("S", -1.0), ("T", -2.5)):
+        for w in range(25):
+            price = float(rng.uniform(0.5, 1.5))
+            rows.append(("A", seg, w, 5 + slope * price + float(rng.normal(0, 0.02)), price,
+                         float(rng.uniform(0, 1)), float(rng.uniform(0, 1)), 0.0, int(w % 5 == 0)))
+    weekly = spark.createDataFrame(rows, "COMMODITY_DESC string, SEGMENT_NAME string, WEEK_NO int, "
+                                         "log_quantity double, log_price double, promo_share double, "
+                                         "display_share double, mailer_share double, is_festive int")
+    only_t = {r["feature"]: r for r in drivers.demand_drivers(weekly, "A", "T").collect()}
+    assert only_t["log_price"]["coefficient"] == pytest.approx(-2.5, abs=0.05)
+    pooled = {r["feature"]: r for r in drivers.demand_drivers(weekly, "A").collect()}
+    assert -2.5 < pooled["log_price"]["coefficient"] < -1.0

@@ -39,3 +39,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     _same(prepare.clean_transactions(raw), prepare.clean_transactions(raw.repartition(5)))
     seg_lines = p.segmented_lines()
     _same(demand.weekly_demand(seg_lines), demand.weekly_demand(seg_lines.repartition(9)))
+
+
+def test_every_job_runs_on_a_tiny_sample(spark, sf001):
+    import inspect
+    import os
+    import tempfile
+
+    from basketlens.sources.feeds import FEEDS
+
+    folder = tempfile.mkdtemp(prefix="tiny-feeds-")
+    for name in FEEDS:
+        df = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        if name == "transaction_data":
+            df = df.orderBy("BASKET_ID", "PRODUCT_ID").limit(40)
+        df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    runnable = [fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+                if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "published_tables"]
+    assert len(runnable) >= 70
+    for fn in runnable:
+        fn(spark, folder).collect()

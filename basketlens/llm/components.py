@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from basketlens.llm.tables import store
 
 
-def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("low"))
+PARTS = 8  # over which the links of one node are spread
+
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """``links`` with the lowest ``b`` of each ``a`` as ``low``; no task needs all links of a node."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    spread = lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int")).join(spread, ["a", "part"]).drop("part")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         seen = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        higher = (both.join(_lowest_neighbour(both), "a").filter("b > a")
+        higher = (_with_lowest(both).filter("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        lower = higher.join(_lowest_neighbour(higher), "a")
+        lower = _with_lowest(higher)
         links = store(lower.select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")),
             F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))

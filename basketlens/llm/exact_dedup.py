@@ -150,7 +150,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns; rows without an id all do."""
     verdicts = exact_duplicates(docs, id_col, text_col)
     dropped = verdicts.filter(~F.col("kept")).select(F.col("doc_id").alias(id_col))
     return docs.join(dropped, id_col, "left_anti")

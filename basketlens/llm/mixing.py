@@ -93,10 +93,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it, with all its columns."""
+    """``docs`` with each row repeated as often as the mix takes it, with all its columns; rows without an id are taken once."""
     copies = mix(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col(id_col) == F.col("_id")).filter("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    return (docs.join(copies, F.col(id_col) == F.col("_id"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+            .filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

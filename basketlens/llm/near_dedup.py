@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, seed: in
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, with all their columns."""
+    """The rows of ``docs`` with the smallest id of their group, with all their columns; rows without an id all stay."""
     groups = near_duplicates(docs, shingle_words, max_bits, id_col=id_col, text_col=text_col)
     dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col))
     return docs.join(dropped, id_col, "left_anti")

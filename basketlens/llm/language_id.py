@@ -23,6 +23,7 @@ FEATURES = 1 << 14
 MIXER = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 PART = 1 << 16  # characters of a text hashed at once
 UNKNOWN = "und"
+MOST_LANGUAGES = 100
 
 
 def ngrams(text: str) -> Iterator[np.ndarray]:
@@ -129,14 +130,16 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang; no nulls in text and lang).
 
     Document frequencies count every row.  The regression is fitted to about
-    ``per_language`` rows of each language, picked by the hash of their id; a
-    fifth of these sets the temperature instead.
+    ``per_language`` rows of each of the MOST_LANGUAGES commonest languages,
+    picked by the hash of their id; a fifth of these sets the temperature
+    instead.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     found = dict(labelled.select("text").mapInArrow(_document_frequency, "feature long, n long")
                  .groupBy("feature").agg(F.sum("n")).collect())
-    languages = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
+    languages = (labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
+                 .orderBy(F.desc("_rows"), "_lang").limit(MOST_LANGUAGES))
     chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = (labelled.join(F.broadcast(languages), F.col("lang") == F.col("_lang"))
               .filter(chance < F.lit(per_language) / F.col("_rows")).select("lang", "text")

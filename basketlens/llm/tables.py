@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +36,16 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def ranked(df: DataFrame, group: list[str], order: list[str], spread: str, rank: str,
-           rows_per_piece: int = 100_000) -> DataFrame:
+def ranked(df: DataFrame, group: list[str], order: list[str], spread: str, rank: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, however large a group is.
 
-    Groups are cut into pieces by the hash of ``spread``, each about
-    ``rows_per_piece`` rows or fewer; rows are numbered within their piece by
-    ``order``, and pieces follow one another.  ``df`` should be a stored table,
-    since it is read three times.
+    Groups are cut into as many pieces, by the hash of ``spread``, as the square
+    root of all rows.  Rows are numbered within their piece by ``order``, and
+    pieces follow one another, so neither step sorts more than about that many
+    rows together.  ``df`` should be a stored table, since it is read three
+    times.
     """
-    pieces = max(1, -(-df.count() // rows_per_piece))
+    pieces = max(1, math.isqrt(df.count()))
     cut = df.withColumn("_piece", F.pmod(F.xxhash64(F.lit("piece"), F.col(spread)), F.lit(pieces)))
     keys = [F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"_{g}") for g in group]
     nulls = [F.col(g).isNull().alias(f"_{g}_null") for g in group]

@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +28,8 @@ from basketlens.session import ship_package, work_dir
 BLOCK_IDS = 1 << 15
 NO_ID = -(1 << 63)  # stands for a document without an id
 BEFORE_WORD = re.compile(r"(?= \S)")
-CACHED_PIECES = 500_000
+WORD_ALONE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-@[-`{-~])")  # letters that an ASCII character other than a letter ends
+CACHED_PIECES = 1_500_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -116,7 +118,8 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     Such a tokenizer never joins a word with the space before it to what
-    precedes that space, so a text can be cut there.
+    precedes that space, nor letters to a sign or digit after them, so a text
+    can be cut there.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -125,24 +128,33 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # text that spells a special token is text
-        self.known: dict[str, bytes] = {}
+        self.known = {"": b""}
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
         pieces = BEFORE_WORD.split(text)
-        new = list({piece for piece in pieces if piece not in self.known})
+        new = {piece for piece in pieces if piece not in self.known}
         if new:
             if len(self.known) > CACHED_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            for piece, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[piece] = np.array(coded.ids, "<u4").tobytes()
+                self.known, new = {"": b""}, set(pieces)
+            cuts = {piece: word.end() if (word := WORD_ALONE.match(piece)) else len(piece) for piece in new}
+            parts = list({part for piece, at in cuts.items() for part in (piece[:at], piece[at:]) if part not in self.known})
+            for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+                self.known[part] = np.array(coded.ids, "<u4").tobytes()
+            for piece, at in cuts.items():
+                self.known[piece] = self.known[piece[:at]] + self.known[piece[at:]]
         return b"".join(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """Kept from task to task, with the words it has met."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _write(folder: str, tokenizer_json: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = PieceEncoder(tokenizer_json)
+        encode = _encoder(tokenizer_json)
         bits = max(end_id, encode.tokenizer.get_vocab_size() - 1).bit_length()
         task, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         # A task that runs again writes another file; the table of files names the one that counts.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A whole text that is a plain decimal number: optional sign, digits and at
 # most one decimal point.  No padding, exponent or letters.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def round_half_even(col: Column, places: int) -> Column:

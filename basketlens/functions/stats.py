@@ -147,55 +147,19 @@ def exact_median(df: DataFrame, keys: list[str], value: str | Column, name: str)
     return exact_quantiles(df, keys, value, [0.5], [name])
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_pvalue(t: float, dof: float) -> float:
-    """Two-sided p-value of Student's t with ``dof`` degrees of freedom; NaN if undefined."""
+    """Two-sided p-value of Student's t with a whole number ``dof`` of degrees of freedom; NaN if undefined.
+
+    For whole degrees of freedom the probability within ``t`` is a finite sum
+    of powers of the cosine of atan(t / sqrt(dof)).
+    """
     if not (dof > 0) or t is None or math.isnan(t):
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    x = dof / (dof + t * t)
-    return min(1.0, max(0.0, incomplete_beta(dof / 2.0, 0.5, x)))
+    angle, odd = math.atan(abs(t) / math.sqrt(dof)), int(dof) % 2
+    term = math.cos(angle) if odd else 1.0
+    total = 0.0
+    for power in range(odd, int(dof) - 1, 2):
+        total += term
+        term *= (power + 1) / (power + 2) * math.cos(angle) ** 2
+    inside = 2 / math.pi * (angle + math.sin(angle) * total) if odd else math.sin(angle) * total
+    return min(1.0, max(0.0, 1.0 - inside))

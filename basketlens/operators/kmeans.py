@@ -72,12 +72,12 @@ def _seed_round(points: DataFrame, runs: list[Run], step: int, seed: int, dims:
     salts = {r.run_id: _salt(seed, r.start * 100 + r.k, step) for r in need}
 
     def pick(batches):
+        best = {}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = _features(pdf, dims)
             keys = pdf["household_key"].to_numpy().astype(np.int64).view(np.uint64)
-            out = []
             for run_id, centers in chosen.items():
                 u = _uniform(keys, salts[run_id])
                 if centers is None:
@@ -86,8 +86,9 @@ def _seed_round(points: DataFrame, runs: list[Run], step: int, seed: int, dims:
                     w = _sq_dist(x, centers).min(axis=1) + 1e-300
                     score = np.log(u) / w
                 i = int(np.argmax(score))
-                out.append((run_id, float(score[i]), x[i].tolist()))
-            yield pd.DataFrame(out, columns=["run", "score", "point"])
+                if run_id not in best or score[i] > best[run_id][0]:
+                    best[run_id] = (float(score[i]), x[i].tolist())
+        yield pd.DataFrame([(run_id, *b) for run_id, b in best.items()], columns=["run", "score", "point"])
 
     # One candidate per task and run; the best score per run wins.
     got = points.mapInPandas(pick, "run int, score double, point array<double>").toPandas()
@@ -105,23 +106,18 @@ def _lloyd_pass(points: DataFrame, runs: list[Run], dims: int) -> dict[int, dict
     cents = {r.run_id: np.array(r.centers) for r in runs}
 
     def partial(batches):
+        totals = {run_id: np.zeros((len(c), 2 + dims)) for run_id, c in cents.items()}  # members, cost, feature sums
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = _features(pdf, dims)
-            rows = []
             for run_id, c in cents.items():
                 d = _sq_dist(x, c)
                 lab = d.argmin(axis=1)
                 best = d[np.arange(len(x)), lab]
-                counts = np.bincount(lab, minlength=len(c))
-                sums = np.zeros((len(c), dims))
-                np.add.at(sums, lab, x)
-                cost = np.bincount(lab, weights=best, minlength=len(c))
-                for j in range(len(c)):
-                    rows.append((run_id, j, int(counts[j]), float(cost[j]), *sums[j].tolist()))
-            cols = ["run", "cluster", "n", "cost"] + [f"s{i}" for i in range(dims)]
-            yield pd.DataFrame(rows, columns=cols)
+                np.add.at(totals[run_id], lab, np.column_stack((np.ones(len(x)), best, x)))
+        rows = [(run_id, j, int(row[0]), *row[1:].tolist()) for run_id, t in totals.items() for j, row in enumerate(t) if row[0]]
+        yield pd.DataFrame(rows, columns=["run", "cluster", "n", "cost"] + [f"s{i}" for i in range(dims)])
 
     schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dims))
     # Each task returns one row per run and cluster; adding those few rows up

@@ -82,8 +82,7 @@ def clustering_cost(scaled: DataFrame, labels: DataFrame) -> DataFrame:
 _SIL_TILE = 512
 
 
-def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], tile_size: int = _SIL_TILE,
-                sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
+def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], tile_size: int = _SIL_TILE) -> DataFrame:
     """Mean Euclidean silhouette of several labelings of the same households at once.
 
     ``labels`` has ``household_key`` and one integer column per labeling.
@@ -96,12 +95,8 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], til
     block computed once in NumPy, and a task adds up the blocks of each of its
     tiles so that it emits one distance sum per household, labeling and
     cluster, never the pairs themselves.
-    ``sample_fraction`` estimates the mean on a seeded sample of households
-    instead, for inputs too large for the exact statistic.
     """
     points = scaled.join(labels.select("household_key", *label_cols), on="household_key")
-    if sample_fraction is not None:
-        points = points.sample(fraction=sample_fraction, seed=seed)
     n = points.count()
     if n == 0:
         return points.sparkSession.createDataFrame([], "labeling string, silhouette double")
@@ -171,14 +166,12 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], til
     return means.select(names.alias("labeling"), "silhouette")
 
 
-def cluster_silhouette(scaled: DataFrame, labels: DataFrame, tile_size: int = _SIL_TILE,
-                       sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
+def cluster_silhouette(scaled: DataFrame, labels: DataFrame, tile_size: int = _SIL_TILE) -> DataFrame:
     """Mean Euclidean silhouette of one labeling (``CLUSTER``); one row: ``silhouette``."""
-    return silhouettes(scaled, labels, ["CLUSTER"], tile_size, sample_fraction, seed).select("silhouette")
+    return silhouettes(scaled, labels, ["CLUSTER"], tile_size).select("silhouette")
 
 
-def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int = 10, seed: int = 42,
-             sample_fraction: float | None = None) -> tuple[DataFrame, dict[int, ClusterFit]]:
+def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int = 10, seed: int = 42) -> tuple[DataFrame, dict[int, ClusterFit]]:
     """Silhouette and inertia for each k; ``chosen`` marks the first maximum silhouette.
 
     All k values and starts are fitted together (one scan per pass); the
@@ -196,7 +189,7 @@ def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int =
         fits[k] = ClusterFit(assign_clusters(scaled, centers), centers, float(run.cost), k)
     all_labels = assign_many(scaled, {f"k{k}": fits[k].centroids for k in k_values})
     sil = {r["labeling"]: r["silhouette"] for r in
-           silhouettes(scaled, all_labels, [f"k{k}" for k in k_values], sample_fraction=sample_fraction).collect()}
+           silhouettes(scaled, all_labels, [f"k{k}" for k in k_values]).collect()}
     rows = [(k, sil.get(f"k{k}"), fits[k].cost) for k in k_values]
     top = None
     for k, value, _ in rows:
@@ -301,7 +294,7 @@ SEGMENTED_COLUMNS = ["household_key", "recency", "frequency", "monetary", "avg_s
 
 
 def segment_households(rfm_demo: DataFrame, k: int | None = None, starts: int = 10, seed: int = 42,
-                       min_pct: float = 0.03, sample_fraction: float | None = None,
+                       min_pct: float = 0.03,
                        scaled: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Cluster, merge tiny clusters and name segments.
 
@@ -314,7 +307,7 @@ def segment_households(rfm_demo: DataFrame, k: int | None = None, starts: int =
     scaled = scaled if scaled is not None else cut_lineage(scaled_features(rfm_demo))
     k_table = None
     if k is None:
-        k_table, fits = select_k(scaled, starts=starts, seed=seed, sample_fraction=sample_fraction)
+        k_table, fits = select_k(scaled, starts=starts, seed=seed)
         chosen = k_table.where("chosen").first()
         fit = fits[chosen["k"]] if chosen else fits[min(fits)]
     else:

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import budget, demand, drivers, elasticity, prepare, promotions, reports, segments
+from basketlens.operators import budget, campaigns, demand, drivers, elasticity, prepare, promotions, reports, segments
 from basketlens.plans.stages import stages_for
 from basketlens.session import ensure_checkpoint_dir, results_dir
 from basketlens.sources import feeds as feed_io
@@ -487,6 +487,12 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.overview_kpis(p.segmented(), p.elasticities(), p.grid())
 
 
+def campaign_redemption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions per targeted household and share of late redemptions per campaign type."""
+    p = _p(spark, data_dir)
+    return campaigns.campaign_redemption_rates(p.feed("coupon_redempt"), p.feed("campaign_table"), p.feed("campaign_desc"))
+
+
 # Whole runs and result tables ---------------------------------------------------
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,14 +507,11 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Stage, table name, rows and columns of every published table that exists below ``root``."""
+    """Stage, table name, rows and columns of every published table below ``root``; a missing one is an error."""
     frames = []
     for stage, names in result_io.PUBLISHED_TABLES.items():
         for name in names:
-            try:
-                table = result_io.load_result(spark, root, name)
-            except FileNotFoundError:
-                continue
+            table = result_io.load_result(spark, root, name)
             frames.append(table.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "n_rows",
                 F.lit(len(table.columns)).alias("n_columns")))

@@ -19,33 +19,31 @@ share the expensive stages (clustering, regression fits).
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import budget, demand, drivers, elasticity, households, prepare, promotions, segments
-from basketlens.session import cut_lineage, ensure_checkpoint_dir, results_dir, ship_package
+from basketlens.session import cut_lineage, data_folder, ensure_checkpoint_dir, results_dir, ship_package
 from basketlens.sources import results as result_io
-from basketlens.sources.feeds import ROW_ORDER, read_feed
+from basketlens.sources.feeds import FEEDS, ROW_ORDER, feed_path, read_feed
 
 
 class StagePlan:
     """Stages over one data folder; every stage is computed at most once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_baskets: int = 5, k: int | None = None,
-                 starts: int = 10, seed: int = 42, silhouette_sample: float | None = None):
-        """``k`` None picks the cluster count by silhouette; ``silhouette_sample`` (a fraction)
-        estimates the silhouettes on a seeded sample of households instead of exactly."""
+                 starts: int = 10, seed: int = 42):
+        """``k`` None picks the cluster count by silhouette."""
         self.spark = spark
         self.data_dir = data_dir
         self.min_baskets = min_baskets
         self.k = k
         self.starts = starts
         self.seed = seed
-        self.silhouette_sample = silhouette_sample
         self._done: dict[str, object] = {}
+        self._published_at: dict[str, str] = {}
         self._lock = threading.RLock()
         ensure_checkpoint_dir(spark)
         ship_package(spark)
@@ -54,8 +52,14 @@ class StagePlan:
     def _published(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as result table ``name`` (replacing any earlier copy) and read it back."""
         stored = result_io.publish(df, self.results_root, name, partition_by)
+        self._published_at[name] = result_io.table_location(self.spark, self.results_root, name)
         return stored.select(*df.columns)
 
+    def is_current(self) -> bool:
+        """Whether every table this plan has published is still the one that readers find, with its files."""
+        return all(result_io.table_location(self.spark, self.results_root, name) == path and result_io.path_exists(self.spark, path)
+                   for name, path in self._published_at.items())
+
     def _once(self, name: str, build):
         with self._lock:
             if name not in self._done:
@@ -108,8 +112,7 @@ class StagePlan:
     def _segmentation(self):
         def build():
             seg, k_table = segments.segment_households(self.rfm_demo(), k=self.k, starts=self.starts,
-                                                       seed=self.seed, scaled=self.scaled(),
-                                                       sample_fraction=self.silhouette_sample)
+                                                       seed=self.seed, scaled=self.scaled())
             return (self._published("rfm_segmented", seg),
                     cut_lineage(k_table) if k_table is not None else None)
         return self._once("segmentation", build)
@@ -179,15 +182,25 @@ class StagePlan:
             "demand_drivers", drivers.top_category_drivers(self.weekly(), 8)))
 
 
-_PLANS: dict[tuple, StagePlan] = {}
+_PLANS: dict[tuple, tuple[tuple, StagePlan]] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
+def _feed_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, number of files and time of change of every feed."""
+    return tuple(result_io.path_state(spark, feed_path(data_dir, name)) for name in FEEDS)
+
+
 def stages_for(spark: SparkSession, data_dir: str, **options) -> StagePlan:
-    """The shared stage plan of this Spark application over ``data_dir`` (created on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
-           tuple(sorted(options.items())))
+    """The shared stage plan of this Spark application over ``data_dir``.
+
+    A new one is made on first use, and whenever the feeds, the results folder
+    or a published table have changed since.
+    """
+    key = (spark.sparkContext.applicationId, data_folder(data_dir), tuple(sorted(options.items())))
+    state = (results_dir(spark, data_dir), _feed_state(spark, data_dir))
     with _REGISTRY_LOCK:
-        if key not in _PLANS:
-            _PLANS[key] = StagePlan(spark, data_dir, **options)
-        return _PLANS[key]
+        known = _PLANS.get(key)
+        if known is None or known[0] != state or not known[1].is_current():
+            _PLANS[key] = (state, StagePlan(spark, data_dir, **options))
+        return _PLANS[key][1]

@@ -70,23 +70,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), "basketlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def data_folder(path: str) -> str:
+    """One name for a data folder, however it is written."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
 def results_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder where published result tables live.
 
-    ``spark.basketlens.results.dir`` wins when set; otherwise a folder below the
-    shared checkpoint folder, so every executor can write and read it, with
-    one subfolder per input data folder so that runs over different data do
-    not replace each other's tables.
+    ``spark.basketlens.results.dir`` wins when set; otherwise it lies below the
+    shared checkpoint folder, so every executor can write and read it.  Each
+    input data folder has a subfolder, so that runs over different data do not
+    replace each other's tables.
     """
-    configured = spark.conf.get("spark.basketlens.results.dir", None)
-    if configured:
-        return configured
-    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    root = os.path.join(base.rstrip("/"), "basketlens", "results")
+    root = spark.conf.get("spark.basketlens.results.dir", None)
+    if not root:
+        base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+        root = os.path.join(base.rstrip("/"), "basketlens", "results")
     if data_dir is None:
         return root
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return os.path.join(root, tag)
+    return os.path.join(root, hashlib.sha1(data_folder(data_dir).encode("utf-8")).hexdigest()[:12])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

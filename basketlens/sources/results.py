@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,40 +36,74 @@ REPORT_TABLES = ["rfm_segmented", "elasticity_results", "weekly_demand", "simula
                  "optimal_promos", "optimization_results"]
 
 
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, name)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Bytes, number of files and time of change of a file or folder; None if there is none."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    summary = fs.getContentSummary(hadoop_path)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hadoop_path).getModificationTime()
+
+
+def _pointer(spark: SparkSession, root: str, name: str) -> dict | None:
+    """Where the current copy of a table lies, and its schema."""
+    fs, path = _file_system(spark, os.path.join(root, name, "_current"))
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` below ``root``, replacing any earlier copy.
 
+    Each copy has its own folder, and a pointer file names the current one, so
+    a table in use stays readable and an interrupted write stays unseen.
     Returns the table read back, so later steps start from the written data
     instead of recomputing the lineage (and survive lost executors).
     """
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    path = os.path.join(root, name, f"copy-{uuid.uuid4().hex[:12]}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    fs, pointer = _file_system(spark, os.path.join(root, name, "_current"))
+    stream = fs.create(pointer, True)
+    stream.write(bytearray(json.dumps({"path": path, "schema": df.schema.jsonValue()}), "utf-8"))
+    stream.close()
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def table_location(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the current copy of a table."""
+    pointer = _pointer(spark, root, name)
+    return pointer["path"] if pointer else None
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return path_exists(spark, table_path(root, name))
+    path = table_location(spark, root, name)
+    return path is not None and path_exists(spark, path)
 
 
 def load_result(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load one published table; a known table that is absent comes back empty and typed."""
-    path = table_path(root, name)
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
+    pointer = _pointer(spark, root, name)
+    if pointer and path_exists(spark, pointer["path"]):
+        return spark.read.schema(T.StructType.fromJson(pointer["schema"])).parquet(pointer["path"])
     if name in RESULT_SCHEMAS:
         schema = T._parse_datatype_string(RESULT_SCHEMAS[name])
         return spark.createDataFrame([], schema)

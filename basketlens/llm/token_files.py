@@ -34,11 +34,15 @@ CACHED_PIECES = 1_500_000
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids (uint32) in ``bits`` bits each, lowest bit first."""
+    if bits == 16:  # whole bytes need no shifting
+        return ids.astype("<u2").tobytes()
     spread = np.unpackbits(ids.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little", count=bits)
     return np.packbits(spread.reshape(-1), bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits == 16:
+        return np.frombuffer(data, "<u2", count).astype(np.uint32)
     spread = np.zeros((count, 32), np.uint8)
     spread[:, :bits] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     return np.packbits(spread, axis=1, bitorder="little").reshape(-1).view(np.uint32)
@@ -133,7 +137,7 @@ class PieceEncoder:
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
         pieces = BEFORE_WORD.split(text)
-        new = {piece for piece in pieces if piece not in self.known}
+        new = set(pieces).difference(self.known)
         if new:
             if len(self.known) > CACHED_PIECES:
                 self.known, new = {"": b""}, set(pieces)

@@ -14,12 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import budget, campaigns, demand, drivers, elasticity, prepare, promotions, reports, segments
+from basketlens.operators import budget, campaigns, demand, drivers, elasticity, planning, prepare, promotions, reports, segments
 from basketlens.plans.stages import stages_for
 from basketlens.session import ensure_checkpoint_dir, results_dir
 from basketlens.sources import feeds as feed_io
 from basketlens.sources import results as result_io
-from basketlens.streaming import clean_lines
+from basketlens.streaming import clean_lines, live_campaigns
 
 PAIR = demand.PAIR
 
@@ -493,6 +493,43 @@ def campaign_redemption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_redemption_rates(p.feed("coupon_redempt"), p.feed("campaign_table"), p.feed("campaign_desc"))
 
 
+def measure_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in spending of targeted households during each campaign, less that of the others."""
+    p = _p(spark, data_dir)
+    return campaigns.campaign_lift(p.cleaned_lines(), p.feed("campaign_table"), p.feed("campaign_desc"))
+
+
+def target_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three coupons of a campaign that best match what each targeted household bought before it."""
+    p = _p(spark, data_dir)
+    return campaigns.matching_coupons(p.cleaned_lines(), p.feed("coupon"), p.feed("campaign_table"), p.feed("campaign_desc"))
+
+
+# Planning -----------------------------------------------------------------------
+
+def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought together in five baskets or more, with their lift over chance."""
+    return planning.bundle_candidates(_p(spark, data_dir).cleaned_lines())
+
+
+def cross_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reaction of each category's weekly demand to every other category's price."""
+    p = _p(spark, data_dir)
+    return planning.cross_price_effects(p.cleaned_lines(), p.products())
+
+
+def size_promotion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per test group that prove a 10% rise in spending, per category."""
+    p = _p(spark, data_dir)
+    return planning.promotion_test_sizes(p.cleaned_lines(), p.products())
+
+
+def forecast_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per category for the coming eight weeks, and the same forecast for the latest eight."""
+    p = _p(spark, data_dir)
+    return planning.weekly_demand_forecast(p.cleaned_lines(), p.products())
+
+
 # Whole runs and result tables ---------------------------------------------------
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,6 +584,17 @@ def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming --------------------------------------------------------------------
 
+def _line_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None, str, str]:
+    """Folder and file pattern of the purchase-line feed, and the result and checkpoint folders of stream ``name``."""
+    root = results_dir(spark, data_dir).rstrip("/")
+    base = (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+    source, pattern = feed_io.feed_path(data_dir, "transaction_data"), None
+    if os.path.isfile(source):
+        # A feed stored as one file: stream its folder, limited to that file name.
+        source, pattern = os.path.split(source)
+    return source, pattern, f"{root}/{name}_stream", f"{base}/basketlens/streams/{name}-{root.rsplit('/', 1)[-1]}"
+
+
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the purchase-line feed as a stream and return the cleaned table written so far.
 
@@ -554,13 +602,13 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     data folder, so calling this again resumes the same stream: files already
     processed are skipped and no line is written twice.
     """
-    root = results_dir(spark, data_dir).rstrip("/")
-    base = (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
-    tag = root.rsplit("/", 1)[-1]
-    source = feed_io.feed_path(data_dir, "transaction_data")
-    pattern = None
-    if os.path.isfile(source):
-        # A feed stored as one file: stream its folder, limited to that file name.
-        source, pattern = os.path.split(source)
-    return clean_lines.run_clean_lines(spark, source, f"{root}/clean_lines_stream",
-                                       f"{base}/basketlens/streams/clean_lines-{tag}", file_pattern=pattern)
+    source, pattern, sink, checkpoint = _line_stream(spark, data_dir, "clean_lines")
+    return clean_lines.run_clean_lines(spark, source, sink, checkpoint, file_pattern=pattern)
+
+
+def monitor_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, baskets and revenue per running campaign and day, from the purchase lines that have arrived so far."""
+    source, pattern, folder, checkpoint = _line_stream(spark, data_dir, "live_campaigns")
+    p = _p(spark, data_dir)
+    return live_campaigns.follow_campaigns(spark, source, folder, checkpoint, p.feed("campaign_table"), p.feed("campaign_desc"),
+                                           file_pattern=pattern)

@@ -187,8 +187,13 @@ def _fmt(col, places: int = 2) -> Column:
 
 
 def promotion_recommendations(best: DataFrame, grid: DataFrame, lift_min: float = 1.0,
-                              waste_lift: float = 3.0, shift_ratio: float = 1.3) -> DataFrame:
-    """Typed findings in a fixed order: high ROI, high sensitivity, margin risk, strategy shift, discount waste."""
+                              waste_lift: float = 3.0, shift_ratio: float = 1.3, n_risks: int = 3,
+                              risk_lift: float | None = 0.5) -> DataFrame:
+    """Typed findings in a fixed order: high ROI, high sensitivity, margin risk, strategy shift, discount waste.
+
+    Margin risks are the ``n_risks`` largest losses among offers that move
+    volume by more than ``risk_lift`` percent (None: among all offers).
+    """
     order_cols = [F.col("category"), F.col("segment"), offer_position()]
 
     hits = best.agg(F.count(F.when(F.col("volume_lift_pct") > lift_min, 1))).scalar()
@@ -216,8 +221,9 @@ def promotion_recommendations(best: DataFrame, grid: DataFrame, lift_min: float
         F.concat(F.lit("Use short, shallow discounts on "), F.col("category"),
                  F.lit(" to drive traffic.")).alias("action"))
 
-    risk_rows = (grid.where((F.col("margin_impact") < 0) & (F.abs(F.col("volume_lift_pct")) > 0.5))
-                 .orderBy(F.col("margin_impact").asc(), *order_cols).limit(3))
+    moves = F.lit(True) if risk_lift is None else F.abs(F.col("volume_lift_pct")) > risk_lift
+    risk_rows = (grid.where((F.col("margin_impact") < 0) & moves)
+                 .orderBy(F.col("margin_impact").asc(), *order_cols).limit(n_risks))
     risk = risk_rows.select(
         F.lit(3).alias("_t"), F.col("margin_impact").alias("_o"),
         "category", "segment", "promo_key", F.col("margin_impact").alias("value"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.stats import exact_quantiles
 from basketlens.operators.households import HOUSEHOLD_RFM_SQL
 from basketlens.operators.prepare import MASTER_LINES_SQL
+from basketlens.session import cut_lineage
 
 # Channels of the exposure report: label and the 0/1 flag column it averages.
 EXPOSURE_CHANNELS = [("Retail Discount", "HAS_RETAIL_DISC"), ("Coupon", "HAS_COUPON_DISC"),
@@ -86,13 +87,14 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, keys: list[str]
     """Equal-width histogram of ``value`` per group of ``keys`` (or overall), empty bins included.
 
     Returns keys, ``bin``, ``lo``, ``hi`` and ``n``.  Group minimum and
-    maximum come from one aggregation; every bin row is generated from those
-    two numbers, so no bin is lost when it holds no value.
+    maximum come from one pass, whose few rows are kept, and the counts from
+    another; every bin row is generated from those two numbers, so no bin is
+    lost when it holds no value.
     """
     keys = keys or []
     vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     ranges = vals.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    ranges = ranges.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    ranges = cut_lineage(ranges.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))))
     if keys:
         counted = vals.join(ranges, on=keys, how="inner")
     else:
@@ -135,14 +137,15 @@ def channel_exposure(master: DataFrame) -> DataFrame:
 def price_distribution(master: DataFrame, n: int = 10) -> DataFrame:
     """Box statistics of unit price for the ``n`` categories with the most revenue.
 
-    Quartiles are exact with linear interpolation.  Whiskers are the most
+    The prices of these categories are stored once, and all later passes read
+    them there.  Quartiles are exact with linear interpolation.  Whiskers are the most
     extreme values inside 1.5 × IQR of the box and outliers the values beyond
     them, all found in one pass that joins each line to its category's fences.
     """
     top = top_revenue_categories(master, n).select("COMMODITY_DESC")
-    lines = (master.join(F.broadcast(top), on="COMMODITY_DESC", how="left_semi")
-             .select("COMMODITY_DESC", F.col("UNIT_PRICE").cast("double").alias("x"))
-             .where(F.col("x").isNotNull()))
+    lines = cut_lineage(master.join(F.broadcast(top), on="COMMODITY_DESC", how="left_semi")
+                        .select("COMMODITY_DESC", F.col("UNIT_PRICE").cast("double").alias("x"))
+                        .where(F.col("x").isNotNull()))
     quart = exact_quantiles(lines, ["COMMODITY_DESC"], "x", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = quart.select("*", (F.col("q3") - F.col("q1")).alias("_iqr"))
     fences = fences.select("*", (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lf"),
@@ -162,14 +165,22 @@ def price_distribution(master: DataFrame, n: int = 10) -> DataFrame:
         F.col("outliers").cast("bigint"))
 
 
-def _top_name(master: DataFrame, column: str) -> Column:
+def _top_name(sales: DataFrame, column: str) -> Column:
     """The non-null value of ``column`` with the most revenue (ties by name), as a scalar subquery."""
-    top = top_by_revenue(master, column, 1)
+    top = top_by_revenue(sales, column, 1)
     return top.select(column).scalar()
 
 
 def sales_summary(master: DataFrame, rfm: DataFrame) -> DataFrame:
-    """One row: revenue, mean basket total, promoted share and depth, median spend and visits, leaders."""
+    """One row: revenue, mean basket total, promoted share and depth, median spend and visits, leaders.
+
+    One pass over the lines sums them by department and category, which gives
+    the totals and both leaders; another sums the baskets.
+    """
+    promoted = F.when(F.col("ON_PROMO") == 1, F.col("DISCOUNT_DEPTH"))
+    by_category = cut_lineage(master.groupBy("DEPARTMENT", "COMMODITY_DESC").agg(
+        F.sum("SALES_VALUE").alias("SALES_VALUE"), F.sum("ON_PROMO").alias("promo_lines"), F.count("ON_PROMO").alias("lines"),
+        F.sum(promoted).alias("depth"), F.count(promoted).alias("depths")))
     basket_mean = (master.groupBy("BASKET_ID").agg(F.sum("SALES_VALUE").alias("_b"))
                    .agg(F.avg("_b")).scalar())
     stacked = rfm.select(F.explode(F.array(
@@ -181,16 +192,16 @@ def sales_summary(master: DataFrame, rfm: DataFrame) -> DataFrame:
     def median_of(measure: str) -> Column:
         return medians.where(F.col("measure") == measure).select("median").scalar()
 
-    return master.agg(
+    return by_category.agg(
         F.sum("SALES_VALUE").alias("total_revenue"),
-        (F.lit(100.0) * F.avg("ON_PROMO")).alias("promo_line_pct"),
-        F.avg(F.when(F.col("ON_PROMO") == 1, F.col("DISCOUNT_DEPTH"))).alias("avg_promo_depth"),
+        F.try_divide(F.lit(100.0) * F.sum("promo_lines"), F.sum("lines")).alias("promo_line_pct"),
+        F.try_divide(F.sum("depth"), F.sum("depths")).alias("avg_promo_depth"),
     ).select(
         "total_revenue", basket_mean.alias("avg_basket_value"), "promo_line_pct", "avg_promo_depth",
         median_of("monetary").alias("median_spend"),
         median_of("frequency").alias("median_frequency"),
-        _top_name(master, "DEPARTMENT").alias("top_department"),
-        _top_name(master, "COMMODITY_DESC").alias("top_category"),
+        _top_name(by_category, "DEPARTMENT").alias("top_department"),
+        _top_name(by_category, "COMMODITY_DESC").alias("top_category"),
     )
 
 

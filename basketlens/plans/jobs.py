@@ -254,9 +254,9 @@ def elasticity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.elasticity_pivot(_p(spark, data_dir).elasticities())
 
 
-def filtered_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elasticities with at least 20 weeks that are significant; no fallback."""
-    return elasticity.filtered_elasticity(_p(spark, data_dir).elasticities())
+def filtered_elasticity(spark: SparkSession, data_dir: str, min_obs: int = 20, sig_only: bool = True) -> DataFrame:
+    """Elasticities with at least ``min_obs`` weeks, by default only significant ones; no fallback."""
+    return elasticity.filtered_elasticity(_p(spark, data_dir).elasticities(), min_obs, sig_only)
 
 
 def channel_median_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,9 +264,9 @@ def channel_median_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.channel_median_effect(_p(spark, data_dir).elasticities())
 
 
-def channel_mean_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mean_effect(spark: SparkSession, data_dir: str, min_obs: int = 20, sig_only: bool = True) -> DataFrame:
     """Mean discount, display and mailer effect per segment over the filtered elasticities."""
-    return elasticity.channel_mean_effect(_p(spark, data_dir).elasticities())
+    return elasticity.channel_mean_effect(_p(spark, data_dir).elasticities(), min_obs, sig_only)
 
 
 def sensitivity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,13 +318,25 @@ def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Score ------------------------------------------------------------------------
 
-def score_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every offer for every fitted pair (the request table is all pairs × offers)."""
+def score_promotions(spark: SparkSession, data_dir: str, requests: DataFrame | None = None, duration_weeks: int = 4,
+                     gross_margin: float = 0.35) -> DataFrame:
+    """Score the offers of ``requests`` (category, segment, promo_key); by default every offer for every fitted pair."""
     p = _p(spark, data_dir)
     el = p.elasticities()
-    requests = el.select(F.col("COMMODITY_DESC").alias("category"), F.col("SEGMENT_NAME").alias("segment"),
-                         F.explode(F.array(*[F.lit(k) for k in promotions.OFFER_KEYS])).alias("promo_key"))
-    return promotions.score_promotions(requests, el, p.baselines())
+    if requests is None:
+        requests = el.select(F.col("COMMODITY_DESC").alias("category"), F.col("SEGMENT_NAME").alias("segment"),
+                             F.explode(F.array(*[F.lit(k) for k in promotions.OFFER_KEYS])).alias("promo_key"))
+    return promotions.score_promotions(requests, el, p.baselines(), duration_weeks, gross_margin)
+
+
+def scenario_grid(spark: SparkSession, data_dir: str, categories: list[str], segments: list[str] | None = None,
+                  duration_weeks: int = 4, gross_margin: float = 0.35) -> DataFrame:
+    """All offers for the eligible pairs of chosen categories, and of chosen segments if any; nothing is published."""
+    p = _p(spark, data_dir)
+    chosen = p.eligible().where(F.col("COMMODITY_DESC").isin(categories))
+    if segments is not None:
+        chosen = chosen.where(F.col("SEGMENT_NAME").isin(segments))
+    return promotions.promotion_grid(chosen, p.baselines(), len(categories), duration_weeks, gross_margin).select(*promotions.SCENARIO_COLUMNS)
 
 
 def score_promotion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,9 +344,11 @@ def score_promotion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).grid().select(*promotions.SCENARIO_COLUMNS)
 
 
-def best_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the best offer per pair by ROI."""
-    return _p(spark, data_dir).best().select(*promotions.SCENARIO_COLUMNS)
+def best_promotions(spark: SparkSession, data_dir: str, optimize_for: str = "promo_roi") -> DataFrame:
+    """Publish the best offer per pair by ROI; with another target, only return the best offers by it."""
+    p = _p(spark, data_dir)
+    best = p.best() if optimize_for == "promo_roi" else promotions.best_promotions(p.grid(), optimize_for)
+    return best.select(*promotions.SCENARIO_COLUMNS)
 
 
 def compare_pair_offers(spark: SparkSession, data_dir: str, category: str | None = None,
@@ -362,10 +376,10 @@ def top_opportunities(spark: SparkSession, data_dir: str, positive_margin: bool
     return promotions.top_opportunities(_p(spark, data_dir).best(), positive_margin)
 
 
-def promotion_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_recommendations(spark: SparkSession, data_dir: str, n_risks: int = 3, risk_lift: float | None = 0.5) -> DataFrame:
     """Typed findings from the best offers and the scenario grid."""
     p = _p(spark, data_dir)
-    return promotions.promotion_recommendations(p.best(), p.grid())
+    return promotions.promotion_recommendations(p.best(), p.grid(), n_risks=n_risks, risk_lift=risk_lift)
 
 
 # Allocate ---------------------------------------------------------------------
@@ -394,10 +408,11 @@ def replan_budget(spark: SparkSession, data_dir: str, total_budget: float = REPL
     return result_io.publish(plan, results_dir(spark, data_dir), "optimization_results").select(*REPLAN_COLUMNS)
 
 
-def evaluate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit and cost of the default optimal plan, re-evaluated from its discounts."""
+def evaluate_plan(spark: SparkSession, data_dir: str, plan: DataFrame | None = None) -> DataFrame:
+    """Profit and cost of ``plan`` (category, segment, discount), by default of the optimal plan."""
     p = _p(spark, data_dir)
-    plan = p.plan().select(*PAIR, F.col("optimal_discount").alias("discount"))
+    if plan is None:
+        plan = p.plan().select(*PAIR, F.col("optimal_discount").alias("discount"))
     return budget.evaluate_plan(p.allocation_inputs(), plan)
 
 

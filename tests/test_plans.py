@@ -45,6 +45,16 @@ def test_household_measures_read_only_needed_columns(spark, sf01):
                     "DEPARTMENT", "TOTAL_DISCOUNT", "DISCOUNT_DEPTH", "ON_PROMO"}
 
 
+@pytest.mark.parametrize("name", ["discount_histogram", "price_distribution", "sales_summary"])
+def test_reports_keep_their_first_pass(spark, sf01, name):
+    """What a first pass over the lines found is stored, so the rest of the plan scans them once more at most."""
+    from basketlens.plans.stages import stages_for
+
+    stages_for(spark, sf01).master()
+    plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^\]]*SALES_VALUE", plan)) <= 1
+
+
 def test_weekly_panel_reads_pruned_master(spark, sf01):
     from basketlens.operators import demand
     from basketlens.plans.stages import stages_for

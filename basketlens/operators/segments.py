@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from basketlens.functions.numeric import round_half_even
 from basketlens.functions.stats import exact_quantiles
 from basketlens.operators.households import HOUSEHOLD_RFM_SQL
 from basketlens.operators.kmeans import assign_clusters, assign_many, best_runs, fit_many, settle
+from basketlens.operators.silhouette import silhouettes
 from basketlens.session import cut_lineage
 
 CLUSTER_FEATURES = ["recency", "frequency", "monetary", "avg_spend_per_visit", "avg_discount_depth",
@@ -79,96 +78,9 @@ def clustering_cost(scaled: DataFrame, labels: DataFrame) -> DataFrame:
     return per_dim.agg(F.sum(F.col("ss") - F.col("s") * F.col("s") / F.col("n")).alias("inertia"))
 
 
-_SIL_TILE = 512
-
-
-def silhouettes(scaled: DataFrame, labels: DataFrame, label_cols: list[str], tile_size: int = _SIL_TILE) -> DataFrame:
-    """Mean Euclidean silhouette of several labelings of the same households at once.
-
-    ``labels`` has ``household_key`` and one integer column per labeling.
-    Returns one row per labeling: ``labeling`` (the column name) and
-    ``silhouette``.
-
-    The silhouette needs the mean distance from every household to every
-    cluster, so its work is quadratic by definition.  Households are hashed
-    into tiles of at most ``tile_size``; each pair of tiles is one distance
-    block computed once in NumPy, and a task adds up the blocks of each of its
-    tiles so that it emits one distance sum per household, labeling and
-    cluster, never the pairs themselves.
-    """
-    points = scaled.join(labels.select("household_key", *label_cols), on="household_key")
-    n = points.count()
-    if n == 0:
-        return points.sparkSession.createDataFrame([], "labeling string, silhouette double")
-    n_tiles = max(1, math.ceil(n / tile_size))
-    tiled = points.select("household_key", "features", F.array(*[F.col(c) for c in label_cols]).alias("labs"),
-                          F.pmod(F.xxhash64("household_key"), F.lit(n_tiles)).cast("int").alias("tile"))
-    tiles = cut_lineage(tiled.groupBy("tile").agg(
-        F.collect_list("household_key").alias("keys"),
-        F.collect_list("labs").alias("labs"),
-        F.collect_list("features").alias("feats"),
-    ))
-    n_clusters = int(max((v or 0) for v in labels.agg(*[F.max(c) for c in label_cols]).first())) + 1
-    left = tiles.select(F.col("tile").alias("a_tile"), F.col("keys").alias("a_keys"), F.col("labs").alias("a_labs"),
-                        F.col("feats").alias("a_feats"))
-    right = tiles.select(F.col("labs").alias("b_labs"), F.col("feats").alias("b_feats"))
-    # Every ordered pair of tiles is one block of the all-pairs distance matrix.
-    blocks = left.crossJoin(right)
-    n_lab = len(label_cols)
-
-    def block_sums(batches):
-        # Per household tile seen by this task: distance sums and member counts per
-        # labeling and cluster, added up over all the tile's blocks before emitting.
-        acc: dict[int, dict] = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                a = np.array([np.asarray(f, dtype=float) for f in row.a_feats])
-                b = np.array([np.asarray(f, dtype=float) for f in row.b_feats])
-                b_labs = np.array([np.asarray(v, dtype=int) for v in row.b_labs])
-                sq = (a * a).sum(axis=1)[:, None] - 2.0 * a @ b.T + (b * b).sum(axis=1)[None, :]
-                dist = np.sqrt(np.maximum(sq, 0.0))
-                entry = acc.get(row.a_tile)
-                if entry is None:
-                    entry = {"keys": np.asarray(row.a_keys, dtype=np.int64),
-                             "own": np.array([np.asarray(v, dtype=int) for v in row.a_labs]),
-                             "sum": np.zeros((n_lab, len(a), n_clusters)),
-                             "cnt": np.zeros((n_lab, n_clusters), dtype=np.int64)}
-                    acc[row.a_tile] = entry
-                for lab in range(n_lab):
-                    member = b_labs[:, lab][:, None] == np.arange(n_clusters)[None, :]
-                    entry["sum"][lab] += dist @ member
-                    entry["cnt"][lab] += member.sum(axis=0)
-        for entry in acc.values():
-            n_a = len(entry["keys"])
-            for lab in range(n_lab):
-                for c in np.nonzero(entry["cnt"][lab])[0]:
-                    yield pd.DataFrame({"household_key": entry["keys"],
-                                        "labeling": np.full(n_a, lab, dtype=np.int32),
-                                        "own": entry["own"][:, lab].astype(np.int32),
-                                        "CLUSTER": np.full(n_a, c, dtype=np.int32),
-                                        "dsum": entry["sum"][lab][:, c],
-                                        "cnt": np.full(n_a, entry["cnt"][lab][c], dtype=np.int64)})
-
-    partial = blocks.mapInPandas(
-        block_sums, "household_key long, labeling int, own int, CLUSTER int, dsum double, cnt long")
-    per_cluster = partial.groupBy("household_key", "labeling", "own", "CLUSTER").agg(
-        F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    per_point = per_cluster.groupBy("household_key", "labeling").agg(
-        F.max(F.when(F.col("CLUSTER") == F.col("own"), F.col("cnt"))).alias("own_n"),
-        F.max(F.when(F.col("CLUSTER") == F.col("own"), F.col("dsum"))).alias("own_sum"),
-        F.min(F.when(F.col("CLUSTER") != F.col("own"), F.col("dsum") / F.col("cnt"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_n") - 1)
-    s = (F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    means = per_point.groupBy("labeling").agg(F.avg(F.coalesce(s, F.lit(0.0))).alias("silhouette"))
-    names = F.element_at(F.array(*[F.lit(c) for c in label_cols]), F.col("labeling") + 1)
-    return means.select(names.alias("labeling"), "silhouette")
-
-
-def cluster_silhouette(scaled: DataFrame, labels: DataFrame, tile_size: int = _SIL_TILE) -> DataFrame:
+def cluster_silhouette(scaled: DataFrame, labels: DataFrame) -> DataFrame:
     """Mean Euclidean silhouette of one labeling (``CLUSTER``); one row: ``silhouette``."""
-    return silhouettes(scaled, labels, ["CLUSTER"], tile_size).select("silhouette")
+    return silhouettes(scaled, labels, ["CLUSTER"]).select("silhouette")
 
 
 def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int = 10, seed: int = 42) -> tuple[DataFrame, dict[int, ClusterFit]]:
@@ -176,7 +88,7 @@ def select_k(scaled: DataFrame, k_values: list[int] | None = None, starts: int =
 
     All k values and starts are fitted together (one scan per pass); the
     lowest-cost start per k is labelled, and the silhouettes of all those
-    labelings come from one shared pass over the distance blocks.
+    labelings share the passes over the households.
     """
     spark = scaled.sparkSession
     k_values = k_values or list(range(2, 8))

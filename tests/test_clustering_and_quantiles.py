@@ -117,7 +117,7 @@ def _numpy_silhouette(x, labels):
     return float(np.mean(out))
 
 
-def test_silhouettes_over_many_tiles_match_numpy(spark):
+def test_silhouettes_match_numpy(spark):
     rng = np.random.default_rng(21)
     x = np.concatenate([rng.normal(c, 0.7, size=(23, 3)) for c in ([0, 0, 0], [3, 0, 1], [0, 3, 2])])
     first = np.repeat([0, 1, 2], 23)
@@ -125,6 +125,20 @@ def test_silhouettes_over_many_tiles_match_numpy(spark):
     labels = spark.createDataFrame([(i, int(a), int(b)) for i, (a, b) in enumerate(zip(first, second))],
                                    "household_key bigint, g1 int, g2 int")
     got = {r["labeling"]: r["silhouette"]
-           for r in segments.silhouettes(_points(spark, x), labels, ["g1", "g2"], tile_size=7).collect()}
+           for r in segments.silhouettes(_points(spark, x), labels, ["g1", "g2"]).collect()}
     assert got["g1"] == pytest.approx(_numpy_silhouette(x, first), abs=1e-9)
     assert got["g2"] == pytest.approx(_numpy_silhouette(x, second), abs=1e-9)
+
+
+def test_silhouettes_of_more_households_than_cells_stay_close(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.standard_t(3, size=(1500, 8)) + c for c in (0.0, 2.0)])
+    x[:40] = x[0]  # equal households
+    halves = np.repeat([0, 1], 1500)
+    lone = np.where(np.arange(3000) == 7, 4, halves)
+    labels = spark.createDataFrame([(i, int(a), int(b)) for i, (a, b) in enumerate(zip(halves, lone))],
+                                   "household_key bigint, halves int, lone int")
+    got = {r["labeling"]: r["silhouette"]
+           for r in segments.silhouettes(_points(spark, x), labels, ["halves", "lone"], cells=1000).collect()}
+    assert got["halves"] == pytest.approx(_numpy_silhouette(x, halves), abs=1e-3)
+    assert got["lone"] == pytest.approx(_numpy_silhouette(x, lone), abs=1e-3)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import flag, plain_number
 from basketlens.functions.text import clean_label
+from basketlens.session import cut_lineage
 from basketlens.sources.feeds import FEED_SCHEMAS, ROW_ORDER
 
 TRANSACTION_COLUMNS = [c for c, _ in FEED_SCHEMAS["transaction_data"]]
@@ -35,6 +36,9 @@ MASTER_COLUMNS = (TRANSACTION_COLUMNS + PRODUCT_TEXTS
                   + ["INCOME_DESC", "HOUSEHOLD_SIZE_DESC", "INCOME_NUMERIC", "HH_SIZE_NUMERIC"]
                   + PRICING_COLUMNS + ["HAD_DISPLAY", "HAD_MAILER"] + WEEK_COLUMNS)
 
+# Most exposure files whose ranks are broadcast (about 24 MB).
+_BROADCAST_FILES = 1_000_000
+
 
 def first_per_key(df: DataFrame, keys: list[str], order_col: str = ROW_ORDER) -> DataFrame:
     """Keep the first row per key by ``order_col``; the order column is dropped."""
@@ -121,11 +125,17 @@ def exposure_lookup(causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:
     the feed's files, shifted past the row index.  With numeric values and a
     long ordering, ``min_by`` runs as a hash aggregate with partial results on
     every executor, so the exposure feed is never sorted to pick its rows.
+    The ranks are broadcast, two numbers per file, so the feed is not shuffled
+    to find them; only a feed of more than ``_BROADCAST_FILES`` files is.
     """
     keys = ["PRODUCT_ID", "STORE_ID", "WEEK_NO"]
-    files = causal.select(F.col(f"{order_col}.file").alias("_file")).distinct()
-    ranks = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_rank"))
-    positioned = causal.select(*keys, "display", "mailer", F.col(f"{order_col}.file").alias("_file"),
+    file = F.col(order_col).dropFields("row")
+    files = cut_lineage(causal.select(file.alias("_source")).distinct())
+    ranks = files.select(F.xxhash64("_source").alias("_file"),
+                         (F.row_number().over(Window.orderBy("_source")) - 1).cast("long").alias("_rank"))
+    if files.count() <= _BROADCAST_FILES:
+        ranks = F.broadcast(ranks)
+    positioned = causal.select(*keys, "display", "mailer", F.xxhash64(file).alias("_file"),
                                F.col(f"{order_col}.row").cast("long").alias("_row")).join(ranks, on="_file")
     order = F.col("_rank") * F.lit(1 << 40) + F.col("_row")
     return positioned.groupBy(*keys).agg(

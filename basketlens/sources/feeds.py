@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,7 @@ FEED_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 FEEDS = list(FEED_SCHEMAS)
 
-# Name of the column that records a row's stored position (file, row index).
+# Name of the column that records a row's stored position (file's part number, file, row index).
 ROW_ORDER = "_row_order"
 
 
@@ -79,19 +79,26 @@ def bind_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*bound, *extra)
 
 
+def part_number(file_name: Column) -> Column:
+    """Number of a ``part-<number>`` file (as text, part-100000 would precede part-99999), else null."""
+    after = F.substring_index(file_name, "part-", -1)
+    return F.substring_index(F.substring_index(after, "-", 1), ".", 1).try_cast("long")
+
+
 def read_feed(spark: SparkSession, root: str, name: str, with_order: bool = False) -> DataFrame:
     """Read one Parquet feed with its declared schema.
 
     With ``with_order`` the result carries ``_row_order``, a struct of the
-    source file path and the row's index inside it, so that "first row in
-    stored order" can be decided without a global sort.
+    source file's part number, its path and the row's index inside it, so that
+    "first row in stored order" can be decided without a global sort.
     """
     raw = spark.read.parquet(feed_path(root, name))
     bound = bind_schema(raw, name)
     if with_order:
         bound = bound.withColumn(
             ROW_ORDER,
-            F.struct(F.col("_metadata.file_path").alias("file"),
+            F.struct(part_number(F.col("_metadata.file_name")).alias("part"),
+                     F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.row_index").alias("row")),
         )
     return bound

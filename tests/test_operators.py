@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import title_case
 from basketlens.operators import demand, drivers, elasticity, prepare, promotions, segments
-from basketlens.sources.feeds import FEED_SCHEMAS, ROW_ORDER
+from basketlens.sources.feeds import FEED_SCHEMAS, ROW_ORDER, read_feed
 
 LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in FEED_SCHEMAS["transaction_data"])
 
@@ -114,6 +116,19 @@ def test_weekly_minimum_baskets_and_panel_minimum_weeks(spark):
     assert sorted(r["time_trend"] for r in kept) == list(range(20))
 
 
+def test_stored_order_follows_part_numbers(spark, tmp_path):
+    folder = tmp_path / "causal_data"
+    folder.mkdir()
+    for part, code in ((100000, "0"), (99999, "7")):
+        pq.write_table(pa.table({"PRODUCT_ID": [1], "STORE_ID": [1], "WEEK_NO": [5], "display": [code], "mailer": ["0"]}),
+                       folder / f"part-{part}-0a1b.c000.parquet")
+    causal = read_feed(spark, str(tmp_path), "causal_data", with_order=True)
+    lookup = prepare.exposure_lookup(causal)
+    assert [(r["_display"], r["_mailer"]) for r in lookup.collect()] == [(7.0, 0.0)]
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(PRODUCT_ID" in plan and "hashpartitioning(_file" not in plan
+
+
 def test_silhouette_example(spark):
     pts = spark.createDataFrame([(i, [float(x)]) for i, x in enumerate([0, 1, 2, 6, 8, 11])],
                                 "household_key bigint, features array<double>")

@@ -143,7 +143,8 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
     length).  Returns every run with its final centroids and cost (sum of
     squared distances to the nearest centroid).  A run has converged when the
     squared shifts of its centroids add up to at most ``tol`` times the mean
-    per-feature variance of the points.
+    per-feature variance of the points; a run that needs more than ``max_iter``
+    passes is an error.
     """
     first = points.select(F.size("features").alias("d")).first()
     if first is None:
@@ -182,6 +183,9 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
             r.centers = new_centers
             if shift <= threshold:
                 r.done = True
+    if not all(r.done for r in runs):
+        points.unpersist()
+        raise RuntimeError(f"k-means did not converge within {max_iter} passes; raise max_iter or tol")
     final = _lloyd_pass(points, runs, dims)
     for r in runs:
         r.cost = final.get(r.run_id, {"cost": math.inf})["cost"]
@@ -221,7 +225,7 @@ def assign_many(points: DataFrame, centers_by_name: dict[str, list[list[float]]]
     return points.select("household_key", *[_nearest(c).alias(name) for name, c in centers_by_name.items()])
 
 
-def settle(points: DataFrame, runs: list[Run], max_iter: int = 300) -> list[Run]:
+def settle(points: DataFrame, runs: list[Run], max_iter: int = 10_000) -> list[Run]:
     """Continue Lloyd passes on ``runs`` until no centroid moves at all.
 
     The convergence tolerance of ``fit_many`` stops a run once its centroids
@@ -249,6 +253,9 @@ def settle(points: DataFrame, runs: list[Run], max_iter: int = 300) -> list[Run]
                 moving.append(r)
             r.centers = new_centers
         active = moving
+    if active:
+        points.unpersist()
+        raise RuntimeError(f"centroids still moved after {max_iter} passes; raise max_iter")
     final = _lloyd_pass(points, runs, dims)
     for r in runs:
         r.cost = final.get(r.run_id, {"cost": math.inf})["cost"]

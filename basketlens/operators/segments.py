@@ -64,7 +64,7 @@ def household_clusters(scaled: DataFrame, k: int = 4, starts: int = 10, seed: in
                        max_iter: int = 300, tol: float = 1e-4) -> ClusterFit:
     """K-means on the standardized features; the seeded k-means++ start with the lowest cost wins."""
     runs = fit_many(scaled, [k], starts, seed=seed, max_iter=max_iter, tol=tol)
-    best = settle(scaled, [best_runs(runs)[k]], max_iter)[0]
+    best = settle(scaled, [best_runs(runs)[k]])[0]
     centers = [list(map(float, c)) for c in best.centers]
     return ClusterFit(assign_clusters(scaled, centers), centers, float(best.cost), k)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import read_table, shuffle_partitions, store
+from basketlens.llm.tables import ROW_KEY, read_table, shuffle_partitions, store, with_row_key
 from basketlens.session import ship_package
 
 HASH_BITS = 63
@@ -127,33 +127,40 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [hashlib.sha256((text or b"").lower()).digest() for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], names=["doc_id", "digest"])
+        digests = [hashlib.sha256((text or b"").lower()).digest() for text in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(digests, pa.binary())],
+                                         names=[ROW_KEY, "doc_id", "digest"])
+
+
+def _verdicts(keyed: DataFrame, id_col: str, text_col: str, **index_options) -> DataFrame:
+    """The result of ``exact_duplicates`` with the key of each row."""
+    index = build_index(keyed, id_col, text_col, **index_options)
+    rows = keyed.select(ROW_KEY, F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
+    digests = store(rows.mapInArrow(_digests, f"{ROW_KEY} long, doc_id long, digest binary"), "text-digests")
+    last = digests.groupBy("digest").agg(F.max(F.struct("doc_id", ROW_KEY)).alias("last"))
+    entries = store(index.join(last, "digest").select("*", F.col("last")[ROW_KEY].alias("keep_row")).drop("last"), "text-entries")
+    return digests.join(entries, "digest").select(
+        ROW_KEY, "doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col(ROW_KEY) == F.col("keep_row")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"), "bucket")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **index_options) -> DataFrame:
     """One row per document: the document that stays for its text, and the size of its group.
 
     Texts are equal when identical after lower-casing A-Z; a null text counts
-    as empty.  Of equal texts the row with the largest id stays.  Rows that
-    repeat an id count as copies of each other and share one verdict.  Rows
-    without an id stay only if no copy has one.  Other columns are ignored.
-    An empty table gives an empty result.
+    as empty.  Of equal texts one row stays, with the largest id; a row
+    without an id stays only if no copy has one.  Rows that repeat an id are
+    judged one by one.  Other columns are ignored.  An empty table gives an
+    empty result.
     """
-    index = build_index(docs, id_col, text_col, **index_options)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
-    digests = rows.mapInArrow(_digests, "doc_id long, digest binary")
-    return digests.join(index, "digest").select(
-        "doc_id", "keep_id", F.col("copies").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"), "bucket")
+    return _verdicts(with_row_key(docs), id_col, text_col, **index_options).drop(ROW_KEY)
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; rows without an id all do."""
-    verdicts = exact_duplicates(docs, id_col, text_col)
-    dropped = verdicts.filter(~F.col("kept")).select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    """One row of ``docs`` for each distinct text, with all its columns."""
+    keyed = store(with_row_key(docs), "keyed-documents")
+    dropped = _verdicts(keyed, id_col, text_col).filter(~F.col("kept")).select(ROW_KEY)
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

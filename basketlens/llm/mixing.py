@@ -13,7 +13,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import ranked, read_table, store
+from basketlens.llm.tables import ROW_KEY, ranked, read_table, store, with_row_key
 
 MOST_COPIES = 3
 OFFSETS = 32
@@ -71,6 +71,26 @@ def _closest_offsets(rows: DataFrame, targets: DataFrame, most_copies: int, seed
     return totals.select("of_source", "source_size", "target", misses["offset"].alias("offset"))
 
 
+def _mix(keyed: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 7,
+         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The result of ``mix`` with the key of each row.
+
+    Rows are drawn by id, and those without one by their text.
+    """
+    doc_id, text_hash = F.col(id_col).cast("long"), F.xxhash64(F.col(text_col))
+    sizes = store(keyed.select(ROW_KEY, doc_id.alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                               word_count(F.col(text_col)).alias("size"), text_hash.alias("text_hash"),
+                               F.coalesce(doc_id, text_hash).alias("drawn_by")), "sizes")
+    targets = source_targets(sizes, weights, most_copies).withColumnRenamed("source", "of_source")
+    order = [F.xxhash64(F.lit(seed), "drawn_by"), "drawn_by", "doc_id", "size", "text_hash"]
+    rows = store(ranked(sizes, ["source"], order, "drawn_by", "rank"), "ranked-sizes")
+    offsets = _closest_offsets(rows, targets, most_copies, seed)
+    return (rows.join(offsets, F.col("source").eqNullSafe(F.col("of_source")))
+            .withColumn("copies", _copies(F.col("offset"), most_copies).cast("int"))
+            .select(ROW_KEY, "doc_id", "source", "size", "source_size", "target", "copies",
+                    (F.col("copies") * F.col("size")).alias("taken")))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 7,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per document: how many copies the mix takes, with its source's size and target.
@@ -80,23 +100,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int
     one by one.  The result depends on the rows and the seed only.  An empty
     table gives an empty result.
     """
-    sizes = store(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                              word_count(F.col(text_col)).alias("size")), "sizes")
-    targets = source_targets(sizes, weights, most_copies).withColumnRenamed("source", "of_source")
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size"]
-    rows = store(ranked(sizes, ["source"], order, "doc_id", "rank"), "ranked-sizes")
-    offsets = _closest_offsets(rows, targets, most_copies, seed)
-    return (rows.join(offsets, F.col("source").eqNullSafe(F.col("of_source")))
-            .withColumn("copies", _copies(F.col("offset"), most_copies).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+    return _mix(with_row_key(docs), weights, most_copies, seed, id_col, text_col, source_col).drop(ROW_KEY)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it, with all its columns; rows without an id are taken once."""
-    copies = mix(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col(id_col) == F.col("_id"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-            .filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    """``docs`` with each row repeated as often as the mix takes it, with all its columns."""
+    keyed = store(with_row_key(docs), "keyed-documents")
+    copies = _mix(keyed, id_col=id_col, **options).filter("copies > 0").select(ROW_KEY, F.col("copies").alias("_copies"))
+    return (keyed.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

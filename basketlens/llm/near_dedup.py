@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketlens.llm.components import connected_components
-from basketlens.llm.tables import read_table, shuffle_partitions, store
+from basketlens.llm.tables import ROW_KEY, read_table, shuffle_partitions, store, with_row_key
 from basketlens.session import ship_package
 
 CODE_BITS, RADIUS = 23, 3
@@ -52,10 +52,10 @@ def simhash(text: bytes, shingle_words: int, seed: int) -> int:
 def _fingerprints(shingle_words: int, seed: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.fromiter((simhash(text or b"", shingle_words, seed) for text in batch.column(1).to_pylist()),
+            values = np.fromiter((simhash(text or b"", shingle_words, seed) for text in batch.column(2).to_pylist()),
                                  np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values.view(np.int64))],
+                                             names=[ROW_KEY, "doc_id", "fingerprint"])
     return run
 
 
@@ -183,6 +183,28 @@ def _compare(max_bits: int) -> Callable:
     return run
 
 
+def _groups(keyed: DataFrame, shingle_words: int, max_bits: int, seed: int = 42,
+            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The result of ``near_duplicates`` with the key of each row, and whether it is the one of its group that stays."""
+    spark = keyed.sparkSession
+    ship_package(spark)
+    rows = keyed.select(ROW_KEY, F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
+    prints = store(rows.mapInArrow(_fingerprints(shingle_words, seed), f"{ROW_KEY} long, doc_id long, fingerprint long"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY)
+    distinct = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    at_anchors = distinct.select("fingerprint").mapInArrow(_to_anchors(max_bits), "anchor long, fingerprint long")
+    links = (at_anchors.repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_compare(max_bits), "a long, b long"))
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    named = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    first = named.groupBy("component").agg(F.min("first").alias("first"))
+    members = named.select("fingerprint", "component").join(first, "component").select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col(f"first.{ROW_KEY}").alias("keep_row"))
+    return prints.join(members, "fingerprint").select(
+        ROW_KEY, "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+        (F.col(ROW_KEY) == F.col("keep_row")).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, seed: int = 42,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its SimHash fingerprint and the group it can reach over near-equal fingerprints.
@@ -193,28 +215,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, seed: in
     like any other.  Rows that repeat an id each give a row.  Other columns
     are ignored; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
-    prints = store(rows.mapInArrow(_fingerprints(shingle_words, seed), "doc_id long, fingerprint long"), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    at_anchors = distinct.select("fingerprint").mapInArrow(_to_anchors(max_bits), "anchor long, fingerprint long")
-    links = (at_anchors.repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_compare(max_bits), "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
-    named = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = named.select("fingerprint", "component").join(first, "component").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _groups(with_row_key(docs), shingle_words, max_bits, seed, id_col, text_col).drop(ROW_KEY, "kept")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, with all their columns; rows without an id all stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col=id_col, text_col=text_col)
-    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    """One row of ``docs`` for each group, with all its columns: that with the smallest id, or any if none has one."""
+    keyed = store(with_row_key(docs), "keyed-documents")
+    dropped = _groups(keyed, shingle_words, max_bits, id_col=id_col, text_col=text_col).filter(~F.col("kept")).select(ROW_KEY)
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = "_row_key"
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +24,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for each row, since ids may repeat or be missing.
+
+    Another read may number the rows differently, so store the result before
+    reading it twice.
+    """
+    return df.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

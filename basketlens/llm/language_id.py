@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import read_table
+from basketlens.llm.tables import read_table, store
 from basketlens.session import ship_package
 
 FEATURES = 1 << 14
 MIXER = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 PART = 1 << 16  # characters of a text hashed at once
 UNKNOWN = "und"
-MOST_LANGUAGES = 100
 
 
 def ngrams(text: str) -> Iterator[np.ndarray]:
@@ -59,11 +58,9 @@ class LanguageModel:
         """The likeliest language and its probability; ``und`` and 0 without a letter."""
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
-        total, n = np.zeros(len(self.languages)), 0
-        for grams in ngrams(text):
-            total += self.weights[grams].sum(axis=0, dtype=np.float64)
-            n += len(grams)
-        chances = softmax((total / n + self.bias) / self.temperature)
+        found = frequencies(text)
+        used = np.flatnonzero(found)
+        chances = softmax((found[used] @ self.weights[used] + self.bias) / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -72,18 +69,26 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit_ftrl(rows: np.ndarray, labels: np.ndarray, n_labels: int, rounds: int = 8, step: float = 0.5,
+SparseRow = tuple[np.ndarray, np.ndarray]  # the features that occur, and their values
+
+
+def fit_ftrl(rows: list[SparseRow], labels: np.ndarray, n_labels: int, rounds: int = 8, step: float = 0.5,
              l1: float = 0.02, l2: float = 0.5, batch: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (features by labels) and bias of the penalised regression."""
-    sums, squares = np.zeros((rows.shape[1] + 1, n_labels)), np.zeros((rows.shape[1] + 1, n_labels))
+    """Weights (features by labels) and bias of the penalised regression; labels count alike, however many rows they have."""
+    share = len(rows) / n_labels / np.maximum(1, np.bincount(labels, minlength=n_labels))
+    sums, squares = np.zeros((FEATURES + 1, n_labels)), np.zeros((FEATURES + 1, n_labels))
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for part in np.array_split(order.permutation(len(rows)), max(1, len(rows) // batch)):
-            used = np.append(np.flatnonzero(rows[part].any(axis=0)), rows.shape[1])
-            x = np.column_stack((rows[np.ix_(part, used[:-1])], np.ones(len(part))))
+            used, at = np.unique(np.concatenate([rows[n][0] for n in part]), return_inverse=True)
+            x = np.zeros((len(part), len(used) + 1))
+            x[np.repeat(np.arange(len(part)), [len(rows[n][0]) for n in part]), at] = np.concatenate([rows[n][1] for n in part])
+            x[:, -1] = 1
+            used = np.append(used.astype(np.int64), FEATURES)
             weights = _leader(sums[used], squares[used], step, l1, l2)
             error = softmax(x @ weights)
             error[np.arange(len(part)), labels[part]] -= 1
+            error *= share[labels[part], None]
             slope = x.T @ error / len(part)
             grown = squares[used] + slope ** 2
             sums[used] += slope - (np.sqrt(grown) - np.sqrt(squares[used])) / step * weights
@@ -97,10 +102,14 @@ def _leader(sums: np.ndarray, squares: np.ndarray, step: float, l1: float, l2: f
     return -shrunk / ((1 + np.sqrt(squares)) / step + l2)
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
+def calibrate(rows: list[SparseRow], labels: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> float:
     """The temperature under which the true labels are likeliest."""
     choices = np.geomspace(0.02, 20, 121)
-    losses = [-np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in choices]
+    losses = np.zeros(len(choices))
+    for at in range(0, len(rows), 1000):  # bounds the memory for many languages
+        scores = np.array([values @ weights[features] for features, values in rows[at:at + 1000]]) + bias
+        true = np.arange(len(scores)), labels[at:at + 1000]
+        losses -= [np.log(softmax(scores / t)[true] + 1e-12).sum() for t in choices]
     return float(choices[int(np.argmin(losses))])
 
 
@@ -122,42 +131,43 @@ def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [frequencies(text.as_py()) for text in batch.column(1)]
         used = [np.flatnonzero(row) for row in rows]
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(used, pa.list_(pa.int64())),
-            pa.array([row[u] for row, u in zip(rows, used)], pa.list_(pa.float64()))], names=["lang", "features", "tf"])
+            batch.column(0), pa.array([u.astype(np.uint16).tobytes() for u in used], pa.binary()),
+            pa.array([row[u].astype(np.float32).tobytes() for row, u in zip(rows, used)], pa.binary())], names=["lang", "features", "tf"])
 
 
 def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang; no nulls in text and lang).
 
     Document frequencies count every row.  The regression is fitted to about
-    ``per_language`` rows of each of the MOST_LANGUAGES commonest languages,
-    picked by the hash of their id; a fifth of these sets the temperature
-    instead.
+    ``per_language`` rows of every language, picked by the hash of their id
+    and text; every fifth of these sets the temperature instead.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     found = dict(labelled.select("text").mapInArrow(_document_frequency, "feature long, n long")
                  .groupBy("feature").agg(F.sum("n")).collect())
-    languages = (labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
-                 .orderBy(F.desc("_rows"), "_lang").limit(MOST_LANGUAGES))
-    chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = (labelled.join(F.broadcast(languages), F.col("lang") == F.col("_lang"))
-              .filter(chance < F.lit(per_language) / F.col("_rows")).select("lang", "text")
-              .mapInArrow(_sparse_rows, "lang string, features array<long>, tf array<double>").collect())
-    names = sorted({row.lang for row in sample})
-    if not names:
+    languages = store(labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_rows")), "languages")
+    chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    sample = store(labelled.join(languages, F.col("lang") == F.col("_lang"))
+                   .filter(chance < F.lit(per_language) / F.col("_rows")).select("lang", "text")
+                   .mapInArrow(_sparse_rows, "lang string, features binary, tf binary"), "language-sample")
+    picked = sorted((row.lang, bytes(row.features), bytes(row.tf)) for row in sample.toLocalIterator())
+    if not picked:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
+    names = sorted({lang for lang, _, _ in picked})
+    number = {lang: n for n, lang in enumerate(names)}
+    labels = np.array([number[lang] for lang, _, _ in picked])
     idf = np.log((1 + found[FEATURES]) / (1 + np.array([found[n] for n in range(FEATURES)]))) + 1
-    sample.sort(key=lambda row: (row.lang, row.features, row.tf))
-    rows = np.zeros((len(sample), FEATURES), np.float32)
-    for n, row in enumerate(sample):
-        rows[n, row.features] = row.tf
-    rows *= idf
-    scale = 1 / max(1e-12, float(np.sqrt((rows ** 2).sum(axis=1)).mean()))
-    labels = np.array([names.index(row.lang) for row in sample])
-    aside = np.arange(len(sample)) % 5 == 4
-    weights, bias = fit_ftrl(rows[~aside] * np.float32(scale), labels[~aside], len(names))
-    temperature = calibrate(rows[aside] @ (weights * scale) + bias, labels[aside]) if aside.any() else 1.0
+    rows = []
+    for _, features, tf in picked:
+        used = np.frombuffer(features, np.uint16)
+        rows.append((used, (np.frombuffer(tf, np.float32) * idf[used]).astype(np.float32)))
+    scale = 1 / max(1e-12, float(np.mean([np.sqrt((values ** 2).sum()) for _, values in rows])))
+    rows = [(used, values * np.float32(scale)) for used, values in rows]
+    aside = (np.arange(len(rows)) - np.searchsorted(labels, labels)) % 5 == 4  # within each language, so that none is left out
+    learned, held = ([rows[n] for n in np.flatnonzero(which)] for which in (~aside, aside))
+    weights, bias = fit_ftrl(learned, labels[~aside], len(names))
+    temperature = calibrate(held, labels[aside], weights, bias) if held else 1.0
     return LanguageModel(names, (weights * scale * idf[:, None]).astype(np.float32), bias, temperature)
 
 

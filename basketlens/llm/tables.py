@@ -13,14 +13,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = "_row_key"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and return the written table.
 
     Later steps read the files, so a lost executor never repeats the work
     behind them and every reader sees the same rows.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import let, read_table, store
+from basketlens.llm.tables import ROW_KEY, let, read_table, store, with_row_key
 
 # Kinds of secrets in the order of the report: the pattern, the group that
 # holds the value, and its shortest length.
@@ -50,16 +50,16 @@ def _spans(text: Column, order: int, kind: str) -> Column:
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """Per row its id, owner and the spans that may be secrets, in order of start and kind."""
+    """Per row its key, id, owner and the spans that may be secrets, in order of start and kind."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = F.sort_array(F.concat(*[_spans(text, n, kind) for n, kind in enumerate(KINDS)]))
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(owner_col).cast("string").alias("owner"), spans.alias("spans"))
+    return with_row_key(docs).select(ROW_KEY, F.col(id_col).cast("long").alias("doc_id"), F.col(owner_col).cast("string").alias("owner"), spans.alias("spans"))
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
     """Per value: the distinct documents and distinct owners that hold it; unknown owners count as one."""
-    held = (candidates.select("doc_id", F.coalesce("owner", F.lit("")).alias("owner"), F.explode("spans.value_hash").alias("value_hash"))
-            .groupBy("value_hash", "owner", "doc_id").agg(F.lit(1).alias("one")))
+    held = (candidates.select(ROW_KEY, F.coalesce("owner", F.lit("")).alias("owner"), F.explode("spans.value_hash").alias("value_hash"))
+            .groupBy("value_hash", "owner", ROW_KEY).agg(F.lit(1).alias("one")))
     by_owner = held.groupBy("value_hash", "owner").agg(F.count("one").alias("documents"))
     return by_owner.groupBy("value_hash").agg(F.sum("documents").alias("n_documents"), F.count("owner").alias("n_owners"))
 
@@ -77,20 +77,20 @@ def scan_secrets(docs: DataFrame, example_owners: int = 2, id_col: str = "doc_id
     """One row per document with its secrets, and how many look live or like copied examples.
 
     A value held by ``example_owners`` owners or more is an example.  A null
-    text counts as empty and has no secrets.  Rows that repeat an id each give
-    a row; their spans are judged alike.  An empty table gives an empty result.
+    text counts as empty and has no secrets.  Rows that repeat an id, or
+    have none, each give a row.  An empty table gives an empty result.
     """
     candidates = store(find_candidates(docs, id_col, text_col, owner_col), "secret-candidates")
     owners = value_owners(candidates).withColumn("example", F.col("n_owners") >= example_owners)
-    held = candidates.select("doc_id", F.explode("spans.value_hash").alias("value_hash")).distinct()
-    verdicts = (held.join(owners, "value_hash").groupBy(F.col("doc_id").alias("_id"))
+    held = candidates.select(ROW_KEY, F.explode("spans.value_hash").alias("value_hash")).distinct()
+    verdicts = (held.join(owners, "value_hash").groupBy(ROW_KEY)
                 .agg(F.collect_list(F.when(F.col("example"), F.col("value_hash"))).alias("examples")))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     copied = F.coalesce("examples", F.array().cast("array<binary>"))
     kept = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS) | ~F.array_contains(copied, s["value_hash"]))
     live = F.filter("spans", lambda s: ~F.array_contains(copied, s["value_hash"]))
     counts = [_number(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
-    return candidates.join(verdicts, F.col("doc_id") == F.col("_id"), "left").select(
+    return candidates.join(verdicts, ROW_KEY, "left").select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(kept).alias("spans"),
         F.size(live).cast("long").alias("n_live"), (F.size("spans") - F.size(live)).cast("long").alias("n_examples"))
 

@@ -1,10 +1,10 @@
-"""Exact duplicates by an extendible-hash index kept on shared files.
+"""Exact duplicates by sorting texts within ranges of their hashes.
 
-Every distinct text has one entry in the index, filed by the leading bits of
-its hash.  Each task owns one range of hashes.  A bucket that overflows is
-split on the next bit, which doubles the directory where it must, so buckets
-stay small however unevenly a range fills up.  Different texts with the same
-hash are chained, and texts count as equal only if their bytes are.
+Each task owns one range of hashes and meets equal texts one after another.
+Different texts with the same hash are told apart, and texts count as equal only
+if their bytes are.  Every distinct text has one entry in a stored table, labelled
+with a bucket: the leading bits of its hash, as many as keep buckets small however
+unevenly a range fills up.  Documents find their entry by SHA-256 digest.
 """
 
 from __future__ import annotations

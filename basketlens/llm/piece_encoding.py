@@ -159,6 +159,26 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "ids_crc32", "decodes", "piece_ids")
 
 
+def _decode(pieces: tuple[str, ...], scores: tuple[float, ...]) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(pieces, scores)
+        for batch in batches:
+            texts = [codec.decode(np.array(ids.as_py() or [], np.int32)) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+    return run
+
+
+def decode_pieces(coded: DataFrame, model_path: str, id_col: str = "doc_id", pieces_col: str = "piece_ids") -> DataFrame:
+    """One row per row of ``coded``: its id and the text that its piece ids spell.
+
+    Without pieces the text is empty.  Other columns are ignored; an empty
+    table gives an empty result.
+    """
+    ship_package(coded.sparkSession)
+    rows = coded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(pieces_col).cast("array<int>").alias("piece_ids"))
+    return rows.mapInArrow(_decode(*Vocabulary.read(model_path)), "doc_id long, text string")
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as SentencePiece ids."""
     return encode_pieces(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -28,7 +28,7 @@ from basketlens.session import ship_package
 
 GROUPS = 16  # of letters, by code point
 MOST_COUNT = 62  # letters of one group that a cell tells apart
-CELL_WORDS = 20_000
+CELL_WORDS = 1_000
 CHUNK = 1 << 18  # searches under way at a time
 HELD_WORDS = 200_000  # counted by a task before it passes them on
 

@@ -3,8 +3,9 @@
 Choosing k compares several cluster counts, each with several seeded starts.
 Fitting them one after another costs one Spark job per start and iteration;
 here every pass over the households serves all runs together.  Each task
-reduces its rows to per-run, per-cluster sums (a few hundred numbers), so
-only centroids, never households, reach the driver.
+reduces its rows to per-run, per-cluster sums (a few hundred numbers), and the
+executors add these up.  The driver gets one row per run and cluster, however
+many tasks and households there are.
 
 Seeding is k-means++: every new center is drawn with probability
 proportional to the squared distance to the nearest chosen center, using a
@@ -18,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,47 +92,53 @@ def _seed_round(points: DataFrame, runs: list[Run], step: int, seed: int, dims:
         yield pd.DataFrame([(run_id, *b) for run_id, b in best.items()], columns=["run", "score", "point"])
 
     # One candidate per task and run; the best score per run wins.
-    got = points.mapInPandas(pick, "run int, score double, point array<double>").toPandas()
-    by_run = {}
-    if len(got):
-        best = got.loc[got.groupby("run")["score"].idxmax()]
-        by_run = {int(r.run): np.asarray(r.point, dtype=float) for r in best.itertuples(index=False)}
+    candidates = points.mapInPandas(pick, "run int, score double, point array<double>")
+    best = candidates.groupBy("run").agg(F.max(F.struct("score", "point"))["point"].alias("point")).collect()
+    by_run = {r.run: np.asarray(r.point, dtype=float) for r in best}
     for r in need:
         if r.run_id in by_run:
             r.centers.append(by_run[r.run_id])
 
 
-def _lloyd_pass(points: DataFrame, runs: list[Run], dims: int) -> dict[int, dict]:
-    """One assignment pass: per run and cluster the member count and feature sums, plus cost."""
-    cents = {r.run_id: np.array(r.centers) for r in runs}
+def cluster_sums(points: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
+    """One row per run and non-empty cluster: members, cost (squared distances) and feature sums, in one array.
+
+    ``centers`` holds the centers of each run.  A task adds up its own rows;
+    the sums of all tasks are then added in the order of the tasks, so that a
+    repeated pass gives the same result to the last digit.
+    """
+    dims = len(next(iter(centers.values()))[0])
 
     def partial(batches):
-        totals = {run_id: np.zeros((len(c), 2 + dims)) for run_id, c in cents.items()}  # members, cost, feature sums
+        totals = {run_id: np.zeros((len(c), 2 + dims)) for run_id, c in centers.items()}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = _features(pdf, dims)
-            for run_id, c in cents.items():
+            for run_id, c in centers.items():
                 d = _sq_dist(x, c)
                 lab = d.argmin(axis=1)
                 best = d[np.arange(len(x)), lab]
                 np.add.at(totals[run_id], lab, np.column_stack((np.ones(len(x)), best, x)))
-        rows = [(run_id, j, int(row[0]), *row[1:].tolist()) for run_id, t in totals.items() for j, row in enumerate(t) if row[0]]
-        yield pd.DataFrame(rows, columns=["run", "cluster", "n", "cost"] + [f"s{i}" for i in range(dims)])
-
-    schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dims))
-    # Each task returns one row per run and cluster; adding those few rows up
-    # needs no shuffle (one-level tree aggregation, as in MLlib's k-means).
-    parts = points.mapInPandas(partial, schema).toPandas()
-    totals = parts.groupby(["run", "cluster"], as_index=False).sum()
+        task = TaskContext.get().partitionId()
+        rows = [(run_id, j, task, row.tolist()) for run_id, t in totals.items() for j, row in enumerate(t) if row[0]]
+        yield pd.DataFrame(rows, columns=["run", "cluster", "task", "sums"])
+
+    parts = points.mapInPandas(partial, "run int, cluster int, task int, sums array<double>")
+    in_order = F.sort_array(F.collect_list(F.struct("task", "sums")))
+    added = F.aggregate(in_order, F.array_repeat(F.lit(0.0), 2 + dims), lambda total, part: F.zip_with(total, part["sums"], lambda a, b: a + b))
+    return parts.groupBy("run", "cluster").agg(added.alias("sums"))
+
+
+def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict]:
+    """One assignment pass: per run and cluster the member count and feature sums, plus cost."""
     result: dict[int, dict] = {}
-    sums_cols = [f"s{i}" for i in range(dims)]
-    for row in totals.itertuples(index=False):
-        rec = row._asdict()
-        entry = result.setdefault(int(rec["run"]), {"cost": 0.0, "n": {}, "sum": {}})
-        entry["cost"] += float(rec["cost"])
-        entry["n"][int(rec["cluster"])] = int(rec["n"])
-        entry["sum"][int(rec["cluster"])] = np.array([rec[c] for c in sums_cols], dtype=float)
+    for row in sorted(cluster_sums(points, {r.run_id: np.array(r.centers) for r in runs}).collect()):
+        entry = result.setdefault(row.run, {"cost": 0.0, "n": {}, "sum": {}})
+        members, cost, *sums = row.sums
+        entry["cost"] += cost
+        entry["n"][row.cluster] = int(members)
+        entry["sum"][row.cluster] = np.array(sums)
     return result
 
 
@@ -167,7 +174,7 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
         active = [r for r in runs if not r.done]
         if not active:
             break
-        stats = _lloyd_pass(points, active, dims)
+        stats = _lloyd_pass(points, active)
         for r in active:
             s = stats.get(r.run_id)
             if s is None:
@@ -186,7 +193,7 @@ def fit_many(points: DataFrame, ks: list[int], starts: int, seed: int = 42,
     if not all(r.done for r in runs):
         points.unpersist()
         raise RuntimeError(f"k-means did not converge within {max_iter} passes; raise max_iter or tol")
-    final = _lloyd_pass(points, runs, dims)
+    final = _lloyd_pass(points, runs)
     for r in runs:
         r.cost = final.get(r.run_id, {"cost": math.inf})["cost"]
     points.unpersist()
@@ -235,13 +242,12 @@ def settle(points: DataFrame, runs: list[Run], max_iter: int = 10_000) -> list[R
     """
     if not runs:
         return runs
-    dims = len(runs[0].centers[0])
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     active = list(runs)
     for _ in range(max_iter):
         if not active:
             break
-        stats = _lloyd_pass(points, active, dims)
+        stats = _lloyd_pass(points, active)
         moving = []
         for r in active:
             s = stats.get(r.run_id)
@@ -256,7 +262,7 @@ def settle(points: DataFrame, runs: list[Run], max_iter: int = 10_000) -> list[R
     if active:
         points.unpersist()
         raise RuntimeError(f"centroids still moved after {max_iter} passes; raise max_iter")
-    final = _lloyd_pass(points, runs, dims)
+    final = _lloyd_pass(points, runs)
     for r in runs:
         r.cost = final.get(r.run_id, {"cost": math.inf})["cost"]
     points.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import budget, campaigns, demand, drivers, elasticity, planning, prepare, promotions, reports, segments
 from basketlens.plans.stages import stages_for
-from basketlens.session import ensure_checkpoint_dir, results_dir
+from basketlens.session import results_dir
 from basketlens.sources import feeds as feed_io
 from basketlens.sources import results as result_io
 from basketlens.streaming import clean_lines, live_campaigns
@@ -329,14 +329,20 @@ def score_promotions(spark: SparkSession, data_dir: str, requests: DataFrame | N
     return promotions.score_promotions(requests, el, p.baselines(), duration_weeks, gross_margin)
 
 
-def scenario_grid(spark: SparkSession, data_dir: str, categories: list[str], segments: list[str] | None = None,
+def scenario_grid(spark: SparkSession, data_dir: str, categories: list[str] | None = None, segments: list[str] | None = None,
                   duration_weeks: int = 4, gross_margin: float = 0.35) -> DataFrame:
-    """All offers for the eligible pairs of chosen categories, and of chosen segments if any; nothing is published."""
+    """All offers for the eligible pairs of chosen categories and segments; nothing is published.
+
+    Without ``categories``, the ten with most baseline volume are taken.
+    """
     p = _p(spark, data_dir)
-    chosen = p.eligible().where(F.col("COMMODITY_DESC").isin(categories))
+    chosen = p.eligible()
+    if categories is not None:
+        chosen = chosen.where(F.col("COMMODITY_DESC").isin(categories))
     if segments is not None:
         chosen = chosen.where(F.col("SEGMENT_NAME").isin(segments))
-    return promotions.promotion_grid(chosen, p.baselines(), len(categories), duration_weeks, gross_margin).select(*promotions.SCENARIO_COLUMNS)
+    return promotions.promotion_grid(chosen, p.baselines(), 10 if categories is None else len(categories),
+                                     duration_weeks, gross_margin).select(*promotions.SCENARIO_COLUMNS)
 
 
 def score_promotion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,22 +606,24 @@ def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming --------------------------------------------------------------------
 
 def _line_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None, str, str]:
-    """Folder and file pattern of the purchase-line feed, and the result and checkpoint folders of stream ``name``."""
-    root = results_dir(spark, data_dir).rstrip("/")
-    base = (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+    """Folder and file pattern of the purchase-line feed, and the result and progress folders of stream ``name``.
+
+    Progress lies within the result folder: whoever removes the results, or
+    chooses another folder for them, starts the stream anew.
+    """
+    folder = f"{results_dir(spark, data_dir).rstrip('/')}/{name}_stream"
     source, pattern = feed_io.feed_path(data_dir, "transaction_data"), None
-    if os.path.isfile(source):
+    if result_io.is_file(spark, source):
         # A feed stored as one file: stream its folder, limited to that file name.
         source, pattern = os.path.split(source)
-    return source, pattern, f"{root}/{name}_stream", f"{base}/basketlens/streams/{name}-{root.rsplit('/', 1)[-1]}"
+    return source, pattern, folder, f"{folder}/_progress"
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the purchase-line feed as a stream and return the cleaned table written so far.
 
-    Progress and the seen-row state live in a fixed checkpoint folder per
-    data folder, so calling this again resumes the same stream: files already
-    processed are skipped and no line is written twice.
+    Calling this again resumes the same stream: files already processed are
+    skipped and no line is written twice.
     """
     source, pattern, sink, checkpoint = _line_stream(spark, data_dir, "clean_lines")
     return clean_lines.run_clean_lines(spark, source, sink, checkpoint, file_pattern=pattern)

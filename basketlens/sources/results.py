@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     """Bytes, number of files and time of change of a file or folder; None if there is none."""
     fs, hadoop_path = _file_system(spark, path)
@@ -55,18 +60,39 @@ def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hadoop_path).getModificationTime()
 
 
-def _pointer(spark: SparkSession, root: str, name: str) -> dict | None:
-    """Where the current copy of a table lies, and its schema."""
-    fs, path = _file_system(spark, os.path.join(root, name, "_current"))
-    if not fs.exists(path):
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file; None if there is none."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
         return None
-    stream = fs.open(path)
+    stream = fs.open(hadoop_path)
     try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: readers see the old content or the new, never a part."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    _, target = _file_system(spark, path)
+    _, fresh = _file_system(spark, f"{path}-{uuid.uuid4().hex[:12]}")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    fs = target.getFileSystem(conf)
+    stream = fs.create(fresh, True)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files.rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
+
+
+def _pointer(spark: SparkSession, root: str, name: str) -> dict | None:
+    """Where the current copy of a table lies, and its schema."""
+    text = read_text(spark, os.path.join(root, name, "_current"))
+    return json.loads(text) if text else None
+
+
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` below ``root``, replacing any earlier copy.
 
@@ -81,10 +107,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fs, pointer = _file_system(spark, os.path.join(root, name, "_current"))
-    stream = fs.create(pointer, True)
-    stream.write(bytearray(json.dumps({"path": path, "schema": df.schema.jsonValue()}), "utf-8"))
-    stream.close()
+    replace_text(spark, os.path.join(root, name, "_current"), json.dumps({"path": path, "schema": df.schema.jsonValue()}))
     return spark.read.schema(df.schema).parquet(path)
 
 

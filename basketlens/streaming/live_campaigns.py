@@ -1,8 +1,9 @@
 """Campaign results kept up to date while purchase lines arrive.
 
-Each micro-batch adds its new lines to a stored table and counts the days it
-touched again.  Both writes go to a folder named for the batch, so a batch that
-runs again after a stop replaces its own output and nothing counts twice.
+Each micro-batch adds its new lines to a table stored by day, and counts the days
+it touched again; lines of other days are not read.  Both writes go to a folder
+named for the batch, so a batch that runs again after a stop replaces its own
+output and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.sources.results import path_exists
 from basketlens.streaming.clean_lines import ROCKSDB_PROVIDER, clean_line_stream, read_line_stream
 
-COUNTED_SCHEMA = "CAMPAIGN int, DAY int, household_key bigint, BASKET_ID bigint, SALES_VALUE double, batch bigint"
+COUNTED_SCHEMA = "CAMPAIGN int, household_key bigint, BASKET_ID bigint, SALES_VALUE double, batch bigint, DAY int"
 DAYS_SCHEMA = "CAMPAIGN int, DAY int, buyers bigint, baskets bigint, revenue double, batch bigint"
 
 
@@ -41,6 +42,11 @@ def read_campaign_days(spark: SparkSession, folder: str) -> DataFrame:
     return counts.groupBy("CAMPAIGN", "DAY").agg(latest).select("CAMPAIGN", "DAY", "latest.*")
 
 
+def stored_days(spark: SparkSession, folder: str, days: list[int]) -> DataFrame:
+    """The lines counted so far of the given days; the files of other days are not opened."""
+    return spark.read.schema(COUNTED_SCHEMA).parquet(f"{folder}/lines").where(F.col("DAY").isin(days))
+
+
 def follow_campaigns(spark: SparkSession, source: str, folder: str, checkpoint: str, targets: DataFrame, campaigns: DataFrame,
                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Process all lines present under ``source``, then return the campaign results so far.
@@ -48,10 +54,12 @@ def follow_campaigns(spark: SparkSession, source: str, folder: str, checkpoint:
     Calling it again with the same folders goes on where the last run stopped.
     """
     def count_batch(lines: DataFrame, batch: int) -> None:
-        campaign_lines(lines, targets, campaigns).write.mode("overwrite").parquet(f"{folder}/lines/batch={batch}")
-        counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{folder}/lines").where(F.col("batch") <= batch)
-        touched = counted.where(F.col("batch") == batch).select("CAMPAIGN", "DAY").distinct()
-        campaign_days(counted.join(touched, ["CAMPAIGN", "DAY"], "left_semi")).write.mode("overwrite").parquet(f"{folder}/days/batch={batch}")
+        new = f"{folder}/lines/batch={batch}"
+        campaign_lines(lines, targets, campaigns).write.mode("overwrite").partitionBy("DAY").parquet(new)
+        touched = spark.read.schema("CAMPAIGN int, DAY int").parquet(new).distinct()
+        days = [r.DAY for r in touched.select("DAY").distinct().collect()]  # the calendar bounds them
+        counted = stored_days(spark, folder, days).where(F.col("batch") <= batch).join(touched, ["CAMPAIGN", "DAY"], "left_semi")
+        campaign_days(counted).write.mode("overwrite").parquet(f"{folder}/days/batch={batch}")
 
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from basketlens.functions.stats import exact_quantiles
-from basketlens.operators import segments
+from basketlens.operators import kmeans, segments
 
 
 def _numpy_kmeans(x, k, rng, iters=300):
@@ -142,3 +142,13 @@ def test_silhouettes_of_more_households_than_cells_stay_close(spark):
            for r in segments.silhouettes(_points(spark, x), labels, ["halves", "lone"], cells=1000).collect()}
     assert got["halves"] == pytest.approx(_numpy_silhouette(x, halves), abs=1e-3)
     assert got["lone"] == pytest.approx(_numpy_silhouette(x, lone), abs=1e-3)
+
+
+def test_tasks_add_up_before_the_driver_sees_them(spark):
+    points = spark.range(1000).selectExpr("id AS household_key", "array(double(id), 1.0) AS features")
+    centers = {0: np.array([[0.0, 1.0], [900.0, 1.0]]), 1: np.array([[0.0, 1.0], [500.0, 1.0], [1000.0, 1.0]])}
+    for tasks in (1, 40):
+        sums = {(r.run, r.cluster): r.sums for r in kmeans.cluster_sums(points.repartition(tasks), centers).collect()}
+        assert sorted(sums) == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
+        assert sums[0, 0] == [451, sum(n * n for n in range(451)), sum(range(451)), 451]
+        assert sum(s[0] for (run, _), s in sums.items() if run == 1) == 1000

@@ -15,7 +15,7 @@ import pytest
 from basketlens.functions.stats import t_two_sided_pvalue
 from basketlens.operators import budget, demand, promotions
 from basketlens.plans import jobs
-from conftest import assert_same_rows, duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_spark
 
 FEATURES = ["log_price", "promo_share", "display_share", "mailer_share", "is_festive", "time_trend"]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from basketlens.sources.feeds import feed_struct
-from basketlens.streaming.live_campaigns import campaign_days, campaign_lines, follow_campaigns
+from basketlens.streaming.live_campaigns import campaign_days, campaign_lines, follow_campaigns, stored_days
 
 
 def line(household, basket, day, sales=2.0, quantity=1):
@@ -26,3 +26,14 @@ def test_counts_follow_arriving_lines(spark, tmp_path):
     assert results[2] == [(1, 10, 2, 2, 5.0), (1, 20, 2, 2, 4.0), (2, 20, 1, 1, 2.0)]
     everything = spark.read.parquet(f"{tmp_path}/in").distinct().where("SALES_VALUE > 0")
     assert sorted(map(tuple, campaign_days(campaign_lines(everything, targets, described)).collect())) == results[2]
+
+
+def test_only_touched_days_are_read(spark, tmp_path):
+    targets = spark.createDataFrame([(1, 1)], "household_key long, CAMPAIGN int")
+    described = spark.createDataFrame([(1, 10, 20)], "CAMPAIGN int, START_DAY int, END_DAY int")
+    spark.createDataFrame([line(1, d, d) for d in range(10, 21)], feed_struct("transaction_data")).write.parquet(f"{tmp_path}/in")
+    follow_campaigns(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress", targets, described)
+    read = stored_days(spark, f"{tmp_path}/out", [12, 15])
+    files = {r[0] for r in read.select("_metadata.file_path").distinct().collect()}
+    assert {f.split("DAY=")[1].split("/")[0] for f in files} == {"12", "15"}
+    assert "IN (12,15)" in read._jdf.queryExecution().toString().split("PartitionFilters")[1]

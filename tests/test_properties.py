@@ -7,7 +7,7 @@ import pytest
 from basketlens.operators import demand, households, prepare, reports
 from basketlens.plans import jobs
 from basketlens.plans.stages import stages_for
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 
 def _same(a, b):

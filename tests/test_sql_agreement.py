@@ -12,7 +12,7 @@ import pytest
 from basketlens.operators import demand, households, prepare, reports, segments
 from basketlens.plans import jobs
 from basketlens.sources import feeds
-from conftest import compare_with_sql
+from comparing import compare_with_sql, duck
 
 CASES = [
     ("clean_transactions", jobs.clean_transactions, prepare.CLEAN_TRANSACTIONS_SQL),
@@ -51,7 +51,7 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql):
 def test_scaled_features_match_sql(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     got = {r["household_key"]: r["features"] for r in jobs.scaled_features(spark, root).collect()}
-    con = __import__("conftest").duck(root)
+    con = duck(root)
     want = {k: v for k, v in con.execute(segments.SCALED_FEATURES_SQL).fetchall()}
     assert set(got) == set(want)
     for key, vec in want.items():

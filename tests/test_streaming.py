@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 from collections import Counter
 
+import pytest
+
 from basketlens.operators.prepare import clean_transactions
+from basketlens.plans import jobs
 from basketlens.sources.feeds import feed_path, feed_struct
 from basketlens.streaming.clean_lines import LINE_COLUMNS, run_clean_lines
 
@@ -49,3 +53,23 @@ def test_stream_treats_null_fields_as_equal(spark):
     out = run_clean_lines(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
                           max_files_per_trigger=1)
     assert out.count() == 1
+
+
+@pytest.mark.parametrize("job", [jobs.stream_clean_lines, jobs.monitor_live_campaigns])
+def test_results_stay_complete_when_their_folder_changes(spark, sf001, job, tmp_path):
+    setting = "spark.basketlens.results.dir"
+
+    def run():  # cents, since sums may add up in another order
+        return Counter(tuple(round(v, 2) if isinstance(v, float) else v for v in row) for row in job(spark, sf001).collect())
+
+    try:
+        spark.conf.set(setting, f"{tmp_path}/one")
+        expected = run()
+        assert expected
+        assert run() == expected  # goes on where it stopped
+        spark.conf.set(setting, f"{tmp_path}/two")
+        assert run() == expected
+        shutil.rmtree(f"{tmp_path}/two")
+        assert run() == expected
+    finally:
+        spark.conf.unset(setting)

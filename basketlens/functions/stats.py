@@ -1,21 +1,11 @@
 """Exact order statistics without gathering a whole group, and t-test p-values.
 
 ``exact_quantiles`` returns the same values as NumPy's linear interpolation
-(``median`` for p = 0.5) but never places every value of a group in one task.
-
-1. An approximate sketch per group (relative rank error 1/accuracy) brackets
-   each wanted rank with a margin of three times that error, so for a group
-   of at least ``accuracy`` values the bracket surely holds the two order
-   statistics the interpolation needs; smaller groups use their whole range.
-2. Only when some group is so large that its bracket could hold more than
-   ``max_bracket`` values, a counting pass finds how many distinct values lie
-   inside each bracket, and while some bracket still holds too many, a sketch
-   of the values inside it at a fine grid of probabilities narrows it by a
-   factor of a few hundred.  The loop decides on a handful of scalars.
-3. One pass counts, per group and wanted rank, the values below the bracket
-   (as one row) and each distinct value inside it; a running sum over those
-   rows ranks them, and the rows at the two wanted ranks give the exact
-   interpolated quantile.
+(``median`` for p = 0.5) but never places the values of a group in one task.
+Every group starts with the range from its smallest to its largest value.  A
+pass cuts each range into equal parts, counts the values in each, and keeps the
+parts that hold a wanted rank, narrowed to the values in them.  Passes go on
+until each range is a single value: two or three suffice for prices.
 """
 
 from __future__ import annotations
@@ -25,121 +15,61 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Probability grid of the narrowing sketch.
-_GRID = 1000
-# Most narrowing rounds; each divides a bracket by a few hundred.
-_MAX_ROUNDS = 8
+PARTS = 4096  # into which a pass cuts a range
 
 
-def _attach(base: DataFrame, table: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """Each value row with the bracket rows of its group (one per wanted quantile).
+def _narrow(values: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """For each wanted rank, the part of its range that holds it.
 
-    Grouped input joins on the keys.  For the whole input as one group the few
-    bracket rows enter as one scalar-subquery array, so no join is needed.
+    The smallest and largest value are parts of their own, so every pass makes
+    progress, even with infinite values.
     """
-    if keys:
-        return base.join(table.select(*keys, *fields), on=keys, how="inner")
-    rows = table.agg(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
-    spread = base.select("*", F.explode(F.sequence(F.lit(1), F.size(rows))).alias("_i"))
-    return spread.select(*base.columns, *[F.element_at(rows, F.col("_i"))[f].alias(f) for f in fields])
-
-
-def _count_brackets(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group and wanted rank: values below ``lo``, values and distinct values in [lo, hi]."""
-    joined = _attach(base, brackets, keys, ["j", "h", "lo", "hi"])
-    inside = (F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))
-    return joined.groupBy(*keys, "j", "h", "lo", "hi").agg(
-        F.count(F.when(F.col("_x") < F.col("lo"), 1)).alias("below"),
-        F.count(F.when(inside, 1)).alias("inside"),
-        F.approx_count_distinct(F.when(inside, F.col("_x"))).alias("distinct_inside"),
-    )
-
-
-def _narrow(base: DataFrame, wide: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
-    """Tighter brackets for the given ones from a fine sketch of the values inside them."""
-    grid = [i / _GRID for i in range(_GRID + 1)]
-    inside = _attach(base, wide, keys, ["j", "lo", "hi"]) \
-        .where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-    sketch = inside.groupBy(*keys, "j").agg(F.percentile_approx("_x", grid, accuracy).alias("_q"))
-    margin = 2.0 / accuracy
-    t_lo = (F.floor("h") - F.col("below")) / F.col("inside")
-    t_hi = (F.ceil("h") - F.col("below") + 1) / F.col("inside")
-    i_lo = F.floor((t_lo - margin) * _GRID).cast("int")
-    i_hi = F.ceil((t_hi + margin) * _GRID).cast("int")
-    tighter = wide.join(sketch, on=keys + ["j"], how="inner").select(
-        *keys, "j", "h",
-        F.when(i_lo <= 0, F.col("lo")).otherwise(F.element_at("_q", i_lo + 1)).alias("lo"),
-        F.when(i_hi >= _GRID, F.col("hi")).otherwise(F.element_at("_q", i_hi + 1)).alias("hi"))
-    return _count_brackets(base, tighter, keys)
+    x, low, high = F.col("_x"), F.col("_low"), F.col("_high")
+    share = F.floor((x - low) / (high - low) * PARTS).cast("int")
+    part = F.when(x == low, -1).when(x == high, PARTS + 1).otherwise(F.coalesce(F.least(share, F.lit(PARTS)), F.lit(0)))
+    wide = ranges.select(*keys, "_low", "_high").distinct()
+    held = values.join(wide, keys) if keys else values.crossJoin(F.broadcast(wide))  # without keys, two rows per probability at most
+    parts = (held.where(x.between(low, high)).groupBy(*keys, "_low", part.alias("_part"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_from"), F.max("_x").alias("_to")))
+    before = Window.partitionBy(*keys, "_low").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_below") + F.col("_before")
+    return (parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(ranges, [*keys, "_low"])
+            .where((F.col("_rank") >= first) & (F.col("_rank") < first + F.col("_n")))
+            .select(*keys, "_size", "_rank", F.col("_from").alias("_low"), F.col("_to").alias("_high"), first.alias("_below")))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column, probs: list[float],
-                    names: list[str] | None = None, accuracy: int = 10000,
-                    max_bracket: int = 1_000_000) -> DataFrame:
+                    names: list[str] | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group that has at least one non-null value, with one
-    column per probability (named by ``names``).  Nulls are skipped.  With no
-    ``keys`` the whole input is one group.
+    column per probability (named by ``names``).  Nulls are skipped, and so are
+    groups with a null key.  With no ``keys`` the whole input is one group.
+    ``df`` is read once per pass, so it should be a stored table.
     """
-    from basketlens.session import cut_lineage
+    from basketlens.session import stored
 
     names = names or [f"q{int(round(p * 1000))}" for p in probs]
     val = F.col(value) if isinstance(value, str) else value
-    base = df.select(*[F.col(k) for k in keys], val.cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    delta = 3.0 / accuracy
-    bounds = []
-    for p in probs:
-        bounds += [max(0.0, p - delta), min(1.0, p + delta)]
-    # The sketch table holds one row per group; it is kept in memory while it is read.
-    sketch = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", bounds, accuracy).alias("_b"),
-    ).persist()
-    small = F.col("_n") < F.lit(accuracy)
-    targets = F.array(*[
-        F.struct(F.lit(j).alias("j"),
-                 ((F.col("_n") - 1) * F.lit(float(p))).alias("h"),
-                 F.when(small, F.lit(float("-inf"))).otherwise(F.element_at("_b", 2 * j + 1)).alias("lo"),
-                 F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_b", 2 * j + 2)).alias("hi"))
-        for j, p in enumerate(probs)
-    ])
-    brackets = sketch.select(*keys, F.inline(targets))
-    # A sketch bracket spans at most about 8n/accuracy ranks and a small group's
-    # bracket all n < accuracy values; only groups larger than that bound can
-    # hold more than max_bracket values and need narrowing.
-    largest = sketch.agg(F.max("_n")).first()[0] or 0
-    if largest > max(accuracy, max_bracket * accuracy // 8):
-        state = cut_lineage(_count_brackets(base, brackets, keys))
-        for _ in range(_MAX_ROUNDS):
-            worst = state.agg(F.max("distinct_inside")).first()[0]
-            if worst is None or worst <= max_bracket:
-                break
-            wide = state.where(F.col("distinct_inside") > max_bracket)
-            state = cut_lineage(state.where(F.col("distinct_inside") <= max_bracket).unionByName(
-                _narrow(base, wide, keys, accuracy)))
-        brackets = state.select(*keys, "j", "h", "lo", "hi")
-    # Values below a bracket collapse into one row per group and rank (null value).
-    joined = _attach(base, brackets, keys, ["j", "h", "lo", "hi"]).where(F.col("_x") <= F.col("hi"))
-    gkeys = keys + ["j", "h"]
-    inside = F.when(F.col("_x") >= F.col("lo"), F.col("_x"))
-    counts = joined.groupBy(*gkeys, inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*gkeys).orderBy(F.col("_v").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
-              .withColumn("_first", F.col("_cum") - F.col("_c"))
-              .withColumn("_last", F.col("_cum") - 1))
-
-    def at_rank(k: Column) -> Column:
-        return F.col("_v").isNotNull() & (F.col("_first") <= k) & (k <= F.col("_last"))
-
-    picked = ranked.groupBy(*gkeys).agg(
-        F.max(F.when(at_rank(F.floor("h")), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(at_rank(F.ceil("h")), F.col("_v"))).alias("_vhi"),
-    )
-    solved = picked.withColumn("_q", F.col("_vlo") + (F.col("h") - F.floor("h")) * (F.col("_vhi") - F.col("_vlo")))
-    return solved.groupBy(*keys).agg(*[F.max(F.when(F.col("j") == j, F.col("_q"))).alias(n)
-                                       for j, n in enumerate(names)])
+    values = df.select(*keys, val.cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    places = [(F.col("_size") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array_distinct(F.array(*[side(h) for h in places for side in (F.floor, F.ceil)]))
+    ranges = stored(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"), F.min("_x").alias("_low"), F.max("_x").alias("_high"))
+                    .where("_size > 0").select(*keys, "_size", F.explode(ranks).alias("_rank"), "_low", "_high", F.lit(0).cast("long").alias("_below")), "ranges")
+    found = ranges.where("_low = _high")
+    while not (wide := ranges.where("_low < _high")).isEmpty():
+        ranges = stored(_narrow(values, wide, keys), "ranges")
+        found = found.unionByName(ranges.where("_low = _high"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(F.col("_rank") == rank, F.col("_low")))
+
+    def quantile(h: Column, low: Column, high: Column) -> Column:
+        return F.when(low == high, low).otherwise(low + (h - F.floor(h)) * (high - low))
+
+    ends = [side.alias(f"_{n}{end}") for n, h in enumerate(places) for end, side in (("a", at(F.floor(h))), ("b", at(F.ceil(h))))]
+    return found.groupBy(*keys, "_size").agg(*ends).select(
+        *keys, *[quantile(h, F.col(f"_{n}a"), F.col(f"_{n}b")).alias(name) for n, (h, name) in enumerate(zip(places, names))])
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column, name: str) -> DataFrame:

@@ -79,19 +79,26 @@ def test_exact_quantiles_without_keys(spark):
     assert row["m"] == pytest.approx(float(np.median(vals)), rel=1e-12)
 
 
-def test_exact_quantiles_narrow_large_brackets(spark):
+def test_exact_quantiles_take_several_passes(spark):
     rng = np.random.default_rng(12)
-    vals = np.concatenate([rng.normal(size=30000), np.full(5000, 0.25)])
+    vals = np.concatenate([rng.normal(size=30000), np.full(5000, 0.25), [1e12, -1e300]])  # far values make the first parts wide
     rows = [("hot", float(v)) for v in vals] + [("cold", float(v)) for v in rng.normal(size=50)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.1, 0.5, 0.9]
     got = {r["g"]: (r["a"], r["b"], r["c"])
-           for r in exact_quantiles(df, ["g"], "x", probs, ["a", "b", "c"], accuracy=100, max_bracket=40).collect()}
+           for r in exact_quantiles(df, ["g"], "x", probs, ["a", "b", "c"]).collect()}
     for g in ("hot", "cold"):
         want = np.quantile(np.array([v for gg, v in rows if gg == g]), probs)
         assert got[g] == pytest.approx(tuple(want), rel=1e-12, abs=1e-12), g
 
 
+def test_exact_quantiles_with_infinite_values(spark):
+    df = spark.createDataFrame([(v,) for v in (float("-inf"), 1.0, 2.0, 4.0, float("inf"))], "x double")
+    assert tuple(exact_quantiles(df, [], "x", [0.0, 0.375, 0.5, 1.0]).first()) == (float("-inf"), 1.5, 2.0, float("inf"))
+    parts = exact_quantiles(df.where("x < 0"), [], "x", [0.5])
+    assert parts.first()[0] == float("-inf") and exact_quantiles(df.limit(0), [], "x", [0.5]).collect() == []
+
+
 def test_clusters_sit_at_nearest_member_mean(spark):
     rng = np.random.default_rng(8)
     x = np.concatenate([rng.normal(c, 1.0, size=(40, 2)) for c in ([0, 0], [3, 0], [0, 3], [3, 3])])

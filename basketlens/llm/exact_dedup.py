@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import ROW_KEY, read_table, shuffle_partitions, store, with_row_key
+from basketlens.llm.tables import ROW_KEY, keyed_documents, read_table, shuffle_partitions, store, with_row_key
 from basketlens.session import ship_package
 
 HASH_BITS = 63
@@ -150,7 +150,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when identical after lower-casing A-Z; a null text counts
     as empty.  Of equal texts one row stays, with the largest id; a row
     without an id stays only if no copy has one.  Rows that repeat an id are
-    judged one by one.  Other columns are ignored.  An empty table gives an
+    judged one by one, and very long texts as a whole.  Other columns are ignored.  An empty table gives an
     empty result.
     """
     return _verdicts(with_row_key(docs), id_col, text_col, **index_options).drop(ROW_KEY)
@@ -158,9 +158,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each distinct text, with all its columns."""
-    keyed = store(with_row_key(docs), "keyed-documents")
-    dropped = _verdicts(keyed, id_col, text_col).filter(~F.col("kept")).select(ROW_KEY)
-    return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
+    keyed = store(keyed_documents(docs), "keyed-documents")
+    dropped = _verdicts(keyed, f"doc.{id_col}", f"doc.{text_col}").filter(~F.col("kept")).select(ROW_KEY)
+    return keyed.join(dropped, ROW_KEY, "left_anti").select("doc.*")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import ROW_KEY, ranked, read_table, store, with_row_key
+from basketlens.llm.tables import ROW_KEY, keyed_documents, ranked, read_table, store, with_row_key
 
 MOST_COPIES = 3
 OFFSETS = 32
@@ -97,18 +97,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int
 
     Documents without a source form one source.  Documents without words,
     null texts too, take part with size 0.  Rows that repeat an id are sampled
-    one by one.  The result depends on the rows and the seed only.  An empty
+    one by one.  Very long texts count whole, and other columns
+    are ignored.  The result depends on the rows and the seed only.  An empty
     table gives an empty result.
     """
     return _mix(with_row_key(docs), weights, most_copies, seed, id_col, text_col, source_col).drop(ROW_KEY)
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, with all its columns."""
-    keyed = store(with_row_key(docs), "keyed-documents")
-    copies = _mix(keyed, id_col=id_col, **options).filter("copies > 0").select(ROW_KEY, F.col("copies").alias("_copies"))
-    return (keyed.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    keyed = store(keyed_documents(docs), "keyed-documents")
+    copies = _mix(keyed, id_col=f"doc.{id_col}", text_col=f"doc.{text_col}", source_col=f"doc.{source_col}", **options).filter("copies > 0").select(ROW_KEY, "copies")
+    return keyed.join(copies, ROW_KEY).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

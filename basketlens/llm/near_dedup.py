@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketlens.llm.components import connected_components
-from basketlens.llm.tables import ROW_KEY, read_table, shuffle_partitions, store, with_row_key
+from basketlens.llm.tables import ROW_KEY, keyed_documents, read_table, shuffle_partitions, store, with_row_key
 from basketlens.session import ship_package
 
 CODE_BITS, RADIUS = 23, 3
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, seed: in
     Words are split at ASCII white space and A-Z is lower-cased.  Fingerprints
     link at ``max_bits`` or fewer differing bits; a group is named by its
     smallest id.  A text without words, or null, has fingerprint 0 and links
-    like any other.  Rows that repeat an id each give a row.  Other columns
+    like any other; a very long text is hashed in parts.  Rows that repeat an id each give a row.  Other columns
     are ignored; an empty table gives an empty result.
     """
     return _groups(with_row_key(docs), shingle_words, max_bits, seed, id_col, text_col).drop(ROW_KEY, "kept")
@@ -221,9 +221,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, seed: in
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each group, with all its columns: that with the smallest id, or any if none has one."""
-    keyed = store(with_row_key(docs), "keyed-documents")
-    dropped = _groups(keyed, shingle_words, max_bits, id_col=id_col, text_col=text_col).filter(~F.col("kept")).select(ROW_KEY)
-    return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
+    keyed = store(keyed_documents(docs), "keyed-documents")
+    dropped = _groups(keyed, shingle_words, max_bits, id_col=f"doc.{id_col}", text_col=f"doc.{text_col}").filter(~F.col("kept")).select(ROW_KEY)
+    return keyed.join(dropped, ROW_KEY, "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ from basketlens.session import ship_package
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-BATCH_WORDS = 1_000_000
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 1 << 28
+ENTRY_BYTES = 180  # of memory that a kept word takes besides its letters and ids
+LONG_WORD = 100  # characters; longer ones hardly return and are not kept
 
 
 class Vocabulary:
@@ -109,16 +110,19 @@ class PieceCodec:
     """Encodes and decodes texts; keeps the ids of words it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
+        self.vocabulary, self.known, self.held = vocabulary, {}, 0
 
     def encode(self, text: str) -> np.ndarray:
         words = MARKED_WORD.findall(marked(text))
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if self.held > CACHED_BYTES:
+            self.known, self.held = {}, 0
         new = sorted({word for word in words if word not in self.known})
-        for word, ids in zip(new, segment(new, self.vocabulary)):
-            self.known[word] = np.array(ids, "<i4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        codes = {word: np.array(ids, "<i4").tobytes() for word, ids in zip(new, segment(new, self.vocabulary))}
+        if codes:
+            kept = {word: code for word, code in codes.items() if len(word) <= LONG_WORD}
+            self.known.update(kept)
+            self.held += sum(ENTRY_BYTES + len(word) + len(code) for word, code in kept.items())
+        return np.frombuffer(b"".join(codes[word] if word in codes else self.known[word] for word in words), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist())).decode(errors="replace")[1:]

@@ -81,7 +81,8 @@ def _measures(text: Column) -> Column:
 def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with two columns more: ``measures`` (a struct) and ``failed_rules`` (bit n: rule n of RULES).
 
-    A null text has no words.  Every row gets its own verdict, repeated rows
+    A null text has no words, and very long ones are read whole.  An empty
+    table gives an empty result.  Every row gets its own verdict, repeated rows
     too.  A column of ``docs`` that has one of these names is replaced.
     """
     def failed(m: Column) -> Column:
@@ -90,8 +91,8 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     measures = _measures(F.coalesce(F.col(text_col), F.lit("")))
     ledger = let(measures, lambda m: F.struct(m.alias("measures"), failed(m).alias("failed_rules")))
-    return (docs.drop("measures", "failed_rules").withColumn("_ledger", ledger)
-            .select("*", "_ledger.measures", "_ledger.failed_rules").drop("_ledger"))
+    kept = [f"doc.`{name}`" for name in docs.columns if name not in ("measures", "failed_rules")]
+    return docs.select(F.struct("*").alias("doc"), ledger.alias("ledger")).select(*kept, "ledger.measures", "ledger.failed_rules")
 
 
 def passes(policy: str) -> Column:

@@ -25,28 +25,42 @@ KINDS = {
 BASE_KINDS = ("assign", "access", "hex")
 
 
+PART = 256  # matches placed together; a longer list would be copied anew for each of its matches
+
+
 def _spans(text: Column, order: int, kind: str) -> Column:
     """Every match as a struct of start, order, end, kind and the hash of its value; offsets in characters.
 
     The parts between matches and the matches take turns, so their running
-    length gives the offsets.
+    length gives the offsets.  Lengths are summed over pieces of the list first,
+    then within each piece, so the time grows with the number of matches.
     """
     pattern, group, shortest = KINDS[kind]
     found = F.arrays_zip(F.split(text, pattern).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    span = "start int, kind_order int, end int, kind string, value_hash binary"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<{span}>>").alias("spans"))
+    span = "array<struct<start int, kind_order int, end int, kind string, value_hash binary>>"
+
+    def length(x: Column) -> Column:
+        return F.char_length(x["gap"]) + F.coalesce(F.char_length(x["match"]), F.lit(0))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["gap"])
-        end = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
-        one = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind).alias("kind"),
-                       F.unhex(F.sha2(x["value"], 256)).alias("value_hash"))
-        return F.struct(end.alias("at"), F.when(F.char_length(x["value"]) >= shortest, F.array_append(state["spans"], one))
-                        .otherwise(state["spans"]).alias("spans"))
+    def place(piece: Column, begin: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            start, end = state["at"] + F.char_length(x["gap"]), state["at"] + length(x)
+            one = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind).alias("kind"),
+                           F.unhex(F.sha2(x["value"], 256)).alias("value_hash"))
+            return F.struct(end.alias("at"), F.when(F.char_length(x["value"]) >= shortest, F.array_append(state["spans"], one))
+                            .otherwise(state["spans"]).alias("spans"))
+        return F.aggregate(piece, F.struct(begin.alias("at"), F.array().cast(span).alias("spans")), step, lambda s: s["spans"])
 
-    return F.when(text.rlike(pattern), F.aggregate(found, empty, step, lambda s: s["spans"])).otherwise(empty["spans"])
+    def in_pieces(matches: Column) -> Column:
+        pieces = F.transform(F.sequence(F.lit(0), F.size(matches) - 1, F.lit(PART)), lambda n: F.slice(matches, n + 1, PART))
+        return let(pieces, lambda all_: F.flatten(F.zip_with(all_, F.aggregate(
+            all_, F.array(F.lit(0)), lambda begins, piece: F.array_append(
+                begins, F.element_at(begins, -1) + F.aggregate(piece, F.lit(0), lambda n, x: n + length(x)))),
+            lambda piece, begin: F.when(piece.isNull(), F.array().cast(span)).otherwise(place(piece, begin)))))
+
+    return F.when(text.rlike(pattern), let(found, in_pieces)).otherwise(F.array().cast(span))
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
@@ -78,21 +92,22 @@ def scan_secrets(docs: DataFrame, example_owners: int = 2, id_col: str = "doc_id
 
     A value held by ``example_owners`` owners or more is an example.  A null
     text counts as empty and has no secrets.  Rows that repeat an id, or
-    have none, each give a row.  An empty table gives an empty result.
+    have none, each give a row.  Other columns are ignored.  The time grows with the
+    number of matches, also within one very long text.  An empty table gives an
+    empty result.
     """
     candidates = store(find_candidates(docs, id_col, text_col, owner_col), "secret-candidates")
-    owners = value_owners(candidates).withColumn("example", F.col("n_owners") >= example_owners)
-    held = candidates.select(ROW_KEY, F.explode("spans.value_hash").alias("value_hash")).distinct()
-    verdicts = (held.join(owners, "value_hash").groupBy(ROW_KEY)
-                .agg(F.collect_list(F.when(F.col("example"), F.col("value_hash"))).alias("examples")))
-    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    copied = F.coalesce("examples", F.array().cast("array<binary>"))
-    kept = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS) | ~F.array_contains(copied, s["value_hash"]))
-    live = F.filter("spans", lambda s: ~F.array_contains(copied, s["value_hash"]))
+    owners = value_owners(candidates).select("value_hash", (F.col("n_owners") >= example_owners).alias("example"))
+    held = candidates.select(ROW_KEY, F.inline("spans")).join(owners, "value_hash")
+    judged = held.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "kind_order", "end", "kind", "example"))).alias("spans"))
     counts = [_number(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
-    return candidates.join(verdicts, ROW_KEY, "left").select(
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    kept = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS) | ~s["example"])
+    examples = F.size(F.filter("spans", lambda s: s["example"])).cast("long")
+    none = F.array().cast("array<struct<start int, kind_order int, end int, kind string, example boolean>>")
+    return (candidates.drop("spans").join(judged, ROW_KEY, "left").withColumn("spans", F.coalesce("spans", none)).select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(kept).alias("spans"),
-        F.size(live).cast("long").alias("n_live"), (F.size("spans") - F.size(live)).cast("long").alias("n_examples"))
+        (F.size("spans") - examples).alias("n_live"), examples.alias("n_examples")))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

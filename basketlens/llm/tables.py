@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,26 @@ def with_row_key(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
+def keyed_documents(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``doc`` beside its key, so that no column of ``docs`` can clash with those added later."""
+    return with_row_key(docs.select(F.struct("*").alias("doc")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def arrow_uri(uri: str) -> str:
+    """The name PyArrow has for a path that Spark reads; they call S3 by different schemes."""
+    scheme, colon, rest = uri.partition("://")
+    return f"s3{colon}{rest}" if scheme in ("s3a", "s3n") else uri
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system of ``uri`` and the path on it."""
+    return FileSystem.from_uri(arrow_uri(uri))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

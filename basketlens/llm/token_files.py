@@ -11,25 +11,26 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import read_table, shuffle_partitions, store
+from basketlens.llm.tables import open_folder, read_table, shuffle_partitions, store
 from basketlens.session import ship_package, work_dir
 
 BLOCK_IDS = 1 << 15
 NO_ID = -(1 << 63)  # stands for a document without an id
 BEFORE_WORD = re.compile(r"(?= \S)")
 WORD_ALONE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-@[-`{-~])")  # letters that an ASCII character other than a letter ends
-CACHED_PIECES = 1_500_000
+CACHED_BYTES = 1 << 28
+ENTRY_BYTES = 180  # of memory that a kept word takes besides its letters and ids
+LONG_WORD = 100  # letters; longer ones hardly return and are not kept
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -52,7 +53,7 @@ class PackedWriter:
     """Appends documents to one file; memory holds one block and the index."""
 
     def __init__(self, uri: str, bits: int):
-        fs, path = FileSystem.from_uri(uri)
+        fs, path = open_folder(uri)
         self.out, self.bits = fs.open_output_stream(path, compression=None), bits
         self.waiting, self.n_waiting, self.n_ids = [], 0, 0
         self.blocks, self.docs, self.starts = [0], [], []
@@ -85,7 +86,7 @@ class PackedWriter:
 
 class PackedReader:
     def __init__(self, uri: str):
-        fs, path = FileSystem.from_uri(uri)
+        fs, path = open_folder(uri)
         self.file = fs.open_input_file(path)
         size = self.file.size()
         self.bits, n_blocks, n_docs = np.frombuffer(self.file.read_at(24, size - 24), np.int64).tolist()
@@ -123,31 +124,46 @@ class PieceEncoder:
 
     Such a tokenizer never joins a word with the space before it to what
     precedes that space, nor letters to a sign or digit after them, so a text
-    can be cut there.
+    can be cut there.  A special token that a text spells gets its own id, as
+    the library gives it, unless ``special_ids`` is False.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special_ids: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # text that spells a special token is text
-        self.known = {"": b""}
+        self.tokenizer.encode_special_tokens = not special_ids
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if special_ids else []
+        self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        self.known, self.held = {"": b""}, 0
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
+        if self.special and self.special.search(text):
+            return b"".join(self._codes([part])[part] if n % 2 else self._words(part) for n, part in enumerate(self.special.split(text)))
+        return self._words(text)
+
+    def _words(self, text: str) -> bytes:
         pieces = BEFORE_WORD.split(text)
         new = set(pieces).difference(self.known)
-        if new:
-            if len(self.known) > CACHED_PIECES:
-                self.known, new = {"": b""}, set(pieces)
-            cuts = {piece: word.end() if (word := WORD_ALONE.match(piece)) else len(piece) for piece in new}
-            parts = list({part for piece, at in cuts.items() for part in (piece[:at], piece[at:]) if part not in self.known})
-            for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-                self.known[part] = np.array(coded.ids, "<u4").tobytes()
-            for piece, at in cuts.items():
-                self.known[piece] = self.known[piece[:at]] + self.known[piece[at:]]
-        return b"".join(map(self.known.__getitem__, pieces))
+        if not new:
+            return b"".join(map(self.known.__getitem__, pieces))
+        if self.held > CACHED_BYTES:
+            self.known, self.held, new = {"": b""}, 0, set(pieces)
+        cuts = {piece: word.end() if (word := WORD_ALONE.match(piece)) else len(piece) for piece in new}
+        codes = self._codes({part for piece, at in cuts.items() for part in (piece[:at], piece[at:]) if part not in self.known})
+        for piece, at in cuts.items():
+            codes[piece] = b"".join(codes[part] if part in codes else self.known[part] for part in (piece[:at], piece[at:]))
+        kept = {piece: code for piece, code in codes.items() if len(piece) <= LONG_WORD}
+        self.known.update(kept)
+        self.held += sum(ENTRY_BYTES + len(piece) + len(code) for piece, code in kept.items())
+        return b"".join(codes[piece] if piece in codes else self.known[piece] for piece in pieces)
+
+    def _codes(self, parts: Iterable[str]) -> dict[str, bytes]:
+        parts = list(parts)
+        return {part: np.array(coded.ids, "<u4").tobytes()
+                for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))}
 
 
 @lru_cache(maxsize=1)
@@ -178,14 +194,16 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0,
 
     Returns one row per file: file, start (ids in the files before it), n_ids.
     A null text counts as empty.  Documents without an id come first; rows that
-    repeat an id follow one another.  Other columns are ignored.
+    repeat an id follow one another.  A very long text is encoded as a whole.
+    Other columns are ignored.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     folder = work_dir(spark, "token-files")
-    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1])
+    files, path = open_folder(folder)
+    files.create_dir(path)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sorted_rows = rows.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
     files = store(sorted_rows.mapInArrow(_write(folder, tokenizer_json, end_id), "file string, task int, n_ids long"), "token-file-list")

@@ -17,12 +17,11 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import ROW_KEY, read_table, shuffle_partitions, store, with_row_key
+from basketlens.llm.tables import ROW_KEY, open_folder, read_table, shuffle_partitions, store, with_row_key
 from basketlens.session import ship_package, work_dir
 
 CHUNK_BYTES = 1 << 20
@@ -114,7 +113,7 @@ def _write(folder: str, date: str) -> Callable:
         task = TaskContext.get().partitionId()
         # A task that runs again writes another file; the table of files names the one that counts.
         uri = f"{folder}/{task:06d}-{uuid.uuid4().hex}.warc.gz"
-        fs, path = FileSystem.from_uri(uri)
+        fs, path = open_folder(uri)
         n_records, member, stored = 0, None, False
         with fs.open_output_stream(path, compression=None) as out:
             def end() -> None:
@@ -148,7 +147,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, date: str = "1970-01-
     spark = pages.sparkSession
     ship_package(spark)
     folder = work_dir(spark, "archives")
-    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1])
+    open_folder(folder)[0].create_dir(open_folder(folder)[1])
     keyed = with_row_key(pages).select(F.col(ROW_KEY).alias("record"), F.col(id_col).cast("long").alias("page_id"),
                                        F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("binary").alias("html"))
     rows = store(keyed, "keyed-pages", compression="zstd")
@@ -206,7 +205,7 @@ def _read(keep_data: bool) -> Callable:
 
         for batch in batches:
             for uri in batch.column(0).to_pylist():
-                fs, path = FileSystem.from_uri(uri)
+                fs, path = open_folder(uri)
                 rows, held = [], 0
                 with fs.open_input_stream(path, compression=None, buffer_size=1 << 16) as raw, gzip.GzipFile(fileobj=raw) as file:
                     for row in chunks_of(file):

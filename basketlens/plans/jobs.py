@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import budget, campaigns, demand, drivers, elasticity, planning, prepare, promotions, reports, segments
+from basketlens.operators import budget, campaigns, demand, drivers, elasticity, feed_quality, planning, prepare, promotions, reports, segments
 from basketlens.plans.stages import stages_for
 from basketlens.session import results_dir
 from basketlens.sources import feeds as feed_io
@@ -116,6 +116,13 @@ def ingest_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_io.ingest_raw_feeds(spark, data_dir, f"{results_dir(spark, data_dir).rstrip('/')}/raw")
 
 
+def check_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rule that contradict others or point nowhere; publish them as ``quarantined_records``."""
+    feeds = feed_io.read_all_feeds(spark, data_dir)
+    bad = result_io.publish(feed_quality.quarantine(feed_quality.broken_rules(feeds)), results_dir(spark, data_dir), "quarantined_records")
+    return feed_quality.feed_quality(feeds, bad)
+
+
 # Segment ----------------------------------------------------------------------
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,6 +610,11 @@ def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def expire_old_results(spark: SparkSession, data_dir: str, keep_hours: float = 24.0) -> DataFrame:
+    """Delete copies of the result tables that this application wrote and replaced over ``keep_hours`` ago; one row per copy found."""
+    return result_io.expire_copies(spark, results_dir(spark, data_dir), keep_hours)
+
+
 # Streaming --------------------------------------------------------------------
 
 def _line_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None, str, str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,10 @@ REPORT_TABLES = ["rfm_segmented", "elasticity_results", "weekly_demand", "simula
                  "optimal_promos", "optimization_results"]
 
 
+# Copies that this process has published, each with the time it was replaced.
+_WRITTEN: dict[str, float | None] = {}
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -103,11 +108,15 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     """
     spark = df.sparkSession
     path = os.path.join(root, name, f"copy-{uuid.uuid4().hex[:12]}")
+    replaced = table_location(spark, root, name)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     replace_text(spark, os.path.join(root, name, "_current"), json.dumps({"path": path, "schema": df.schema.jsonValue()}))
+    _WRITTEN[path] = None
+    if replaced in _WRITTEN:
+        _WRITTEN[replaced] = time.time()
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -136,3 +145,29 @@ def load_result(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_results(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Load the report tables by name (the budget plan is empty when not yet written)."""
     return {name: load_result(spark, root, name) for name in (names or REPORT_TABLES)}
+
+
+def expire_copies(spark: SparkSession, root: str, keep_hours: float) -> DataFrame:
+    """Delete replaced copies of the tables below ``root`` and report every copy found.
+
+    A copy goes once it has been replaced for ``keep_hours``, which readers that
+    started on it have to finish.  Current copies stay, and so do those of other
+    applications: nothing tells when their readers finish.  ``state`` is
+    current, replaced (kept for now), deleted or foreign.
+    """
+    fs, folder = _file_system(spark, root)
+    rows = []
+    for table in fs.listStatus(folder) if fs.exists(folder) else []:
+        name = table.getPath().getName()
+        current = table_location(spark, root, name)
+        for copy in fs.listStatus(table.getPath()) if current else []:
+            path = os.path.join(root, name, copy.getPath().getName())
+            if not copy.getPath().getName().startswith("copy-"):
+                continue
+            size, replaced = fs.getContentSummary(copy.getPath()).getLength(), _WRITTEN.get(path)
+            state = "current" if path == current else "replaced" if path in _WRITTEN else "foreign"
+            if state == "replaced" and replaced is not None and time.time() - replaced >= 3600 * keep_hours:
+                fs.delete(copy.getPath(), True)
+                state = "deleted"
+            rows.append((name, path, size, state))
+    return spark.createDataFrame(rows, "table_name string, path string, bytes long, state string")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.plans import jobs
 from basketlens.session import results_dir
 from basketlens.sources import results as result_io
+from basketlens.sources.results import expire_copies, publish
 from basketlens.sources.feeds import FEEDS, feed_path
 
 
@@ -58,3 +59,14 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     empty = spark.createDataFrame([], "a int, q string")
     assert result_io.publish(empty, str(tmp_path), "t", ["q"]).columns == ["a", "q"]
     assert result_io.load_result(spark, str(tmp_path), "t").count() == 0
+
+
+def test_replaced_copies_expire_and_others_stay(spark, tmp_path):
+    root = str(tmp_path)
+    first, second = (publish(spark.range(n), root, "numbers") for n in (1, 2))
+    (tmp_path / "numbers" / "copy-of-another-run").mkdir()
+    assert sorted(r.state for r in expire_copies(spark, root, keep_hours=1).collect()) == ["current", "foreign", "replaced"]
+    assert first.count() == 1
+    assert sorted(r.state for r in expire_copies(spark, root, keep_hours=0).collect()) == ["current", "deleted", "foreign"]
+    assert second.count() == 2 and len(list((tmp_path / "numbers").glob("copy-*"))) == 2
+    assert expire_copies(spark, f"{root}/none", keep_hours=0).collect() == []

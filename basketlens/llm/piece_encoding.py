@@ -119,9 +119,9 @@ class PieceCodec:
         new = sorted({word for word in words if word not in self.known})
         codes = {word: np.array(ids, "<i4").tobytes() for word, ids in zip(new, segment(new, self.vocabulary))}
         if codes:
-            kept = {word: code for word, code in codes.items() if len(word) <= LONG_WORD}
+            kept = codes if max(map(len, codes)) <= LONG_WORD else {word: code for word, code in codes.items() if len(word) <= LONG_WORD}
             self.known.update(kept)
-            self.held += sum(ENTRY_BYTES + len(word) + len(code) for word, code in kept.items())
+            self.held += ENTRY_BYTES * len(kept) + sum(map(len, kept)) + sum(map(len, kept.values()))
         return np.frombuffer(b"".join(codes[word] if word in codes else self.known[word] for word in words), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -133,15 +133,16 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = not special_ids
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if special_ids else []
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        self.tokenizer.encode_special_tokens = True  # they are cut out before, which is faster
+        added = self.tokenizer.get_added_tokens_decoder().items() if special_ids else []
+        self.special = {token.content: np.array([number], "<u4").tobytes() for number, token in added}
+        self.around = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.known, self.held = {"": b""}, 0
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
-        if self.special and self.special.search(text):
-            return b"".join(self._codes([part])[part] if n % 2 else self._words(part) for n, part in enumerate(self.special.split(text)))
+        if any(token in text for token in self.special):
+            return b"".join(self.special[part] if n % 2 else self._words(part) for n, part in enumerate(self.around.split(text)))
         return self._words(text)
 
     def _words(self, text: str) -> bytes:
@@ -155,9 +156,9 @@ class PieceEncoder:
         codes = self._codes({part for piece, at in cuts.items() for part in (piece[:at], piece[at:]) if part not in self.known})
         for piece, at in cuts.items():
             codes[piece] = b"".join(codes[part] if part in codes else self.known[part] for part in (piece[:at], piece[at:]))
-        kept = {piece: code for piece, code in codes.items() if len(piece) <= LONG_WORD}
+        kept = codes if max(map(len, codes)) <= LONG_WORD else {piece: code for piece, code in codes.items() if len(piece) <= LONG_WORD}
         self.known.update(kept)
-        self.held += sum(ENTRY_BYTES + len(piece) + len(code) for piece, code in kept.items())
+        self.held += ENTRY_BYTES * len(kept) + sum(map(len, kept)) + sum(map(len, kept.values()))
         return b"".join(codes[piece] if piece in codes else self.known[piece] for piece in pieces)
 
     def _codes(self, parts: Iterable[str]) -> dict[str, bytes]:

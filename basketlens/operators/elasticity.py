@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.demand import PAIR, REGRESSION_FEATURES, regression_panel, top_weekly_categories
 from basketlens.operators.regression import grouped_ols
+from basketlens.session import cut_lineage
 
 FIT_COLUMNS = ["elasticity", "elasticity_raw", "elasticity_pvalue", "promo_effect", "display_effect",
                "mailer_effect", "festive_effect", "time_trend_effect", "r_squared", "adj_r_squared",
@@ -39,6 +40,28 @@ def demand_fit(panel: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def prediction_errors(panel: DataFrame, test_weeks: int = 26, min_weeks: int = 20) -> DataFrame:
+    """Errors of each pair's demand regression in the last ``test_weeks`` weeks, which it was not fitted on.
+
+    ``panel`` is a regression panel.  Errors are mean absolute differences of
+    log quantity; the naive prediction is the mean of the fitted weeks.  Pairs
+    with fewer than ``min_weeks`` weeks to fit on, or none to test, have no row.
+    """
+    last = panel.agg(F.max("WEEK_NO")).scalar()
+    split = cut_lineage(panel.select(*PAIR, "log_quantity", *REGRESSION_FEATURES, (F.col("WEEK_NO") > last - test_weeks).alias("_test")))
+    known, later = split.where("not _test"), split.where("_test")
+    means = known.groupBy(*PAIR).agg(F.avg("log_quantity").alias("_mean"))
+    models = (grouped_ols(known, PAIR, "log_quantity", REGRESSION_FEATURES).withColumnRenamed("n_observations", "fit_weeks")
+              .where(F.col("fit_weeks") >= min_weeks).join(means, PAIR))
+    predicted = sum((F.col(f"coef_{name}") * F.col(name) for name in REGRESSION_FEATURES), F.col("intercept"))
+    actual = F.col("log_quantity")
+    return (later.join(models, PAIR).groupBy(*PAIR, "fit_weeks")
+            .agg(F.count(F.lit(1)).alias("test_weeks"), F.avg(F.abs(predicted - actual)).alias("model_error"),
+                 F.avg(F.abs(F.col("_mean") - actual)).alias("naive_error"))
+            .select(*PAIR, "fit_weeks", "test_weeks", "model_error", "naive_error",
+                    (F.col("model_error") < F.col("naive_error")).alias("is_useful")))
+
+
 def keep_top_categories(weekly: DataFrame, n: int | None) -> DataFrame:
     """Restrict the panel to the ``n`` busiest categories (all when ``n`` is None)."""
     if n is None:

@@ -118,8 +118,8 @@ def time_features(lines: DataFrame, week: str = "WEEK_NO") -> DataFrame:
     })
 
 
-def exposure_lookup(causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:
-    """First exposure row per (product, store, week) with numeric display and mailer codes.
+def first_exposure(causal: DataFrame, values: dict[str, Column], order_col: str = ROW_ORDER) -> DataFrame:
+    """``values`` of the first exposure row per (product, store, week) in stored order.
 
     The stored position (file, row) becomes one long: the file's rank among
     the feed's files, shifted past the row index.  With numeric values and a
@@ -135,13 +135,15 @@ def exposure_lookup(causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:
                          (F.row_number().over(Window.orderBy("_source")) - 1).cast("long").alias("_rank"))
     if files.count() <= _BROADCAST_FILES:
         ranks = F.broadcast(ranks)
-    positioned = causal.select(*keys, "display", "mailer", F.xxhash64(file).alias("_file"),
+    positioned = causal.select(*keys, *[value.alias(name) for name, value in values.items()], F.xxhash64(file).alias("_file"),
                                F.col(f"{order_col}.row").cast("long").alias("_row")).join(ranks, on="_file")
     order = F.col("_rank") * F.lit(1 << 40) + F.col("_row")
-    return positioned.groupBy(*keys).agg(
-        F.min_by(plain_number(F.col("display")), order).alias("_display"),
-        F.min_by(plain_number(F.col("mailer")), order).alias("_mailer"),
-    )
+    return positioned.groupBy(*keys).agg(*[F.min_by(name, order).alias(name) for name in values])
+
+
+def exposure_lookup(causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:
+    """First exposure row per (product, store, week) with numeric display and mailer codes."""
+    return first_exposure(causal, {"_display": plain_number(F.col("display")), "_mailer": plain_number(F.col("mailer"))}, order_col)
 
 
 def promo_exposure(lines: DataFrame, causal: DataFrame, order_col: str = ROW_ORDER) -> DataFrame:

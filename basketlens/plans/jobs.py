@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import budget, campaigns, demand, drivers, elasticity, feed_quality, planning, prepare, promotions, reports, segments
+from basketlens.operators import budget, campaigns, demand, drivers, elasticity, feed_quality, planning, prepare, promotions, reports, response, segments
 from basketlens.plans.stages import stages_for
 from basketlens.session import results_dir
 from basketlens.sources import feeds as feed_io
@@ -558,6 +558,35 @@ def forecast_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.weekly_demand_forecast(p.cleaned_lines(), p.products())
 
 
+# Response to promotions -----------------------------------------------------------
+
+def measure_stockpiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether discounts make households buy more of a category, or only earlier."""
+    p = _p(spark, data_dir)
+    return response.stockpiling(p.cleaned_lines(), p.products())
+
+
+def measure_exposure_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold with a display or mailer against other stores in the same week, per category."""
+    p = _p(spark, data_dir)
+    return response.exposure_lift(p.cleaned_lines(), p.products(), p.causal())
+
+
+def predict_lapsing_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each household stays away for the coming eight weeks, and how the same prediction did before."""
+    return response.lapsing_households(_p(spark, data_dir).cleaned_lines())
+
+
+def track_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households and revenue by segment in the first and in the second year."""
+    return response.segment_moves(_p(spark, data_dir).master())
+
+
+def validate_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the demand regressions in the last 26 weeks when fitted on the weeks before."""
+    return elasticity.prediction_errors(demand.regression_panel(_p(spark, data_dir).weekly()))
+
+
 # Whole runs and result tables ---------------------------------------------------
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

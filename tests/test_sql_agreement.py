@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.operators import demand, households, prepare, reports, segments
+from basketlens.operators import demand, households, prepare, reports, response, segments
 from basketlens.plans import jobs
 from basketlens.sources import feeds
 from comparing import compare_with_sql, duck
@@ -36,6 +36,8 @@ CASES = [
     ("rfm_histograms", jobs.rfm_histograms, reports.RFM_HISTOGRAMS_SQL),
     ("channel_exposure", jobs.channel_exposure, reports.CHANNEL_EXPOSURE_SQL),
     ("price_distribution", jobs.price_distribution, reports.PRICE_DISTRIBUTION_SQL),
+    ("measure_stockpiling", jobs.measure_stockpiling, response.STOCKPILING_SQL),
+    ("measure_exposure_lift", jobs.measure_exposure_lift, response.EXPOSURE_LIFT_SQL),
     ("sales_summary", jobs.sales_summary, reports.SALES_SUMMARY_SQL),
 ]
 

@@ -1,10 +1,11 @@
-"""Exact duplicates by sorting texts within ranges of their hashes.
-
-Each task owns one range of hashes and meets equal texts one after another.
-Different texts with the same hash are told apart, and texts count as equal only
-if their bytes are.  Every distinct text has one entry in a stored table, labelled
-with a bucket: the leading bits of its hash, as many as keep buckets small however
-unevenly a range fills up.  Documents find their entry by SHA-256 digest.
+"""Exact duplicates by an extendible-hash index on shared files.
+
+A directory leads from the first bits of a text's hash to a bucket of entries, one
+for each distinct text.  A bucket that overflows is split by one more bit, and the
+directory doubles when it has no bit left to tell the halves apart.  Each task owns
+one range of hashes and inserts its texts into its part of the directory; different
+texts with the same hash form a chain, and texts count as equal only if their bytes
+are.  Directory and buckets are stored, and documents find their entry through them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ def _later(a: int | None, b: int | None) -> int | None:
     return b if a is None else a if b is None else max(a, b)
 
 
+def _hash(digest: bytes, bits: int) -> int:
+    """The first ``bits`` bits of a digest, followed by zeros."""
+    return int.from_bytes(digest[:8], "big") >> 1 >> (HASH_BITS - bits) << (HASH_BITS - bits)
+
+
 def _batch(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -47,61 +53,103 @@ def fold_copies(hash_bits: int) -> Callable:
             rows = []
             for body, (keep_id, copies) in groups.items():
                 digest = hashlib.sha256(body).digest()
-                value = int.from_bytes(digest[:8], "big") >> 1 >> (HASH_BITS - hash_bits) << (HASH_BITS - hash_bits)
-                rows.append((value, digest, body, keep_id, copies))
+                rows.append((_hash(digest, hash_bits), digest, body, keep_id, copies))
             yield _batch(ENTRIES, rows)
     return fold
 
 
+class Bucket:
+    """Entries whose hashes begin with the ``depth`` bits of ``prefix``, chained by hash."""
+
+    def __init__(self, prefix: int, depth: int):
+        self.prefix, self.depth = prefix, depth
+        self.chains: dict[int, list[list]] = {}
+        self.size = 0
+
+    def rows(self) -> list[tuple]:
+        """The entries without their texts, each with the bits that name the bucket."""
+        name = format(self.prefix, f"0{self.depth}b") if self.depth else ""
+        return [(name, value, digest, keep_id, copies)
+                for value, chain in self.chains.items() for digest, _, keep_id, copies in chain]
+
+
+class Directory:
+    """Buckets of all hashes that begin with the ``depth`` bits of ``prefix``.
+
+    Slots are numbered by the bits after those; several may lead to one bucket.
+    """
+
+    def __init__(self, prefix: int, depth: int, capacity: int):
+        self.depth, self.capacity = depth, capacity
+        self.slots = [Bucket(prefix, depth)]
+        self.taken = 0  # slots whose buckets have been handed out
+
+    def bucket(self, value: int) -> Bucket:
+        return self.slots[value >> (HASH_BITS - self.depth) & (len(self.slots) - 1)]
+
+    def first_slot(self, bucket: Bucket) -> int:
+        return bucket.prefix << (self.depth - bucket.depth) & (len(self.slots) - 1)
+
+    def insert(self, value: int, digest: bytes, body: bytes, keep_id: int | None, copies: int) -> list[list]:
+        """Count ``copies`` of a text; returns the chain of entries with its hash."""
+        bucket = self.bucket(value)
+        chain = bucket.chains.setdefault(value, [])
+        same = next((entry for entry in chain if entry[1] == body), None)
+        if same:
+            same[2], same[3] = _later(same[2], keep_id), same[3] + copies
+            return chain
+        chain.append([digest, body, keep_id, copies])
+        bucket.size += 1
+        while bucket.size > self.capacity and len(bucket.chains) > 1:  # a chain stays together
+            self.split(bucket)
+            bucket = self.bucket(value)
+        return chain
+
+    def split(self, full: Bucket) -> None:
+        if full.depth == self.depth:
+            self.slots = [bucket for bucket in self.slots for _ in range(2)]
+            self.depth, self.taken = self.depth + 1, 2 * self.taken
+        halves = [Bucket(2 * full.prefix + bit, full.depth + 1) for bit in (0, 1)]
+        for value, chain in full.chains.items():
+            half = halves[value >> (HASH_BITS - full.depth - 1) & 1]
+            half.chains[value] = chain
+            half.size += len(chain)
+        first, each = self.first_slot(full), 1 << (self.depth - full.depth - 1)
+        self.slots[first:first + 2 * each] = [halves[0]] * each + [halves[1]] * each
+
+    def take(self, before: int | None = None) -> list[tuple]:
+        """Hand out the entries of the buckets that lie before the one of hash ``before``, or of all."""
+        end = len(self.slots) if before is None else self.first_slot(self.bucket(before))
+        rows = []
+        for bucket in self.slots[self.taken:end]:
+            rows += bucket.rows()
+            bucket.chains = {}
+        self.taken = end
+        return rows
+
+
 def fill_buckets(owner_bits: int, capacity: int) -> Callable:
-    """Turn the entries of one hash range, in hash order, into buckets of at most ``capacity`` entries.
+    """Insert the texts of one hash range into its directory and return the entries of its buckets.
 
-    Only the texts of the hash at hand are held in memory.
+    Texts arrive in hash order, so that memory holds only the texts of the hash
+    at hand and the entries of the buckets that may still grow.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_buckets: list[tuple[int, int, list]] = []  # (prefix, depth, entries), the next one last
-        chain: list[list] = []  # the distinct texts of one hash
-
-        def file_chain() -> list[tuple]:
-            closed = []
-            for value, digest, _, keep_id, copies in chain:
-                if not open_buckets:
-                    open_buckets.append((value >> (HASH_BITS - owner_bits), owner_bits, []))
-                while open_buckets[-1][0] != value >> (HASH_BITS - open_buckets[-1][1]):
-                    closed += close(open_buckets.pop())
-                open_buckets[-1][2].append((value, digest, keep_id, copies))
-                while len(open_buckets[-1][2]) > capacity and open_buckets[-1][1] < HASH_BITS:
-                    prefix, depth, entries = open_buckets.pop()
-                    halves: tuple[list, list] = ([], [])
-                    for entry in entries:
-                        halves[entry[0] >> (HASH_BITS - depth - 1) & 1].append(entry)
-                    open_buckets.extend((2 * prefix + bit, depth + 1, halves[bit]) for bit in (1, 0))
-                    if halves[1]:  # hashes arrive in order, so the lower half is complete
-                        closed += close(open_buckets.pop())
-            return closed
-
-        def close(bucket: tuple[int, int, list]) -> list[tuple]:
-            prefix, depth, entries = bucket
-            name = format(prefix, f"0{depth}b") if depth else ""
-            return [(name, *entry) for entry in entries]
-
+        directory, current, chain = None, None, []
         for batch in batches:
             done = []
             for value, digest, body, keep_id, copies in zip(*(c.to_pylist() for c in batch.columns)):
-                if chain and chain[0][0] != value:
-                    done += file_chain()
-                    chain = []
-                same = next((link for link in chain if link[2] == body), None)
-                if same:
-                    same[3], same[4] = _later(same[3], keep_id), same[4] + copies
-                else:
-                    chain.append([value, digest, body, keep_id, copies])
-            if done:
-                yield _batch(INDEX, done)
-        done = file_chain()
-        while open_buckets:
-            done += close(open_buckets.pop())
-        yield _batch(INDEX, done)
+                if directory is None:
+                    directory = Directory(value >> (HASH_BITS - owner_bits), owner_bits, capacity)
+                if value != current:
+                    for entry in chain:
+                        entry[1] = None  # this text cannot come again
+                    current = value
+                    done += directory.take(before=value)
+                chain = directory.insert(value, digest, body, keep_id, copies)
+            yield _batch(INDEX, done)
+        if directory:
+            yield _batch(INDEX, directory.take())
     return fill
 
 
@@ -125,21 +173,37 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return store(buckets, "text-index")
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = [hashlib.sha256((text or b"").lower()).digest() for text in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(digests, pa.binary())],
-                                         names=[ROW_KEY, "doc_id", "digest"])
+def directory_slots(index: DataFrame) -> tuple[DataFrame, int]:
+    """The directory over all ranges: a bucket for each value of the leading hash bits, and the number of those bits.
+
+    Slots without a bucket are left out: no text has their hashes.
+    """
+    depth = index.agg(F.max(F.length("bucket"))).first()[0] or 0
+    first, last = (F.conv(F.rpad(F.concat(F.lit("0"), "bucket"), depth + 1, bit), 2, 10).cast("long") for bit in "01")
+    return index.select("bucket").distinct().select("bucket", F.explode(F.sequence(first, last)).alias("slot")), depth
+
+
+def _hashes(hash_bits: int) -> Callable:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [hashlib.sha256((text or b"").lower()).digest() for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([_hash(d, hash_bits) for d in digests], pa.int64()), pa.array(digests, pa.binary())],
+                names=[ROW_KEY, "doc_id", "hash", "digest"])
+    return hashes
 
 
-def _verdicts(keyed: DataFrame, id_col: str, text_col: str, **index_options) -> DataFrame:
+def _verdicts(keyed: DataFrame, id_col: str, text_col: str, capacity: int = 4096, hash_bits: int = HASH_BITS) -> DataFrame:
     """The result of ``exact_duplicates`` with the key of each row."""
-    index = build_index(keyed, id_col, text_col, **index_options)
+    index = build_index(keyed, id_col, text_col, capacity, hash_bits)
+    slots, depth = directory_slots(index)
     rows = keyed.select(ROW_KEY, F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
-    digests = store(rows.mapInArrow(_digests, f"{ROW_KEY} long, doc_id long, digest binary"), "text-digests")
-    last = digests.groupBy("digest").agg(F.max(F.struct("doc_id", ROW_KEY)).alias("last"))
-    entries = store(index.join(last, "digest").select("*", F.col("last")[ROW_KEY].alias("keep_row")).drop("last"), "text-entries")
-    return digests.join(entries, "digest").select(
+    hashed = store(rows.mapInArrow(_hashes(hash_bits), f"{ROW_KEY} long, doc_id long, hash long, digest binary"), "text-hashes")
+    # One look into the directory for each distinct text, however many copies it has.
+    texts = hashed.groupBy("hash", "digest").agg(F.max(F.struct("doc_id", ROW_KEY))[ROW_KEY].alias("keep_row"))
+    found = texts.withColumn("slot", F.shiftright("hash", HASH_BITS - depth)).join(slots, "slot")
+    entries = store(found.join(index, ["bucket", "hash", "digest"]).drop("slot", "hash"), "text-entries")
+    return hashed.join(entries, "digest").select(
         ROW_KEY, "doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col(ROW_KEY) == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "bucket")
 

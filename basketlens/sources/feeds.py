@@ -8,11 +8,14 @@ correctly.  A declared column that is missing is an error.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.sources.results import publish
+
 # Declared column types of the eight raw feeds, in stored column order.
 FEED_SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "transaction_data": [
@@ -79,6 +82,25 @@ def bind_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*bound, *extra)
 
 
+def unreadable(df: DataFrame, name: str) -> Column:
+    """Whether a row of feed ``name``, as stored, has a value that its declared type cannot hold unchanged.
+
+    Texts need only read as the declared type.  Columns stored with their
+    declared type are not looked at.
+    """
+    stored = {field.name.lower(): field for field in df.schema}
+    bad = F.lit(False)
+    for column, declared in FEED_SCHEMAS[name]:
+        field = stored.get(column.lower())
+        if field is None or field.dataType == T._parse_datatype_string(declared):
+            continue
+        value = F.col(f"`{field.name}`")
+        read = value.try_cast(declared)
+        changed = F.lit(False) if isinstance(field.dataType, T.StringType) else ~read.try_cast(field.dataType).eqNullSafe(value)
+        bad = bad | (value.isNotNull() & (read.isNull() | changed))
+    return bad
+
+
 def part_number(file_name: Column) -> Column:
     """Number of a ``part-<number>`` file (as text, part-100000 would precede part-99999), else null."""
     after = F.substring_index(file_name, "part-", -1)
@@ -104,49 +126,55 @@ def read_feed(spark: SparkSession, root: str, name: str, with_order: bool = Fals
     return bound
 
 
+def _csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one CSV feed that has a header line, binding columns by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return bind_schema(raw, name)
+    return bind_schema(_csv_texts(spark, path), name)
+
+
+def _stored_feed(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame:
+    """A feed with the column types of its files (all text in CSV files)."""
+    return _csv_texts(spark, os.path.join(root, f"{name}.csv")) if fmt == "csv" else spark.read.parquet(feed_path(root, name))
 
 
 def read_all_feeds(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read the eight feeds below ``root`` (Parquet, or CSV files ``name.csv``)."""
-    if fmt == "csv":
-        return {n: read_csv_feed(spark, os.path.join(root, f"{n}.csv"), n) for n in FEEDS}
-    return {n: read_feed(spark, root, n) for n in FEEDS}
+    """Read the eight feeds below ``root`` (Parquet, or CSV files ``name.csv`` with a header line)."""
+    return {name: bind_schema(_stored_feed(spark, root, name, fmt), name) for name in FEEDS}
 
 
-def feed_audit(name: str, df: DataFrame) -> DataFrame:
-    """One row: rows as read, columns, and whole-row repeats (nulls equal)."""
+def feed_audit(name: str, df: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """One row: rows as read, columns, and whole-row repeats (nulls equal); ``rejected`` rows count too."""
     n_columns = len(df.columns)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    total = df.agg(F.count(F.lit(1)).alias("n"), distinct_rows.alias("d"))
-    return total.select(
+    rows, distinct_rows = F.col("n"), df.distinct().agg(F.count(F.lit(1))).scalar()
+    if rejected is not None:
+        rows = rows + rejected.agg(F.count(F.lit(1))).scalar()
+        distinct_rows = distinct_rows + rejected.distinct().agg(F.count(F.lit(1))).scalar()
+    return df.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(name).alias("feed"),
-        F.col("n").cast("bigint").alias("n_rows"),
+        rows.cast("bigint").alias("n_rows"),
         F.lit(n_columns).cast("int").alias("n_columns"),
-        (F.col("n") - F.col("d")).cast("bigint").alias("duplicate_rows"),
+        (rows - distinct_rows).cast("bigint").alias("duplicate_rows"),
     )
 
 
 def ingest_raw_feeds(spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Store every feed unchanged as a Parquet table and report its audit row.
+    """Store every feed as a table below ``out_dir`` and report its audit row.
 
-    Each stored copy replaces any earlier one, so a rerun after a stop never
-    appends.  The audit reads the stored copies, which keeps the raw files from
-    being scanned twice.
+    Rows with a value that doesn't read as its declared type go whole, as
+    JSON, to the table ``rejected_records``, so that no value is emptied; the
+    audit counts them.  A rerun replaces all tables.  The audit reads the
+    stored tables, which keeps the raw files from being scanned twice.
     """
-    feeds = read_all_feeds(spark, root, fmt)
-    audits = []
-    for name, df in feeds.items():
-        target = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(target)
-        audits.append(feed_audit(name, spark.read.parquet(target)))
-    result = audits[0]
-    for other in audits[1:]:
-        result = result.unionByName(other)
-    return result
+    raw = {name: _stored_feed(spark, root, name, fmt) for name in FEEDS}
+    records = [df.where(unreadable(df, name)).select(F.lit(name).alias("feed"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+               for name, df in raw.items()]
+    rejected = publish(reduce(DataFrame.unionByName, records), out_dir, "rejected_records")
+    return reduce(DataFrame.unionByName, [
+        feed_audit(name, publish(bind_schema(df.where(~unreadable(df, name)), name), out_dir, name), rejected.where(F.col("feed") == name))
+        for name, df in raw.items()])
 
 
 def _ingest_audit_sql() -> str:

@@ -59,3 +59,19 @@ def test_budget_plan_loads_typed_and_empty(spark):
     assert plan.count() == 0 and "optimal_discount" in plan.columns
     with pytest.raises(FileNotFoundError):
         results.load_result(spark, root, "elasticity_results")
+
+
+def test_unreadable_values_are_set_aside_whole(spark, sf001, tmp_path):
+    # Made-up coupons: a text, a fraction and a number too large for the declared types, and a repeat of one of them.
+    for name in feeds.FEEDS:
+        feeds.read_feed(spark, sf001, name).limit(3).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    coupons = spark.createDataFrame([("1", 1.0, 1), ("x", 1.0, 1), ("2", 1.5, 1), ("2", 1.5, 1), ("3", 2.0, 1 << 40), (None, None, None)],
+                                    "COUPON_UPC string, PRODUCT_ID double, CAMPAIGN bigint")
+    coupons.write.mode("overwrite").parquet(f"{tmp_path}/in/coupon.parquet")
+    for _ in range(2):  # a rerun replaces
+        audit = {r.feed: tuple(r)[1:] for r in feeds.ingest_raw_feeds(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+        assert audit["coupon"] == (6, 3, 1) and audit["product"][:2] == (3, 7) and len(audit) == 8
+        stored = results.load_result(spark, f"{tmp_path}/out", "coupon")
+        assert set(map(tuple, stored.collect())) == {(1, 1, 1), (None, None, None)}
+        rejected = [r.record for r in results.load_result(spark, f"{tmp_path}/out", "rejected_records").where("feed = 'coupon'").collect()]
+        assert len(rejected) == 4 and '{"COUPON_UPC":"x","PRODUCT_ID":1.0,"CAMPAIGN":1}' in rejected

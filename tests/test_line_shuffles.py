@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from basketlens.operators import prepare
+import re
+
+from pyspark.sql import functions as F
+
+from basketlens.operators import demand, prepare
 from basketlens.sources.feeds import ROW_ORDER, read_feed
 
 
@@ -19,3 +23,10 @@ def test_only_the_exposure_join_shuffles_lines(spark, sf001):
         assert plan_of(prepare.prepare_master_lines(*feeds, ROW_ORDER)).count("SortMergeJoin") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sums_of_the_weekly_panel_are_not_kept_per_basket(spark, sf001):
+    lines = prepare.line_pricing(read_feed(spark, sf001, "transaction_data")).withColumns(
+        {"COMMODITY_DESC": F.lit("TEA"), "SEGMENT_NAME": F.lit("all"), "HAD_DISPLAY": F.lit(0), "HAD_MAILER": F.lit(0), "IS_FESTIVE": F.lit(0)})
+    plan = plan_of(demand.weekly_demand(lines))
+    assert re.findall(r"keys=\[[^\]]*BASKET_ID[^\]]*\], functions=\[[^\]]", plan) == []

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from basketlens.operators import demand, prepare
-from basketlens.sources.feeds import ROW_ORDER, read_feed
+from basketlens.sources.feeds import ROW_ORDER, feed_struct, read_feed
 
 
 def plan_of(df):
@@ -30,3 +30,14 @@ def test_sums_of_the_weekly_panel_are_not_kept_per_basket(spark, sf001):
         {"COMMODITY_DESC": F.lit("TEA"), "SEGMENT_NAME": F.lit("all"), "HAD_DISPLAY": F.lit(0), "HAD_MAILER": F.lit(0), "IS_FESTIVE": F.lit(0)})
     plan = plan_of(demand.weekly_demand(lines))
     assert re.findall(r"keys=\[[^\]]*BASKET_ID[^\]]*\], functions=\[[^\]]", plan) == []
+
+
+def test_known_rows_are_found_with_nulls_and_signed_zeros(spark):
+    def lines(*rows):
+        return spark.createDataFrame([(1, basket, 1, 1, 1, 2.0, store, discount, 900, 1, 0.0, 0.0) for basket, store, discount in rows],
+                                     feed_struct("transaction_data"))
+
+    known = lines((1, None, 0.0), (2, 5, 0.0))
+    fresh = prepare.rows_not_in(lines((1, None, -0.0), (2, 5, -1.0), (3, None, 0.0)), known)
+    assert sorted(row.BASKET_ID for row in fresh.collect()) == [2, 3]
+    assert prepare.clean_transactions(lines((1, None, 0.0), (1, None, -0.0), (1, 5, 0.0))).count() == 2

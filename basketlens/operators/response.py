@@ -9,7 +9,9 @@ from basketlens.functions.numeric import flag, plain_number
 from basketlens.functions.text import strip_all
 from basketlens.operators.demand import NON_PRODUCT_CATEGORIES, drop_non_products
 from basketlens.operators.households import household_rfm
-from basketlens.operators.prepare import CLEAN_PRODUCTS_SQL, CLEAN_TRANSACTIONS_SQL, first_exposure, line_pricing
+from basketlens.operators.prepare import (
+    CLEAN_PRODUCTS_SQL, CLEAN_TRANSACTIONS_SQL, by_store_and_week, first_exposure, line_pricing,
+)
 from basketlens.operators.segments import segment_households
 from basketlens.session import cut_lineage
 
@@ -53,7 +55,7 @@ def exposure_lift(lines: DataFrame, products: DataFrame, causal: DataFrame) -> D
     code = strip_all(F.col("mailer"))
     exposure = first_exposure(causal, {"display": flag(plain_number(F.col("display")) > 0),
                                        "mailer": flag((code != "") & (code != "0"))})
-    sold = lines.groupBy(*keys).agg(F.sum("QUANTITY").alias("units"))
+    sold = by_store_and_week(lines).groupBy(*keys).agg(F.sum("QUANTITY").alias("units"))
     stores = exposure.join(sold, keys, "left").withColumn("units", F.coalesce("units", F.lit(0)))
     sides = [(channel, exposed, f"{channel}_{exposed}") for channel in ("display", "mailer") for exposed in (1, 0)]
     means = stores.groupBy("PRODUCT_ID", "WEEK_NO").agg(

@@ -25,6 +25,17 @@ def test_only_the_exposure_join_shuffles_lines(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_lines_of_a_basket_stay_together_in_the_exposure_join(spark, sf001):
+    feeds = [read_feed(spark, sf001, name, with_order=name == "causal_data") for name in ("transaction_data", "causal_data")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt_by = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan_of(prepare.promo_exposure(*feeds)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [re.findall(r"(\w+)#", keys) for keys in dealt_by] == [["STORE_ID", "WEEK_NO"]] * 2
+
+
 def test_sums_of_the_weekly_panel_are_not_kept_per_basket(spark, sf001):
     lines = prepare.line_pricing(read_feed(spark, sf001, "transaction_data")).withColumns(
         {"COMMODITY_DESC": F.lit("TEA"), "SEGMENT_NAME": F.lit("all"), "HAD_DISPLAY": F.lit(0), "HAD_MAILER": F.lit(0), "IS_FESTIVE": F.lit(0)})

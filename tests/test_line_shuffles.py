@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from basketlens.operators import demand, prepare
+from basketlens.operators import demand, households, prepare
 from basketlens.sources.feeds import ROW_ORDER, feed_struct, read_feed
 
 
@@ -36,6 +36,11 @@ def test_lines_of_a_basket_stay_together_in_the_exposure_join(spark, sf001):
     assert [re.findall(r"(\w+)#", keys) for keys in dealt_by] == [["STORE_ID", "WEEK_NO"]] * 2
 
 
+def test_distinct_household_values_are_shuffled_without_the_other_measures(spark, sf001):
+    lines = prepare.line_pricing(read_feed(spark, sf001, "transaction_data")).withColumn("DEPARTMENT", F.lit("GROCERY"))
+    assert "Expand" not in plan_of(households.household_rfm(lines))
+
+
 def test_sums_of_the_weekly_panel_are_not_kept_per_basket(spark, sf001):
     lines = prepare.line_pricing(read_feed(spark, sf001, "transaction_data")).withColumns(
         {"COMMODITY_DESC": F.lit("TEA"), "SEGMENT_NAME": F.lit("all"), "HAD_DISPLAY": F.lit(0), "HAD_MAILER": F.lit(0), "IS_FESTIVE": F.lit(0)})

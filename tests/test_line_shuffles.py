@@ -41,6 +41,14 @@ def test_distinct_household_values_are_shuffled_without_the_other_measures(spark
     assert "Expand" not in plan_of(households.household_rfm(lines))
 
 
+def test_baskets_are_counted_without_texts(spark, sf001):
+    lines = prepare.line_pricing(read_feed(spark, sf001, "transaction_data")).withColumns(
+        {"COMMODITY_DESC": F.lit("TEA"), "SEGMENT_NAME": F.col("STORE_ID").cast("string"), "HAD_DISPLAY": F.lit(0),
+         "HAD_MAILER": F.lit(0), "IS_FESTIVE": F.lit(0)})
+    dealt_by = re.findall(r"Exchange hashpartitioning\(([^)]*BASKET_ID[^)]*), \d+\)", plan_of(demand.weekly_demand(lines)))
+    assert [re.findall(r"(\w+)#", keys) for keys in dealt_by] == [["_group", "BASKET_ID"]]
+
+
 def test_sums_of_the_weekly_panel_are_not_kept_per_basket(spark, sf001):
     lines = prepare.line_pricing(read_feed(spark, sf001, "transaction_data")).withColumns(
         {"COMMODITY_DESC": F.lit("TEA"), "SEGMENT_NAME": F.lit("all"), "HAD_DISPLAY": F.lit(0), "HAD_MAILER": F.lit(0), "IS_FESTIVE": F.lit(0)})

@@ -54,7 +54,7 @@ def exposure_lift(lines: DataFrame, products: DataFrame, causal: DataFrame) -> D
     keys = ["PRODUCT_ID", "STORE_ID", "WEEK_NO"]
     code = strip_all(F.col("mailer"))
     exposure = first_exposure(causal, {"display": flag(plain_number(F.col("display")) > 0),
-                                       "mailer": flag((code != "") & (code != "0"))})
+                                       "mailer": flag((code != "") & (code != "0"))}, store_week=True)
     sold = by_store_and_week(lines).groupBy(*keys).agg(F.sum("QUANTITY").alias("units"))
     stores = exposure.join(sold, keys, "left").withColumn("units", F.coalesce("units", F.lit(0)))
     sides = [(channel, exposed, f"{channel}_{exposed}") for channel in ("display", "mailer") for exposed in (1, 0)]

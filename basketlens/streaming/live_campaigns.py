@@ -55,7 +55,8 @@ def follow_campaigns(spark: SparkSession, source: str, folder: str, checkpoint:
     """
     def count_batch(lines: DataFrame, batch: int) -> None:
         new = f"{folder}/lines/batch={batch}"
-        campaign_lines(lines, targets, campaigns).write.mode("overwrite").partitionBy("DAY").parquet(new)
+        # One task per day: otherwise every task writes a small file for every day.
+        campaign_lines(lines, targets, campaigns).repartition("DAY").write.mode("overwrite").partitionBy("DAY").parquet(new)
         touched = spark.read.schema("CAMPAIGN int, DAY int").parquet(new).distinct()
         days = [r.DAY for r in touched.select("DAY").distinct().collect()]  # the calendar bounds them
         counted = stored_days(spark, folder, days).where(F.col("batch") <= batch).join(touched, ["CAMPAIGN", "DAY"], "left_semi")

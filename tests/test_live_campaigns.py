@@ -37,3 +37,13 @@ def test_only_touched_days_are_read(spark, tmp_path):
     files = {r[0] for r in read.select("_metadata.file_path").distinct().collect()}
     assert {f.split("DAY=")[1].split("/")[0] for f in files} == {"12", "15"}
     assert "IN (12,15)" in read._jdf.queryExecution().toString().split("PartitionFilters")[1]
+
+
+def test_lines_of_a_day_are_stored_together(spark, tmp_path):
+    targets = spark.createDataFrame([(1, 1)], "household_key long, CAMPAIGN int")
+    described = spark.createDataFrame([(1, 10, 20)], "CAMPAIGN int, START_DAY int, END_DAY int")
+    lines = [line(1, basket, day) for day in (10, 11) for basket in range(40)]
+    spark.createDataFrame(lines, feed_struct("transaction_data")).write.parquet(f"{tmp_path}/in")
+    follow_campaigns(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress", targets, described)
+    assert stored_days(spark, f"{tmp_path}/out", [10, 11]).count() == 80
+    assert [len(list(tmp_path.glob(f"out/lines/batch=0/DAY={day}/*.parquet"))) for day in (10, 11)] == [1, 1]

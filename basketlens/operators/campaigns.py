@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import lookup_table
+
 
 def campaign_redemption_rates(redemptions: DataFrame, targets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign type: targeted households, redemptions, their ratio and the share redeemed after the campaign's end.
@@ -66,10 +68,15 @@ def matching_coupons(lines: DataFrame, coupons: DataFrame, targets: DataFrame, c
     """
     starts = campaigns.select("CAMPAIGN", "START_DAY").dropDuplicates(["CAMPAIGN"])
     members = targets.select("CAMPAIGN", "household_key").distinct().join(starts, "CAMPAIGN")
-    daily = lines.groupBy("household_key", "PRODUCT_ID", "DAY").agg(F.sum("SALES_VALUE").alias("spend"))
+    offers = coupons.select("CAMPAIGN", "COUPON_UPC", "PRODUCT_ID").distinct()
+    # Other purchases match no coupon or have no targeted household.
+    kept = lines.select("household_key", "PRODUCT_ID", "DAY", "SALES_VALUE")
+    for key, table in (("PRODUCT_ID", offers), ("household_key", members)):
+        kept = kept.join(lookup_table(table.select(key).distinct()), key, "left_semi")
+    # Few lines share household, product and day, so summing them before their shuffle would only fill memory.
+    daily = kept.repartition("household_key", "PRODUCT_ID").groupBy("household_key", "PRODUCT_ID", "DAY").agg(F.sum("SALES_VALUE").alias("spend"))
     bought = (daily.join(members, "household_key").where("DAY < START_DAY")
               .groupBy("household_key", "CAMPAIGN", "PRODUCT_ID").agg(F.sum("spend").alias("spend")))
-    offers = coupons.select("CAMPAIGN", "COUPON_UPC", "PRODUCT_ID").distinct()
     matched = (bought.join(offers, ["CAMPAIGN", "PRODUCT_ID"]).groupBy("household_key", "CAMPAIGN", "COUPON_UPC")
                .agg(F.round(F.sum("spend"), 2).alias("spend")).where("spend > 0"))
     best_first = Window.partitionBy("household_key", "CAMPAIGN").orderBy(F.desc("spend"), "COUPON_UPC")

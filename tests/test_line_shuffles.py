@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from basketlens.operators import demand, households, prepare
+from basketlens.operators import campaigns, demand, households, prepare
 from basketlens.sources.feeds import ROW_ORDER, feed_struct, read_feed
 
 
@@ -65,3 +65,10 @@ def test_known_rows_are_found_with_nulls_and_signed_zeros(spark):
     fresh = prepare.rows_not_in(lines((1, None, -0.0), (2, 5, -1.0), (3, None, 0.0)), known)
     assert sorted(row.BASKET_ID for row in fresh.collect()) == [2, 3]
     assert prepare.clean_transactions(lines((1, None, 0.0), (1, None, -0.0), (1, 5, 0.0))).count() == 2
+
+
+def test_purchases_before_a_campaign_are_summed_after_their_shuffle(spark, sf001):
+    lines, *others = [read_feed(spark, sf001, name) for name in ("transaction_data", "coupon", "campaign_table", "campaign_desc")]
+    dealt_by = re.findall(r"Exchange hashpartitioning\(([^)]*PRODUCT_ID[^)]*), \d+\)", plan_of(campaigns.matching_coupons(lines, *others)))
+    assert ["household_key", "PRODUCT_ID"] in [re.findall(r"(\w+)#", keys) for keys in dealt_by]
+    assert not any("DAY#" in keys for keys in dealt_by)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -26,8 +27,10 @@ from basketlens.session import ship_package, work_dir
 
 BLOCK_IDS = 1 << 15
 NO_ID = -(1 << 63)  # stands for a document without an id
-BEFORE_WORD = re.compile(r"(?= \S)")
-WORD_ALONE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-@[-`{-~])")  # letters that an ASCII character other than a letter ends
+BEFORE_WORD = re.compile(r" (?=\S)")
+LOOSE_SPACE = re.compile(r" (?!\S)")
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+WORD_ALONE = re.compile(LETTERS + r"+(?=[!-@[-`{-~]|\Z)")  # letters up to the end or to an ASCII character other than a letter
 CACHED_BYTES = 1 << 28
 ENTRY_BYTES = 180  # of memory that a kept word takes besides its letters and ids
 LONG_WORD = 100  # letters; longer ones hardly return and are not kept
@@ -119,6 +122,16 @@ class PackedReader:
             yield crc
 
 
+class KnownCodes(dict):
+    """Codes of texts; ``learn`` finds that of a text which is asked for and not held."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        self.learn = learn
+
+    def __missing__(self, text: str) -> bytes:
+        return self.learn(text)
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
@@ -137,7 +150,13 @@ class PieceEncoder:
         added = self.tokenizer.get_added_tokens_decoder().items() if special_ids else []
         self.special = {token.content: np.array([number], "<u4").tobytes() for number, token in added}
         self.around = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.known, self.held = {"": b""}, 0
+        self.known = KnownCodes(lambda word: self._learn(self.known, " ", word))  # the space before a word is not in its key
+        self.bare = KnownCodes(lambda text: self._learn(self.bare, "", text))  # what no space precedes
+        self.held = 0
+        # Letters are one word to the tokenizer, so its model can be asked directly, by the signs it has for their bytes.
+        self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.signs = {n: split(chr(n))[0][0] for n in range(256) if n == 32 or re.match(LETTERS, chr(n))}
+        self.as_written = self.tokenizer.normalizer is None
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
@@ -146,25 +165,30 @@ class PieceEncoder:
         return self._words(text)
 
     def _words(self, text: str) -> bytes:
-        pieces = BEFORE_WORD.split(text)
-        new = set(pieces).difference(self.known)
-        if not new:
-            return b"".join(map(self.known.__getitem__, pieces))
-        if self.held > CACHED_BYTES:
-            self.known, self.held, new = {"": b""}, 0, set(pieces)
-        cuts = {piece: word.end() if (word := WORD_ALONE.match(piece)) else len(piece) for piece in new}
-        codes = self._codes({part for piece, at in cuts.items() for part in (piece[:at], piece[at:]) if part not in self.known})
-        for piece, at in cuts.items():
-            codes[piece] = b"".join(codes[part] if part in codes else self.known[part] for part in (piece[:at], piece[at:]))
-        kept = codes if max(map(len, codes)) <= LONG_WORD else {piece: code for piece, code in codes.items() if len(piece) <= LONG_WORD}
-        self.known.update(kept)
-        self.held += ENTRY_BYTES * len(kept) + sum(map(len, kept)) + sum(map(len, kept.values()))
-        return b"".join(codes[piece] if piece in codes else self.known[piece] for piece in pieces)
-
-    def _codes(self, parts: Iterable[str]) -> dict[str, bytes]:
-        parts = list(parts)
-        return {part: np.array(coded.ids, "<u4").tobytes()
-                for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))}
+        if LOOSE_SPACE.search(text):
+            first, *words = BEFORE_WORD.split(text)
+        else:  # every space begins a word
+            first, *words = text.split(" ")
+        return self.bare[first] + b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, known: KnownCodes, before: str, text: str) -> bytes:
+        word = WORD_ALONE.match(text)
+        if word and word.end() < len(text):
+            code = known[text[:word.end()]] + self.bare[text[word.end():]]
+        else:
+            if word and self.as_written:
+                ids = [token.id for token in self.model.tokenize((before + text).translate(self.signs))]
+            else:
+                ids = self.tokenizer.encode(before + text, add_special_tokens=False).ids
+            code = struct.pack(f"<{len(ids)}I", *ids)
+        if len(text) <= LONG_WORD:
+            if self.held > CACHED_BYTES:
+                self.known.clear()
+                self.bare.clear()
+                self.held = 0
+            known[text] = code
+            self.held += ENTRY_BYTES + len(text) + len(code)
+        return code
 
 
 @lru_cache(maxsize=1)

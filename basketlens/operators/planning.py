@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.stats import t_two_sided_pvalue
 from basketlens.operators.demand import drop_non_products
+from basketlens.session import stored
 
 CATEGORY = "COMMODITY_DESC"
 
@@ -24,22 +25,38 @@ def _with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(products.select("PRODUCT_ID", CATEGORY), "PRODUCT_ID")
 
 
+PAIRS_PER_TASK = 4_000_000
+
+
 def bundle_candidates(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products found together in ``min_baskets`` baskets or more, with their lift over chance.
 
-    Products in fewer baskets are left out first, since no pair of theirs can
-    reach the minimum.
+    A basket sends each of its products once, with the list of those after it,
+    and pairs are counted where the lists of a product meet.  Products in more
+    than a hundredth of all baskets stand last, the most frequent one at the
+    end, so that no product gathers a large share of the lists.
     """
-    items = lines.select("BASKET_ID", "PRODUCT_ID").distinct()
-    common = items.groupBy("PRODUCT_ID").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_baskets)
-    kept = items.join(common, "PRODUCT_ID")
-    first = kept.select("BASKET_ID", F.col("PRODUCT_ID").alias("product_a"), F.col("baskets").alias("baskets_a"))
-    second = kept.select("BASKET_ID", F.col("PRODUCT_ID").alias("product_b"), F.col("baskets").alias("baskets_b"))
-    together = (first.join(second, "BASKET_ID").where("product_a < product_b")
-                .groupBy("product_a", "product_b", "baskets_a", "baskets_b").agg(F.count(F.lit(1)).alias("baskets_together"))
-                .where(F.col("baskets_together") >= min_baskets))
-    n_baskets = lines.agg(F.count_distinct("BASKET_ID").cast("double")).scalar()
-    return together.withColumn("lift", F.col("baskets_together") * n_baskets / (F.col("baskets_a") * F.col("baskets_b")))
+    baskets = stored(lines.groupBy("BASKET_ID").agg(F.collect_set("PRODUCT_ID").alias("products")), "baskets")
+    size = F.size("products").cast("long")
+    n_baskets, n_pairs = baskets.agg(F.count("BASKET_ID"), F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0))).first()
+    counts = stored(baskets.select(F.explode("products").alias("product")).groupBy("product")
+                    .agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_baskets), "product-baskets")
+    frequent = counts.where(F.col("baskets") > n_baskets / 100).orderBy("baskets", "product").collect()  # 100 times a basket's size at most
+    last = F.array(*[F.lit(row["product"]) for row in frequent]).cast("array<bigint>")
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(n_pairs // PAIRS_PER_TASK))
+    together = (baskets.where("BASKET_ID is not null")
+                .select(F.concat(F.array_sort(F.array_except("products", last)), F.array_intersect(last, "products")).alias("products"))
+                .select("products", F.posexplode("products").alias("place", "one"))
+                .select("one", F.slice("products", F.col("place") + 2, F.size("products")).alias("others"))
+                .where(F.size("others") > 0).repartition(tasks, "one")
+                .select("one", F.explode("others").alias("other"))
+                .groupBy("one", "other").agg(F.count(F.lit(1)).alias("baskets_together"))
+                .where(F.col("baskets_together") >= min_baskets)
+                .select(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"), "baskets_together"))
+    return (together.join(counts.select(F.col("product").alias("product_a"), F.col("baskets").alias("baskets_a")), "product_a")
+            .join(counts.select(F.col("product").alias("product_b"), F.col("baskets").alias("baskets_b")), "product_b")
+            .select("product_a", "product_b", "baskets_a", "baskets_b", "baskets_together",
+                    (F.col("baskets_together") * F.lit(float(n_baskets)) / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift")))
 
 
 def promotion_test_sizes(lines: DataFrame, products: DataFrame, weeks: int = 4, effect: float = 0.10,

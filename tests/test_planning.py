@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from itertools import permutations
 
 import numpy as np
@@ -40,6 +41,20 @@ def test_bundles_count_a_product_once_a_basket(spark):
     assert [tuple(r) for r in got] == [(1, 2, 3, 3, 2, 2 * 4 / 9)]
 
 
+def test_bundles_send_lists_of_products_instead_of_pairs(spark):
+    # Products 0 to 59 in 40 baskets; lines without a basket number count as one basket more, but pair nothing.
+    rows = [(1, b, 1, p, 1, 1.0, 1) for b in range(40) for p in range(60)] + [(1, None, 1, p, 1, 1.0, 1) for p in (0, 1)]
+    rows += [(1, 100 + n, 1, 100 + n % 7, 1, 1.0, 1) for n in range(6_000)]  # with them, 59 and 100 to 106 are frequent products
+    rows += [(1, 100 + n, 1, 59, 1, 1.0, 1) for n in range(100)]
+    bundles = planning.bundle_candidates(spark.createDataFrame(rows, LINES))
+    dealt_by = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", bundles._jdf.queryExecution().executedPlan().toString())]
+    assert ["one"] in dealt_by and max(map(len, dealt_by)) == 1
+    got = {(r.product_a, r.product_b): tuple(r)[2:] for r in bundles.collect()}
+    baskets = {p: 40 for p in range(60)} | {0: 41, 1: 41, 59: 140} | {100 + n: len(range(n, 6_000, 7)) for n in range(7)}
+    together = {(a, b): 40 for a in range(60) for b in range(a + 1, 60)} | {(59, 100 + n): len(range(n, 100, 7)) for n in range(7)}
+    assert got == {(a, b): (baskets[a], baskets[b], n, pytest.approx(n * 6040 / (baskets[a] * baskets[b]))) for (a, b), n in together.items()}
+
+
 def test_test_sizes_count_households_without_purchase(spark):
     # Two households, two full periods; week 9 belongs to an unfinished one.
     lines = spark.createDataFrame([(1, 1, 1, 1, 1, 3.0, 1), (1, 2, 1, 1, 1, 1.0, 4), (2, 3, 1, 1, 1, 2.0, 5), (2, 4, 1, 1, 1, 70.0, 9),
